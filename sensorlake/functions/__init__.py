@@ -13,6 +13,7 @@ from sensorlake.functions.parse import (
 from sensorlake.functions.time import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
+    MICROS_PER_SECOND,
     floor_utc,
     local_day,
     seconds_between,
@@ -27,6 +28,7 @@ __all__ = [
     "VALUE_PATTERN",
     "MICROS_PER_DAY",
     "MICROS_PER_HOUR",
+    "MICROS_PER_SECOND",
     "floor_utc",
     "is_finite",
     "local_day",

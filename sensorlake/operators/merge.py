@@ -112,15 +112,22 @@ def _set_conf(spark: SparkSession, key: str, value: str | None) -> None:
         spark.conf.set(key, value)
 
 
-def _insert_overwrite_partitions(df: DataFrame, table: str, partition_by: str) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
+def _insert_overwrite_partitions(df: DataFrame, table: str, partition_by: str, rebalance: bool = True) -> None:
+    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite).
+
+    With ``rebalance`` rows are first clustered by the partition column, so
+    each partition gets a few files rather than one per task; adaptive
+    execution splits a partition that is too large for one task.
+    """
     spark = df.sparkSession
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, None)
     spark.conf.set(key, "dynamic")
     try:
         ordered = df.select(*spark.table(table).columns)
-        ordered.hint("rebalance", partition_by).write.insertInto(table, overwrite=True)
+        if rebalance:
+            ordered = ordered.hint("rebalance", partition_by)
+        ordered.write.insertInto(table, overwrite=True)
     finally:
         _set_conf(spark, key, previous)
     spark.catalog.refreshTable(table)

@@ -176,3 +176,43 @@ def late_reading_days(valid_timed: DataFrame, dimension: DataFrame, since: dt.da
         F.count(F.lit(1)).alias("late_readings"),
         F.max("arrived_at").alias("last_arrival"),
     )
+
+
+def landing_file_audit(files: DataFrame, bronze: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per landing file: does it parse, objects, valid objects, already in bronze.
+
+    Valid objects pass ``validate_readings`` with a timestamp and name a
+    registered sensor. A line file parses when every non-empty line does.
+    """
+    from sensorlake.operators.validate import valid_timed_readings
+    from sensorlake.sources.landing import landing_documents, parse_documents
+
+    docs = parse_documents(landing_documents(files))
+    doc_ok = docs.groupBy("file_name").agg(F.min("ok").alias("_all_ok"))
+    objects = docs.where("ok").select("file_name", "arrived_at", F.explode("objects").alias("o"))
+    objects = objects.where(F.col("o").isNotNull()).select(
+        "file_name", "arrived_at", "o.timestamp", "o.sensor_id", "o.value"
+    )
+    counts = objects.groupBy("file_name").agg(F.count(F.lit(1)).alias("objects"))
+    valid = (
+        valid_timed_readings(objects)
+        .join(_dimension_ids(dimension), "sensor_id", "left_semi")
+        .groupBy("file_name")
+        .agg(F.count(F.lit(1)).alias("valid_objects"))
+    )
+    loaded = bronze.select("file_name").distinct().withColumn("_loaded", F.lit(True))
+    return (
+        files.select("file_name", "arrived_at")
+        .join(doc_ok, "file_name", "left")
+        .join(counts, "file_name", "left")
+        .join(valid, "file_name", "left")
+        .join(loaded, "file_name", "left")
+        .select(
+            "file_name",
+            "arrived_at",
+            F.coalesce("_all_ok", F.lit(True)).alias("parse_ok"),
+            F.coalesce("objects", F.lit(0)).cast("long").alias("objects"),
+            F.coalesce("valid_objects", F.lit(0)).cast("long").alias("valid_objects"),
+            F.coalesce("_loaded", F.lit(False)).alias("already_loaded"),
+        )
+    )
