@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding white space (space, tab, line breaks) is ignored in every field.
-_SURROUNDING_SPACE = r"^\s+|\s+$"
+# Surrounding white space (space, tab, line breaks, form feed, vertical tab)
+# is ignored in every field.
+_WHITE_SPACE = " \t\n\r\f\u000b"
 
 # An optional sign and ASCII digits; leading zeros allowed.
 SENSOR_ID_PATTERN = r"^[+-]?[0-9]+$"
@@ -40,8 +41,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove surrounding white space of any kind (``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), _SURROUNDING_SPACE, "")
+    """Remove surrounding white space of any kind, not only spaces."""
+    return F.trim(_col(c), F.lit(_WHITE_SPACE))
 
 
 def parse_sensor_id(c: Column | str) -> Column:

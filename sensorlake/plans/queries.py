@@ -28,7 +28,14 @@ from sensorlake.operators.validate import (
 from sensorlake.plans import layers
 from sensorlake.sources import json_scan
 from sensorlake.sources.landing import BRONZE_COLUMNS, parse_landing
-from sensorlake.sources.tables import Lakehouse, fresh_lakehouse, load_if_absent, load_overwrite, partitioned_create
+from sensorlake.sources.tables import (
+    Lakehouse,
+    fresh_lakehouse,
+    load_if_absent,
+    load_overwrite,
+    partitioned_create,
+    spread_if_narrow,
+)
 
 UTC = dt.timezone.utc
 
@@ -48,7 +55,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _raw(spark, d):
-    return read_input(spark, d, "raw_readings")
+    return spread_if_narrow(read_input(spark, d, "raw_readings"))
 
 
 def _dim(spark, d):
@@ -64,7 +71,7 @@ def _gold(spark, d):
 
 
 def _landing(spark, d):
-    return read_input(spark, d, "landing_files")
+    return spread_if_narrow(read_input(spark, d, "landing_files"))
 
 
 def _now() -> dt.datetime:
