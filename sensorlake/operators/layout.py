@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.enrich import broadcast_if_small
-from sensorlake.operators.merge import _insert_overwrite_partitions
+from sensorlake.operators.merge import _insert_overwrite_partitions, in_partitions, partition_values
 
 DEFAULT_MAX_ROWS_PER_FILE = 2_000_000
 
@@ -71,8 +71,7 @@ def compact_and_cluster(
     """
     df = spark.table(table)
     if partitions is not None:
-        scope = partitions.select(F.col(partition_by).alias("_p")).distinct()
-        df = df.join(scope, df[partition_by].eqNullSafe(scope["_p"]), "left_semi")
+        df = in_partitions(df, partition_by, partition_values(partitions, partition_by))
     arranged = cluster_plan(df, partition_by, cluster_by, max_rows_per_file)
     _insert_overwrite_partitions(arranged, table, partition_by, rebalance=False)
     return spark.table(table)

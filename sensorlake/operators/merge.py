@@ -133,6 +133,20 @@ def _insert_overwrite_partitions(df: DataFrame, table: str, partition_by: str, r
     spark.catalog.refreshTable(table)
 
 
+def partition_values(df: DataFrame, column: str) -> list:
+    """Distinct values of a partition column: at most one per table partition."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def in_partitions(df: DataFrame, column: str, values: list) -> DataFrame:
+    """Rows of ``df`` in the given partitions, null included; prunes partitions when planning."""
+    present = [v for v in values if v is not None]
+    cond = F.col(column).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(column).isNull()
+    return df.where(cond)
+
+
 def _partition_literal(value) -> str:
     if value is None:
         return "null"
@@ -149,8 +163,9 @@ def upsert(source: DataFrame, table: str, on: Sequence[str], partition_by: str)
     Creates the table, partitioned by ``partition_by``, when it is absent.
     Otherwise only partitions holding matched or inserted rows are
     rewritten. When the partition column is part of the key, those are
-    exactly the source's partition values and the target scan is pruned to
-    them by a semi join; otherwise the target rows' old partitions are found
+    exactly the source's partition values, and the target scan is pruned to
+    them when the query is planned (the list is bounded by the number of
+    table partitions); otherwise the target rows' old partitions are found
     first and partitions left empty are dropped. An ambiguous match raises
     before anything is committed, leaving the table unchanged.
     """
@@ -162,17 +177,15 @@ def upsert(source: DataFrame, table: str, on: Sequence[str], partition_by: str)
     try:
         p = partition_by
         if p in on:
-            touched = src.select(p).distinct()
-            scope = target.join(touched, target[p].eqNullSafe(touched[p]), "left_semi")
+            scope = in_partitions(target, p, partition_values(src, p))
             merged = merge_rows(scope, src, on)
             _insert_overwrite_partitions(merged, table, p)
             return spark.table(table)
         # Partition column outside the key: a matched row may leave its partition.
         key_rows = src.where(_all_not_null(on)).select(*on).distinct()
         old_parts = target.join(key_rows, list(on), "left_semi").select(p)
-        touched_values = [r[0] for r in src.select(p).union(old_parts).distinct().collect()]
-        touched = spark.createDataFrame([(v,) for v in touched_values], target.select(p).schema)
-        scope = target.join(touched, target[p].eqNullSafe(touched[p]), "left_semi")
+        touched_values = partition_values(src.select(p).union(old_parts), p)
+        scope = in_partitions(target, p, touched_values)
         # Partitions that keep rows: those receiving source rows, and those
         # holding target rows that no source row matches.
         unmatched = scope.join(key_rows, list(on), "left_anti").select(p)
