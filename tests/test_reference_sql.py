@@ -37,7 +37,7 @@ def _sort_key(row):
         if v is None:
             out.append((0, ""))
         elif kind == "f":
-            out.append((1, "nan" if math.isnan(v) else f"{round(v, 4):+.4e}"))
+            out.append((1, "nan" if math.isnan(v) else f"{v:+.9e}"))
         else:
             out.append((2, str(v)))
     return out
