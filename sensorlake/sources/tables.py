@@ -145,16 +145,3 @@ def partitioned_create(df: DataFrame, name: str, partition_by: str) -> DataFrame
     )
     return spark.table(name).select(*df.columns)
 
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores.
-
-    A small input stored in one file with few row groups is scanned by a
-    handful of tasks; text parsing is CPU-bound, so spreading it first pays
-    for its shuffle. Inputs that already have enough splits, the normal case
-    for large tables, are returned unchanged and never shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
