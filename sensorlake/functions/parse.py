@@ -31,11 +31,6 @@ TIMESTAMP_PATTERN = (
     r"(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)?$"
 )
 
-# Parse format for the normalised text; the trailing X reads the appended 'Z',
-# which pins the reading to UTC whatever the session time zone is.
-_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]X"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -60,16 +55,14 @@ def parse_value(c: Column | str) -> Column:
 def parse_timestamp(c: Column | str) -> Column:
     """Text to a UTC instant; impossible dates and other text become null.
 
-    A date alone means midnight. The session time zone plays no part.
+    A date alone means midnight. The strict pattern gates the text first;
+    Spark's own string-to-timestamp cast then checks that the date and time
+    exist, and the appended ``Z`` pins the result to UTC whatever the
+    session time zone is.
     """
     t = strip_space(c)
-    normalised = F.when(F.length(t) == 10, F.concat(t, F.lit(" 00:00:00"))).otherwise(
-        F.translate(t, "T", " ")
-    )
-    return F.when(
-        t.rlike(TIMESTAMP_PATTERN),
-        F.try_to_timestamp(F.concat(normalised, F.lit("Z")), F.lit(_TIMESTAMP_FORMAT)),
-    )
+    full = F.when(F.length(t) == 10, F.concat(t, F.lit(" 00:00:00"))).otherwise(t)
+    return F.when(t.rlike(TIMESTAMP_PATTERN), F.concat(full, F.lit("Z")).try_cast("timestamp"))
 
 
 def is_finite(c: Column | str) -> Column:
