@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions import MICROS_PER_DAY, MICROS_PER_HOUR, is_finite, utc_day, utc_hour_of_day
+from sensorlake.operators.robust import ensure_checkpoint_dir
 
 TREND_EPOCH = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 HOURS = 24
@@ -85,12 +86,22 @@ def hourly_profiles(silver: DataFrame) -> DataFrame:
     )
 
 
-def _distance(profile: Column, centre: list[float]) -> Column:
-    terms = [(profile[i] - F.lit(float(c))) * (profile[i] - F.lit(float(c))) for i, c in enumerate(centre)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return F.sqrt(total)
+def _nearest(profile: Column, centres: list[list[float]]) -> tuple[Column, Column]:
+    """Index of the nearest centre (ties to the lower index) and the Euclidean distance to it.
+
+    The centres travel as one array literal and the distances are computed
+    with higher-order functions, so a new set of centres does not need new
+    generated code.
+    """
+    lit = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
+    dists = F.transform(
+        lit,
+        lambda c: F.sqrt(
+            F.aggregate(F.zip_with(profile, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
+        ),
+    )
+    best_d = F.array_min(dists)
+    return (F.array_position(dists, best_d) - 1).cast("int"), best_d
 
 
 def sensor_profile_clustering(silver: DataFrame, k: int = 4, max_rounds: int = 50) -> DataFrame:
@@ -99,8 +110,8 @@ def sensor_profile_clustering(silver: DataFrame, k: int = 4, max_rounds: int = 5
     Each round assigns every profile to the nearest centre (ties to the lower
     number) and moves each centre to its members' mean; an empty centre stays.
     The loop stops when assignments repeat or after ``max_rounds``. Profiles
-    stay distributed; only the k centres (k x 24 numbers) travel to the
-    driver and back as literals.
+    stay distributed; only the k centres (k x 24 numbers) and the count of
+    moved sensors travel to the driver and back.
     """
     profiles = hourly_profiles(silver).persist()
     try:
@@ -110,30 +121,39 @@ def sensor_profile_clustering(silver: DataFrame, k: int = 4, max_rounds: int = 5
             return profiles.select(
                 "sensor_id", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance")
             ).limit(0)
+        ensure_checkpoint_dir(profiles.sparkSession)
+        current = profiles.withColumn("cluster", F.lit(-1))
         previous = None
-        assigned = None
-        for _ in range(max_rounds):
-            dists = [_distance(F.col("profile"), c) for c in centres]
-            best = F.lit(0)
-            best_d = dists[0]
-            for i in range(1, len(dists)):
-                best = F.when(dists[i] < best_d, F.lit(i)).otherwise(best)
-                best_d = F.least(best_d, dists[i])
-            assigned = profiles.select("sensor_id", "profile", best.alias("cluster"), best_d.alias("distance")).persist()
-            if previous is not None:
-                moved = assigned.alias("a").join(previous.alias("b"), "sensor_id").where(
-                    F.col("a.cluster") != F.col("b.cluster")
+        for round_no in range(max_rounds):
+            best, best_d = _nearest(F.col("profile"), centres)
+            assigned = current.select(
+                "sensor_id",
+                "profile",
+                best.alias("cluster"),
+                best_d.alias("distance"),
+                (best != F.col("cluster")).alias("_moved"),
+            )
+            # Cached per round; every tenth round a reliable checkpoint cuts
+            # the lineage so the plan stays small. The data is one row per sensor.
+            assigned = assigned.checkpoint() if round_no % 10 == 9 else assigned.persist()
+            # One aggregation gives the members' means for the new centres and
+            # the number of sensors that changed cluster.
+            stats = (
+                assigned.groupBy("cluster")
+                .agg(
+                    F.count(F.when(F.col("_moved"), F.lit(1))).alias("_moved"),
+                    *[F.avg(F.col("profile")[i]).alias(f"c{i}") for i in range(HOURS)],
                 )
-                if moved.isEmpty():
-                    previous.unpersist()
-                    break
+                .collect()
+            )
+            if previous is not None:
                 previous.unpersist()
-            sums = assigned.groupBy("cluster").agg(
-                *[F.avg(F.col("profile")[i]).alias(f"c{i}") for i in range(HOURS)]
-            ).collect()
-            for r in sums:
-                centres[r["cluster"]] = [r[f"c{i}"] for i in range(HOURS)]
             previous = assigned
+            current = assigned.drop("distance", "_moved")
+            if round_no > 0 and sum(r["_moved"] for r in stats) == 0:
+                break
+            for r in stats:
+                centres[r["cluster"]] = [r[f"c{i}"] for i in range(HOURS)]
         return assigned.select("sensor_id", F.col("cluster").cast("int"), F.col("distance").cast("double"))
     finally:
         profiles.unpersist()
