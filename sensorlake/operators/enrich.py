@@ -38,7 +38,8 @@ def enrich_join(
     dimension's attributes, copied unchanged.
     """
     key_type = readings.schema[on].dataType.simpleString()
-    dim = dimension.select(F.col(on).cast(key_type).alias(on), *attributes)
+    # An id that does not fit the readings' key type can match no reading.
+    dim = dimension.select(F.col(on).try_cast(key_type).alias(on), *attributes).where(F.col(on).isNotNull())
     joined = readings.join(broadcast_if_small(dim), on, "inner")
     rest = [c for c in readings.columns if c != on]
     return joined.select(on, *rest, *attributes)

@@ -232,7 +232,7 @@ def reading_anomaly_model(silver: DataFrame, readings: DataFrame, dimension: Dat
     overall = norm(hist.withColumn("_all", F.lit(1)), ["_all"], "_g")
     types = hist.select("sensor_id", "_type").distinct()
     if dimension is not None:
-        reg = dimension.select(F.col("sensor_id").cast("int").alias("sensor_id"), F.lower(F.trim("sensor_type")).alias("_type"))
+        reg = dimension.select(F.col("sensor_id").try_cast("int").alias("sensor_id"), F.lower(F.trim("sensor_type")).alias("_type"))
         types = types.unionByName(reg).groupBy("sensor_id").agg(F.min("_type").alias("_type"))
     else:
         types = types.groupBy("sensor_id").agg(F.min("_type").alias("_type"))

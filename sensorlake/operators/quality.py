@@ -24,7 +24,7 @@ UNIT_ALIASES = {"°c": "Celsius"}
 
 
 def _dimension_ids(dimension: DataFrame, as_type: str = "int") -> DataFrame:
-    return dimension.select(F.col("sensor_id").cast(as_type).alias("sensor_id")).distinct()
+    return dimension.select(F.col("sensor_id").try_cast(as_type).alias("sensor_id")).distinct()
 
 
 def unknown_sensor_readings(valid: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def registered_daily_summary(valid: DataFrame, dimension: DataFrame) -> DataFram
     Registration is a semi join, so duplicate dimension rows never count a
     reading twice.
     """
-    ids = dimension.select(F.col("sensor_id").cast("int").alias("sensor_id"))
+    ids = dimension.select(F.col("sensor_id").try_cast("int").alias("sensor_id"))
     return daily_summary(valid.join(ids, "sensor_id", "left_semi"))
 
 

@@ -63,7 +63,7 @@ def quarantine(raw: DataFrame, dimension: DataFrame) -> DataFrame:
     dimension. Registration is tested with a left join against the
     dimension's distinct ids, so duplicate registrations never multiply rows.
     """
-    ids = dimension.select(F.col("sensor_id").cast("int").alias("_known_id")).distinct()
+    ids = dimension.select(F.col("sensor_id").try_cast("int").alias("_known_id")).distinct()
     parsed = raw.withColumns(
         {
             "_id": parse_sensor_id("sensor_id"),
