@@ -55,7 +55,8 @@ def silent_sensors(dimension: DataFrame, valid_timed: DataFrame) -> DataFrame:
     return _dimension_ids(dimension, "bigint").join(reporting, "sensor_id", "left_anti")
 
 
-def _canonical(text: Column, spellings, aliases=None) -> Column:
+def canonical_text(text: Column, spellings, aliases=None) -> Column:
+    """Trimmed text mapped to its one spelling, ignoring case; unknown text stays trimmed."""
     mapping = {s.lower(): s for s in spellings}
     mapping.update(aliases or {})
     lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
@@ -68,8 +69,8 @@ def dimension_conform(dimension: DataFrame) -> DataFrame:
     return dimension.select(
         "sensor_id",
         strip_space("sensor_name").alias("sensor_name"),
-        _canonical(F.col("sensor_type"), SENSOR_TYPES).alias("sensor_type"),
-        _canonical(F.col("unit"), UNITS, UNIT_ALIASES).alias("unit"),
+        canonical_text(F.col("sensor_type"), SENSOR_TYPES).alias("sensor_type"),
+        canonical_text(F.col("unit"), UNITS, UNIT_ALIASES).alias("unit"),
     ).distinct()
 
 

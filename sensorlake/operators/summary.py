@@ -151,3 +151,30 @@ def sensor_latest_reading(silver: DataFrame) -> DataFrame:
         "_latest.sensor_name",
         "_latest.sensor_type",
     )
+
+
+def unit_normalised_daily_summary(silver: DataFrame) -> DataFrame:
+    """Daily summary per sensor and unit with Fahrenheit readings converted to Celsius.
+
+    Gold averages whatever unit a sensor reports in; this view puts
+    temperatures on one scale first. Units are matched by their canonical
+    spelling (trimmed, any case, the degree-sign form of Celsius included);
+    other units pass through unchanged. Rows without a timestamp are left out.
+    """
+    from sensorlake.operators.quality import UNIT_ALIASES, UNITS, canonical_text
+
+    unit = canonical_text(F.col("unit"), UNITS, UNIT_ALIASES)
+    fahrenheit = unit == F.lit("Fahrenheit")
+    value = F.col("value").cast("double")
+    rows = silver.where(F.col("timestamp").isNotNull()).select(
+        "sensor_id",
+        utc_day(F.col("timestamp")).alias("date"),
+        F.when(fahrenheit, F.lit("Celsius")).otherwise(unit).alias("unit"),
+        F.when(fahrenheit, (value - F.lit(32.0)) * F.lit(5.0 / 9.0)).otherwise(value).alias("v"),
+    )
+    return rows.groupBy("sensor_id", "date", "unit").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("v").alias("average"),
+        F.max("v").alias("maximum"),
+        F.min("v").alias("minimum"),
+    )

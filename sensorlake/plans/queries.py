@@ -27,7 +27,7 @@ from sensorlake.operators.validate import (
 )
 from sensorlake.plans import layers
 from sensorlake.sources import json_scan
-from sensorlake.sources.landing import BRONZE_COLUMNS, parse_landing
+from sensorlake.sources.landing import BRONZE_COLUMNS, landing_rejects, parse_landing
 from sensorlake.sources.tables import (
     Lakehouse,
     fresh_lakehouse,
@@ -204,6 +204,11 @@ def bronze_append_new_files_query(spark: SparkSession, data_dir: str) -> DataFra
     return layers.bronze_append_new_files(spark, lake, _landing(spark, data_dir))
 
 
+def landing_rejects_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files and lines that do not parse, with the reason, for inspection and replay."""
+    return landing_rejects(_landing(spark, data_dir))
+
+
 def landing_file_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.landing_file_audit(_landing(spark, data_dir), _raw(spark, data_dir), _dim(spark, data_dir))
 
@@ -349,6 +354,10 @@ def hourly_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.hourly_summary(_silver(spark, data_dir))
 
 
+def unit_normalised_daily_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary.unit_normalised_daily_summary(_silver(spark, data_dir))
+
+
 def daily_reading_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.daily_reading_counts(_silver(spark, data_dir))
 

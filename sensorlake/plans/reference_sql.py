@@ -238,6 +238,26 @@ SELECT sensor_id, n,
 FROM agg
 """
 
+UNIT_NORMALISED_DAILY_SUMMARY_SQL = f"""
+WITH u AS (
+    SELECT sensor_id, timestamp, value::DOUBLE AS v,
+           CASE WHEN lower(trim(unit, ' ' || chr(9) || chr(10) || chr(13))) = 'fahrenheit' THEN 'Fahrenheit'
+                WHEN lower(trim(unit, ' ' || chr(9) || chr(10) || chr(13))) IN ('celsius', '°c') THEN 'Celsius'
+                WHEN lower(trim(unit, ' ' || chr(9) || chr(10) || chr(13))) = 'percent' THEN 'Percent'
+                WHEN lower(trim(unit, ' ' || chr(9) || chr(10) || chr(13))) = 'hpa' THEN 'hPa'
+                WHEN lower(trim(unit, ' ' || chr(9) || chr(10) || chr(13))) = 'ppm' THEN 'ppm'
+                ELSE trim(unit, ' ' || chr(9) || chr(10) || chr(13)) END AS unit
+    FROM measurements WHERE timestamp IS NOT NULL
+), c AS (
+    SELECT sensor_id, {_day("timestamp")} AS date,
+           CASE WHEN unit = 'Fahrenheit' THEN 'Celsius' ELSE unit END AS unit,
+           CASE WHEN unit = 'Fahrenheit' THEN (v - 32.0) * (5.0 / 9.0) ELSE v END AS v
+    FROM u
+)
+SELECT sensor_id, date, unit, count(*) AS readings, avg(v) AS average, max(v) AS maximum, min(v) AS minimum
+FROM c GROUP BY ALL
+"""
+
 # Query name -> SQL stating its result.
 REFERENCE_SQL = {
     "conform_types": CONFORM_TYPES_SQL,
@@ -264,4 +284,5 @@ REFERENCE_SQL = {
     "sensor_latest_reading": SENSOR_LATEST_READING_SQL,
     "reading_gaps": READING_GAPS_SQL,
     "sensor_linear_trend": SENSOR_LINEAR_TREND_SQL,
+    "unit_normalised_daily_summary": UNIT_NORMALISED_DAILY_SUMMARY_SQL,
 }
