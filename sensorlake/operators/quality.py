@@ -61,7 +61,7 @@ def canonical_text(text: Column, spellings, aliases=None) -> Column:
     mapping.update(aliases or {})
     lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
     trimmed = strip_space(text)
-    return F.coalesce(F.element_at(lookup, F.lower(trimmed)), trimmed)
+    return F.coalesce(F.try_element_at(lookup, F.lower(trimmed)), trimmed)
 
 
 def dimension_conform(dimension: DataFrame) -> DataFrame:

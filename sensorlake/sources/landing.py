@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions import strip_space
+
 RAW_FIELDS = ("timestamp", "sensor_id", "value")
 BRONZE_COLUMNS = ("file_name", "arrived_at", *RAW_FIELDS)
 
@@ -56,7 +58,7 @@ def landing_documents(files: DataFrame) -> DataFrame:
     lines = (
         files.where(lines_flag)
         .select("file_name", "arrived_at", F.posexplode(F.split("content", "\n")).alias("_pos", "doc"))
-        .where(F.trim(F.regexp_replace("doc", r"\s", " ")) != "")
+        .where(strip_space("doc") != "")
         .select(
             "file_name",
             "arrived_at",
@@ -68,6 +70,18 @@ def landing_documents(files: DataFrame) -> DataFrame:
     return arrays.unionByName(lines)
 
 
+def well_shaped(doc: Column, is_line: Column) -> Column:
+    """Outer brackets of a document: ``[...]`` for an array file, ``{...}`` for a line.
+
+    Parsers stop at the end of the first JSON value and some accept a lone
+    object where an array is expected; this check rejects both cases.
+    """
+    body = strip_space(doc)
+    return F.when(is_line, body.startswith("{") & body.endswith("}")).otherwise(
+        body.startswith("[") & body.endswith("]")
+    )
+
+
 def parse_documents(docs: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
     """Add ``objects`` (array of text structs, null when invalid) and ``ok``.
 
@@ -75,12 +89,8 @@ def parse_documents(docs: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> Data
     it), so the outermost brackets are checked as well: an array document
     must be ``[...]`` and a line must be ``{...}``.
     """
-    body = F.regexp_replace("doc", r"^\s+|\s+$", "")
-    shape_ok = F.when(
-        F.col("is_line"), body.startswith("{") & body.endswith("}")
-    ).otherwise(body.startswith("[") & body.endswith("]"))
     parsed = F.from_json(F.col("doc"), _text_schema(fields))
-    objects = F.when(shape_ok, parsed)
+    objects = F.when(well_shaped(F.col("doc"), F.col("is_line")), parsed)
     return docs.withColumn("objects", objects).withColumn("ok", F.col("objects").isNotNull())
 
 

@@ -71,6 +71,7 @@ LANDING = [
     ("landing/empty.json", "[]"),
     ("landing/truncated.json", '[{"timestamp": "2024-03-01 09:00:00", "sensor_id": 1, "value": 1.5},'),
     ("landing/object.json", '{"timestamp": "2024-03-01 09:00:00", "sensor_id": 1, "value": 1.5}'),
+    ("landing/trailing.json", '[{"timestamp": "2024-03-01 09:00:00", "sensor_id": 1, "value": 1.5}] x'),
     ("landing/lines.jsonl", '{"timestamp": "2024-03-01 09:00:00", "sensor_id": 7, "value": 3}\n\n{"sensor_id": 8}\nnot json\n{"timestamp": null, "sensor_id": 9, "value": -999}\r\n'),
 ]
 
@@ -91,7 +92,12 @@ def test_parse_landing_keeps_texts(spark):
         key=str,
     )
     rejects = {(r.file_name, r.line) for r in landing_rejects(_files(spark, LANDING)).collect()}
-    assert rejects == {("landing/truncated.json", None), ("landing/object.json", None), ("landing/lines.jsonl", 4)}
+    assert rejects == {
+        ("landing/truncated.json", None),
+        ("landing/object.json", None),
+        ("landing/trailing.json", None),
+        ("landing/lines.jsonl", 4),
+    }
 
 
 def test_json_array_scan_nulls_only_mistyped_fields(spark):
