@@ -51,9 +51,40 @@ def _all_not_null(cols: Sequence[str]) -> Column:
     return cond
 
 
-def merge_rows(target: DataFrame, source: DataFrame, on: Sequence[str], with_origin: bool = False) -> DataFrame:
+def merge_on_condition(target: DataFrame, source: DataFrame, condition: str) -> DataFrame:
+    """Merge ``source`` into ``target`` where the SQL predicate ``condition`` holds, without writing.
+
+    ``condition`` refers to the two sides as ``target`` and ``source``, e.g.
+    ``"target.k = source.k AND source.v IS NOT NULL"``. Semantics are those
+    of :func:`merge_rows`. Target rows get an id for the ambiguity check;
+    the target is checkpointed first (reliably) so the ids survive a
+    recomputation after a lost executor. Equalities in the predicate become
+    join keys, so the usual hash or sort-merge joins apply.
+    """
+    from sensorlake.operators.robust import ensure_checkpoint_dir
+
+    src = align_to(source, target)
+    columns = target.columns
+    ensure_checkpoint_dir(target.sparkSession)
+    t = target.withColumn("_tid", F.monotonically_increasing_id()).checkpoint()
+    cond = F.expr(condition)
+    pairs = t.alias("target").join(src.alias("source"), cond, "inner")
+    per_target = pairs.groupBy(F.col("target._tid").alias("_tid")).agg(F.count(F.lit(1)).alias("_n"))
+    checked = pairs.join(per_target, F.col("target._tid") == per_target["_tid"], "inner").where(
+        F.when(F.col("_n") > 1, F.raise_error(F.lit(AMBIGUOUS_MERGE))).otherwise(F.lit(True))
+    )
+    updated = checked.select(*[F.col(f"source.`{c}`").alias(c) for c in columns])
+    kept = t.alias("target").join(src.alias("source"), cond, "left_anti").select(*columns)
+    inserted = src.alias("source").join(t.alias("target"), cond, "left_anti").select(*columns)
+    return kept.unionByName(updated).unionByName(inserted)
+
+
+def merge_rows(target: DataFrame, source: DataFrame, on: Sequence[str] | str, with_origin: bool = False) -> DataFrame:
     """Merge ``source`` into ``target`` on equality of the ``on`` columns, without writing.
 
+    ``on`` may also be a SQL predicate over ``target`` and ``source``; see
+    :func:`merge_on_condition`.
+
     Matched target rows (each repeat) take every column of the source row,
     nulls included; unmatched source rows are added, duplicates included;
     other target rows are kept. Evaluating the result raises when a target
@@ -63,6 +94,10 @@ def merge_rows(target: DataFrame, source: DataFrame, on: Sequence[str], with_ori
     ``matched`` or ``source`` (inserted), and ``_old_<c>`` holds each
     matched row's previous value of every non-key column.
     """
+    if isinstance(on, str):
+        if with_origin:
+            raise ValueError("with_origin needs a key list")
+        return merge_on_condition(target, source, on)
     on = list(on)
     columns = target.columns
     rest = [c for c in columns if c not in on]
@@ -157,7 +192,7 @@ def _partition_literal(value) -> str:
     return repr(value)
 
 
-def upsert(source: DataFrame, table: str, on: Sequence[str], partition_by: str) -> DataFrame:
+def upsert(source: DataFrame, table: str, on: Sequence[str] | str, partition_by: str) -> DataFrame:
     """Upsert ``source`` into ``table`` with :func:`merge_rows` semantics.
 
     Creates the table, partitioned by ``partition_by``, when it is absent.
@@ -176,19 +211,26 @@ def upsert(source: DataFrame, table: str, on: Sequence[str], partition_by: str)
     src = align_to(source, target).persist()
     try:
         p = partition_by
-        if p in on:
+        if not isinstance(on, str) and p in on:
             scope = in_partitions(target, p, partition_values(src, p))
             merged = merge_rows(scope, src, on)
             _insert_overwrite_partitions(merged, table, p)
             return spark.table(table)
         # Partition column outside the key: a matched row may leave its partition.
-        key_rows = src.where(_all_not_null(on)).select(*on).distinct()
-        old_parts = target.join(key_rows, list(on), "left_semi").select(p)
+        if isinstance(on, str):
+            matched = target.alias("target").join(src.alias("source"), F.expr(on), "left_semi")
+        else:
+            key_rows = src.where(_all_not_null(on)).select(*on).distinct()
+            matched = target.join(key_rows, list(on), "left_semi")
+        old_parts = matched.select(p)
         touched_values = partition_values(src.select(p).union(old_parts), p)
         scope = in_partitions(target, p, touched_values)
         # Partitions that keep rows: those receiving source rows, and those
         # holding target rows that no source row matches.
-        unmatched = scope.join(key_rows, list(on), "left_anti").select(p)
+        if isinstance(on, str):
+            unmatched = scope.alias("target").join(src.alias("source"), F.expr(on), "left_anti").select(p)
+        else:
+            unmatched = scope.join(key_rows, list(on), "left_anti").select(p)
         remaining = {r[0] for r in src.select(p).union(unmatched).distinct().collect()}
         _insert_overwrite_partitions(merge_rows(scope, src, on), table, p)
         for v in touched_values:

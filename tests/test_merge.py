@@ -102,3 +102,28 @@ def test_upsert_on_partition_key(spark):
     upsert(frame(spark, [(1, "a", 1), (2, "b", 2), (None, "n", None)]), name, ["k", "p"], "p")
     out = upsert(frame(spark, [(1, "x", 1), (3, "c", 1), (None, "m", None)]), name, ["k", "p"], "p")
     assert rows(out) == Counter([(1, "x", 1), (3, "c", 1), (2, "b", 2), (None, "n", None), (None, "m", None)])
+
+
+@pytest.mark.parametrize("name,target,source,expected", CASES, ids=[c[0] for c in CASES])
+def test_merge_on_predicate_equals_key_merge(spark, name, target, source, expected):
+    out = merge_rows(frame(spark, target), frame(spark, source), "target.k = source.k")
+    assert rows(out) == Counter(expected)
+
+
+def test_merge_on_theta_predicate(spark):
+    target = frame(spark, [(1, "a", 1), (2, "b", 1), (5, "e", 2)])
+    source = frame(spark, [(1, None, 1), (2, "x", 1), (9, "z", 3)])
+    out = merge_rows(target, source, "target.k = source.k AND source.v IS NOT NULL")
+    assert rows(out) == Counter([(1, "a", 1), (2, "x", 1), (5, "e", 2), (1, None, 1), (9, "z", 3)])
+
+
+def test_merge_on_predicate_ambiguous_raises(spark):
+    out = merge_rows(frame(spark, [(1, "a", 1)]), frame(spark, [(1, "x", 1), (2, "y", 1)]), "target.k <= source.k")
+    with pytest.raises(PySparkException, match="ambiguous merge"):
+        out.collect()
+
+
+def test_upsert_on_predicate(spark):
+    table = _table(spark, [(1, "a", 1), (2, "b", 2)])
+    out = upsert(frame(spark, [(1, "x", 2)]), table, "target.k = source.k", "p")
+    assert rows(out) == Counter([(1, "x", 2), (2, "b", 2)])
