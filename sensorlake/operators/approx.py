@@ -47,10 +47,11 @@ def heavy_sensors(with_ids: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Sensors sending at least ``min_share`` of all rows with a parsed id.
 
     Counts per sensor come from a map-side combined aggregation, so they are
-    exact at the cost of one small shuffle; the total is one scalar.
+    exact at the cost of one small shuffle. They are cached (one row per
+    sensor), and the total is summed from them rather than by a second scan.
     """
-    counts = with_ids.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings"))
-    total = with_ids.count()
+    counts = with_ids.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings")).persist()
+    total = counts.agg(F.sum("readings")).first()[0] or 0
     share = F.col("readings").cast("double") / F.lit(float(total)) if total else F.lit(None).cast("double")
     return counts.where(F.col("readings") >= F.lit(min_share * total)).select(
         "sensor_id", "readings", share.alias("share")
