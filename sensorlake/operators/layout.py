@@ -25,19 +25,26 @@ DEFAULT_MAX_ROWS_PER_FILE = 2_000_000
 
 
 def cluster_plan(
-    df: DataFrame, partition_by: str, cluster_by: str, max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE
+    df: DataFrame,
+    partition_by: str,
+    cluster_by: str,
+    max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE,
+    cap_by_existing_files: bool = True,
 ) -> DataFrame:
-    """Rows of ``df`` arranged for writing: ranged by (partition, bucket), sorted by key."""
+    """Rows of ``df`` arranged for writing: ranged by (partition, bucket), sorted by key.
+
+    With ``cap_by_existing_files`` (``df`` must then be a scan of a file
+    table) no partition gets more files than it is read from.
+    """
     p, k = partition_by, cluster_by
-    stats = df.groupBy(p).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.countDistinct(F.col("_metadata.file_path")).alias("_files"),
-        F.min(k).alias("_kmin"),
-        F.max(k).alias("_kmax"),
-    )
-    files = F.least(
-        F.ceil(F.col("_rows") / F.lit(max_rows_per_file)), F.greatest(F.col("_files"), F.lit(1))
-    ).cast("long")
+    aggs = [F.count(F.lit(1)).alias("_rows"), F.min(k).alias("_kmin"), F.max(k).alias("_kmax")]
+    if cap_by_existing_files:
+        aggs.append(F.countDistinct(F.col("_metadata.file_path")).alias("_files"))
+    stats = df.groupBy(p).agg(*aggs)
+    files = F.ceil(F.col("_rows") / F.lit(max_rows_per_file))
+    if cap_by_existing_files:
+        files = F.least(files, F.greatest(F.col("_files"), F.lit(1)))
+    files = F.greatest(files, F.lit(1)).cast("long")
     stats = stats.withColumn("_nfiles", files)
     joined = df.join(broadcast_if_small(stats), df[p].eqNullSafe(stats[p]), "left").drop(stats[p])
     span = (F.col(k).cast("double") - F.col("_kmin").cast("double")) / (

@@ -192,7 +192,28 @@ def _partition_literal(value) -> str:
     return repr(value)
 
 
-def upsert(source: DataFrame, table: str, on: Sequence[str] | str, partition_by: str) -> DataFrame:
+def _write_partitions(df: DataFrame, table: str, partition_by: str, cluster_by: str | None) -> None:
+    """Overwrite the partitions in ``df``, clustered and sorted by ``cluster_by`` when given."""
+    if cluster_by is None:
+        _insert_overwrite_partitions(df, table, partition_by)
+        return
+    from sensorlake.operators.layout import cluster_plan
+
+    cached = df.persist()
+    try:
+        arranged = cluster_plan(cached, partition_by, cluster_by, cap_by_existing_files=False)
+        _insert_overwrite_partitions(arranged, table, partition_by, rebalance=False)
+    finally:
+        cached.unpersist()
+
+
+def upsert(
+    source: DataFrame,
+    table: str,
+    on: Sequence[str] | str,
+    partition_by: str,
+    cluster_by: str | None = None,
+) -> DataFrame:
     """Upsert ``source`` into ``table`` with :func:`merge_rows` semantics.
 
     Creates the table, partitioned by ``partition_by``, when it is absent.
@@ -203,18 +224,21 @@ def upsert(source: DataFrame, table: str, on: Sequence[str] | str, partition_by:
     table partitions); otherwise the target rows' old partitions are found
     first and partitions left empty are dropped. An ambiguous match raises
     before anything is committed, leaving the table unchanged.
+
+    With ``cluster_by``, every rewritten partition (or the new table) is
+    written as files with sorted, disjoint ranges of that column, so no
+    separate compaction pass is needed for them.
     """
     spark = source.sparkSession
     if not spark.catalog.tableExists(table):
-        return partitioned_create(source, table, partition_by)
+        return partitioned_create(source, table, partition_by, cluster_by)
     target = spark.table(table)
     src = align_to(source, target).persist()
     try:
         p = partition_by
         if not isinstance(on, str) and p in on:
             scope = in_partitions(target, p, partition_values(src, p))
-            merged = merge_rows(scope, src, on)
-            _insert_overwrite_partitions(merged, table, p)
+            _write_partitions(merge_rows(scope, src, on), table, p, cluster_by)
             return spark.table(table)
         # Partition column outside the key: a matched row may leave its partition.
         if isinstance(on, str):
@@ -232,7 +256,7 @@ def upsert(source: DataFrame, table: str, on: Sequence[str] | str, partition_by:
         else:
             unmatched = scope.join(key_rows, list(on), "left_anti").select(p)
         remaining = {r[0] for r in src.select(p).union(unmatched).distinct().collect()}
-        _insert_overwrite_partitions(merge_rows(scope, src, on), table, p)
+        _write_partitions(merge_rows(scope, src, on), table, p, cluster_by)
         for v in touched_values:
             if v not in remaining:
                 spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({p} = {_partition_literal(v)})")

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from sensorlake.functions import MICROS_PER_DAY, utc_day
 from sensorlake.operators.dedup import latest_per_key
 from sensorlake.operators.enrich import enrich_join, one_registration_per_sensor, stamp_ingestion_time
-from sensorlake.operators.layout import compact_and_cluster
 from sensorlake.operators.merge import upsert
 from sensorlake.operators.summary import daily_summary
 from sensorlake.operators.validate import quarantine, valid_timed_readings
@@ -152,28 +151,26 @@ def gold_source(silver: DataFrame) -> DataFrame:
 
 
 def gold_initial_build(spark: SparkSession, lake: Lakehouse, silver: DataFrame) -> DataFrame:
-    """First gold run: write the daily summary partitioned by date, then compact and cluster."""
-    partitioned_create(gold_source(silver), lake.gold, "date")
-    return compact_and_cluster(spark, lake.gold)
+    """First gold run: write the daily summary partitioned by date, compacted and clustered.
 
-
-def gold_refresh(spark: SparkSession, lake: Lakehouse, silver: DataFrame) -> DataFrame:
-    """Recompute the summary of all silver, merge it into gold by (sensor_id, date), compact."""
-    summary = gold_source(silver).persist()
-    try:
-        upsert(summary, lake.gold, GOLD_KEY, "date")
-        return compact_and_cluster(spark, lake.gold, partitions=summary.select("date"))
-    finally:
-        summary.unpersist()
+    The rows are written once, already arranged as compaction would leave
+    them: few files per date, each a sorted, disjoint range of sensor ids.
+    """
+    return partitioned_create(gold_source(silver), lake.gold, "date", cluster_by="sensor_id")
 
 
 def _merge_gold_days(spark: SparkSession, lake: Lakehouse, summary: DataFrame) -> DataFrame:
-    summary = summary.persist()
-    try:
-        upsert(summary, lake.gold, GOLD_KEY, "date")
-        return compact_and_cluster(spark, lake.gold, partitions=summary.select("date"))
-    finally:
-        summary.unpersist()
+    """Merge summary rows into gold; touched dates are rewritten compacted and clustered."""
+    return upsert(summary, lake.gold, GOLD_KEY, "date", cluster_by="sensor_id")
+
+
+def gold_refresh(spark: SparkSession, lake: Lakehouse, silver: DataFrame) -> DataFrame:
+    """Recompute the summary of all silver and merge it into gold by (sensor_id, date).
+
+    Every date the summary touches is rewritten compacted and clustered by
+    sensor in the same write; other dates keep their files.
+    """
+    return _merge_gold_days(spark, lake, gold_source(silver))
 
 
 def gold_incremental_days(spark: SparkSession, lake: Lakehouse, silver: DataFrame, since: dt.datetime) -> DataFrame:

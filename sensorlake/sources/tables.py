@@ -126,19 +126,26 @@ def load_if_absent(spark: SparkSession, name: str, source: Callable[[], DataFram
     return spark.table(name)
 
 
-def partitioned_create(df: DataFrame, name: str, partition_by: str) -> DataFrame:
+def partitioned_create(df: DataFrame, name: str, partition_by: str, cluster_by: str | None = None) -> DataFrame:
     """Write ``df`` as a new table partitioned by one column; fail if it exists.
 
     Rows are rebalanced by the partition column first, so a partition
     directory gets a few large files instead of one file per task, while
     adaptive execution still splits a hot partition over several tasks.
+    With ``cluster_by`` the files of each partition instead hold sorted,
+    disjoint ranges of that column (see ``operators.layout.cluster_plan``).
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
         raise ValueError(f"table {name} already exists")
+    if cluster_by is None:
+        arranged = df.hint("rebalance", partition_by)
+    else:
+        from sensorlake.operators.layout import cluster_plan
+
+        arranged = cluster_plan(df, partition_by, cluster_by, cap_by_existing_files=False)
     (
-        df.hint("rebalance", partition_by)
-        .write.format("parquet")
+        arranged.write.format("parquet")
         .partitionBy(partition_by)
         .mode("errorifexists")
         .saveAsTable(name)

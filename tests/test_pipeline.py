@@ -80,6 +80,38 @@ def _files_by_partition(spark, table, part):
     return files
 
 
+def _assert_sorted_disjoint(files):
+    ranges = []
+    for f in files:
+        ids = pq.ParquetFile(f).read(columns=["sensor_id"]).column("sensor_id").to_pylist()
+        ids = [i for i in ids if i is not None]
+        assert ids == sorted(ids)
+        if ids:
+            ranges.append((ids[0], ids[-1]))
+    ranges.sort()
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_gold_refresh_writes_clustered_dates(spark, d):
+    lake = _lake(spark)
+    gold = q.read_input(spark, d, "daily_sensor_summary")
+    gold.repartition(8).write.format("parquet").partitionBy("date").saveAsTable(lake.gold)
+    before = _files_by_partition(spark, lake.gold, "date")
+    silver = q.read_input(spark, d, "measurements")
+    layers.gold_refresh(spark, lake, silver)
+    names = {
+        "date=__HIVE_DEFAULT_PARTITION__" if v is None else f"date={v:%Y-%m-%d %H:%M:%S}"
+        for v in [r[0] for r in layers.gold_source(silver).select("date").distinct().collect()]
+    }
+    after = _files_by_partition(spark, lake.gold, "date")
+    touched = [part for part in after if unquote(unquote(part)) in names]
+    assert touched
+    for part in touched:
+        _assert_sorted_disjoint(after[part])
+    for part in set(after) - set(touched):
+        assert sorted(after[part]) == sorted(before[part])
+
+
 def test_compact_and_cluster_laws(spark, d):
     lake = _lake(spark)
     gold = q.read_input(spark, d, "daily_sensor_summary")
