@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions import strip_space
@@ -120,3 +120,38 @@ def unloaded_files(files: DataFrame, bronze: DataFrame) -> DataFrame:
     """Landing files whose name does not occur in bronze yet."""
     loaded = bronze.select("file_name").distinct()
     return files.join(loaded, "file_name", "left_anti")
+
+
+def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Landing files in a folder as rows of (file_name, arrived_at, content).
+
+    Each file is read whole (``wholetext``), one row per file, by the
+    executors in parallel; ``file_name`` is the file's path and
+    ``arrived_at`` its modification time, taken from the file source's
+    ``_metadata`` column. ``path`` may be a folder or a glob.
+    """
+    raw = spark.read.format("text").option("wholetext", True).load(path)
+    return _landing_rows(raw)
+
+
+def stream_landing_folder(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """New files of a landing folder as a stream of (file_name, arrived_at, content).
+
+    The file source remembers the files it has processed in the query's
+    checkpoint, so a restarted query picks up only new files.
+    """
+    raw = (
+        spark.readStream.format("text")
+        .option("wholetext", True)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(path)
+    )
+    return _landing_rows(raw)
+
+
+def _landing_rows(raw: DataFrame) -> DataFrame:
+    return raw.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("content"),
+    )
