@@ -95,26 +95,32 @@ def _stage(df: DataFrame, table: str, partition_by: str | None = None) -> None:
 
 
 def conform_types_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze readings with their three texts parsed in place; unparseable text becomes null."""
     return conform_types(_raw(spark, data_dir))
 
 
 def require_not_null_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows whose sensor id and value texts are present (NaN and blanks count as present)."""
     return require_not_null(_raw(spark, data_dir), ["sensor_id", "value"])
 
 
 def validate_readings_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze readings that silver accepts: parsed id and value, timestamp possibly null."""
     return validate_readings(_raw(spark, data_dir))
 
 
 def enrich_join_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated readings joined to every registration of their sensor; unregistered ids drop out."""
     return enrich_join(validate_readings(_raw(spark, data_dir)), _dim(spark, data_dir))
 
 
 def stamp_ingestion_time_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched readings stamped with one processing instant for the whole run."""
     return stamp_ingestion_time(enrich_join_query(spark, data_dir))
 
 
 def day_bucket_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver readings with the UTC midnight that starts their day."""
     return summary.day_bucket(_silver(spark, data_dir))
 
 
@@ -124,6 +130,7 @@ def daily_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_summary_session_zone_query(spark: SparkSession, data_dir: str, zone: str = SUMMARY_ZONE) -> DataFrame:
+    """Silver summarised per sensor and local calendar day in a time zone, daylight saving included."""
     return summary.daily_summary(_silver(spark, data_dir), bucket=lambda c: local_day(c, zone))
 
 
@@ -136,10 +143,12 @@ def quarantine_bad_readings_query(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def json_array_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing objects read with a declared schema; a mistyped field becomes null on its own."""
     return json_scan.json_array_scan(_landing(spark, data_dir))
 
 
 def json_schema_inference_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column type the landing JSON values imply for every key, and how often the key occurs."""
     return json_scan.json_schema_inference(_landing(spark, data_dir))
 
 
@@ -174,6 +183,7 @@ def load_if_absent_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partitioned_create_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver copied into a new table with one partition per sensor, read back by name."""
     lake = _lake(spark, "pcreate")
     return partitioned_create(_silver(spark, data_dir), lake.table("silver", "measurements_copy"), "sensor_id")
 
@@ -194,11 +204,13 @@ def dimension_setup_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze table created from the landing files, unless it exists already."""
     lake = _lake(spark, "bronze")
     return layers.bronze_load(spark, lake, _landing(spark, data_dir))
 
 
 def bronze_append_new_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after appending the landing files it has not loaded yet."""
     lake = _lake(spark, "append")
     _stage(_raw(spark, data_dir), lake.bronze)
     return layers.bronze_append_new_files(spark, lake, _landing(spark, data_dir))
@@ -210,6 +222,7 @@ def landing_rejects_report_query(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def landing_file_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: does it parse, how many readings, how many valid, already in bronze."""
     return quality.landing_file_audit(_landing(spark, data_dir), _raw(spark, data_dir), _dim(spark, data_dir))
 
 
@@ -217,17 +230,20 @@ def landing_file_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_initial_build_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first silver table: validated, latest-arrival, enriched and stamped readings per sensor and time."""
     lake = _lake(spark, "silver")
     return layers.silver_initial_build(spark, lake, _raw(spark, data_dir), _dim(spark, data_dir), _now())
 
 
 def silver_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after merging all of bronze into it by sensor and time."""
     lake = _lake(spark, "silver")
     _stage(_silver(spark, data_dir), lake.silver, "sensor_id")
     return layers.silver_refresh(spark, lake, _raw(spark, data_dir), _dim(spark, data_dir), _now())
 
 
 def silver_incremental_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after merging only the bronze files that arrived after a given time."""
     lake = _lake(spark, "silver")
     _stage(_silver(spark, data_dir), lake.silver, "sensor_id")
     return layers.silver_incremental_upsert(
@@ -236,6 +252,7 @@ def silver_incremental_upsert_query(spark: SparkSession, data_dir: str) -> DataF
 
 
 def gold_initial_build_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first gold table: daily average, maximum and minimum per sensor, clustered by sensor."""
     lake = _lake(spark, "gold")
     return layers.gold_initial_build(spark, lake, _silver(spark, data_dir)).select(*summary.GOLD_COLUMNS)
 
@@ -247,17 +264,20 @@ def _staged_gold(spark: SparkSession, data_dir: str, prefix: str) -> Lakehouse:
 
 
 def gold_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after merging a fresh daily summary of all silver into it."""
     lake = _staged_gold(spark, data_dir, "gold")
     return layers.gold_refresh(spark, lake, _silver(spark, data_dir)).select(*summary.GOLD_COLUMNS)
 
 
 def gold_incremental_days_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after recomputing only the sensor-days that received silver rows since a given time."""
     lake = _staged_gold(spark, data_dir, "gold")
     out = layers.gold_incremental_days(spark, lake, _silver(spark, data_dir), GOLD_SINCE)
     return out.select(*summary.GOLD_COLUMNS)
 
 
 def gold_backfill_range_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after recomputing a range of days from silver."""
     lake = _staged_gold(spark, data_dir, "gold")
     out = layers.gold_backfill_range(spark, lake, _silver(spark, data_dir), BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
     return out.select(*summary.GOLD_COLUMNS)
@@ -279,47 +299,58 @@ def full_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_dedup_latest_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One reading per sensor and time, the latest arrival, with how many copies were delivered."""
     return dedup.latest_per_key(valid_timed_readings(_raw(spark, data_dir)), with_copies=True)
 
 
 def exact_duplicate_readings_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings delivered more than once with identical text, and in how many files."""
     return dedup.exact_duplicates(_raw(spark, data_dir))
 
 
 def corrected_readings_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings delivered with different values over time, with the first and the final value."""
     return dedup.corrected_readings(valid_timed_readings(_raw(spark, data_dir)))
 
 
 def unknown_sensor_readings_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings per sensor id missing from the dimension, which the join drops."""
     return quality.unknown_sensor_readings(validate_readings(_raw(spark, data_dir)), _dim(spark, data_dir))
 
 
 def silent_sensors_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered sensors without a single valid, timed reading."""
     return quality.silent_sensors(_dim(spark, data_dir), valid_timed_readings(_raw(spark, data_dir)))
 
 
 def file_row_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bronze file: rows, valid rows, reading time range and distinct sensors."""
     return quality.file_row_counts(conform_types(_raw(spark, data_dir)))
 
 
 def arrival_lag_by_day_query(spark: SparkSession, data_dir: str, late_after_seconds: int = 86_400) -> DataFrame:
+    """Per reading day: how long readings took to arrive and how many came late."""
     return quality.arrival_lag_by_day(valid_timed_readings(_raw(spark, data_dir)), late_after_seconds)
 
 
 def late_reading_days_query(spark: SparkSession, data_dir: str, since: dt.datetime = LATE_SINCE) -> DataFrame:
+    """Registered sensor-days whose gold rows are stale because readings arrived after a given time."""
     return quality.late_reading_days(valid_timed_readings(_raw(spark, data_dir)), _dim(spark, data_dir), since)
 
 
 def approx_distinct_sensors_per_day_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact readings and approximate distinct reporting sensors per day."""
     return approx.approx_distinct_sensors_per_day(valid_timed_readings(_raw(spark, data_dir)))
 
 
 def approx_heavy_sensors_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors sending at least one percent of all readings, exposing skew."""
     parsed = conform_types(_raw(spark, data_dir), {"sensor_id": parse_sensor_id})
     return approx.heavy_sensors(parsed.where(F.col("sensor_id").isNotNull()))
 
 
 def reading_anomaly_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid bronze reading scored against robust per-sensor, per-hour norms learned from silver."""
     readings = valid_timed_readings(_raw(spark, data_dir))
     return models.reading_anomaly_model(_silver(spark, data_dir), readings, _dim(spark, data_dir))
 
@@ -328,10 +359,12 @@ def reading_anomaly_model_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def duplicate_sensor_ids_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor ids registered more than once, with how many distinct registrations."""
     return quality.duplicate_sensor_ids(_dim(spark, data_dir))
 
 
 def dimension_conform_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension with trimmed names and one spelling per sensor type and unit."""
     return quality.dimension_conform(_dim(spark, data_dir))
 
 
@@ -339,80 +372,100 @@ def dimension_conform_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_gold_reconcile_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor-day classified as matching, differing or missing between gold and silver."""
     return quality.silver_gold_reconcile(_silver(spark, data_dir), _gold(spark, data_dir))
 
 
 def retired_sensor_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows of sensors no longer registered, per sensor."""
     return quality.retired_sensor_rows(_silver(spark, data_dir), _dim(spark, data_dir))
 
 
 def daily_summary_by_type_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts, sensors, average, maximum and minimum per sensor type."""
     return summary.daily_summary_by_type(_silver(spark, data_dir))
 
 
 def hourly_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts, average, maximum and minimum per sensor."""
     return summary.hourly_summary(_silver(spark, data_dir))
 
 
 def unit_normalised_daily_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily summaries per sensor with Fahrenheit readings converted to Celsius."""
     return summary.unit_normalised_daily_summary(_silver(spark, data_dir))
 
 
 def daily_reading_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and day: readings, distinct times, first and last reading."""
     return summary.daily_reading_counts(_silver(spark, data_dir))
 
 
 def sensor_latest_reading_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest silver reading of each sensor with its stored name and type."""
     return summary.sensor_latest_reading(_silver(spark, data_dir))
 
 
 def reading_gaps_query(spark: SparkSession, data_dir: str, min_gap_seconds: int = 21_600) -> DataFrame:
+    """Silences longer than a threshold between consecutive readings of a sensor."""
     return series.reading_gaps(_silver(spark, data_dir), min_gap_seconds)
 
 
 def value_outliers_zscore_query(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
+    """Readings more than a threshold of standard deviations from their sensor's mean."""
     return series.value_outliers_zscore(_silver(spark, data_dir), threshold)
 
 
 def sensor_period_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile row per sensor: counts, time range, mean, spread and extremes."""
     return summary.sensor_period_summary(_silver(spark, data_dir))
 
 
 def silver_partition_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per silver partition: rows, null-timestamp rows, repeated keys and last write."""
     return summary.silver_partition_stats(_silver(spark, data_dir))
 
 
 def nan_readings_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor-days holding NaN readings that poison gold averages."""
     return summary.nan_readings_report(_silver(spark, data_dir))
 
 
 def value_histogram_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per sensor type in bins one unit wide."""
     return summary.value_histogram(_silver(spark, data_dir))
 
 
 def approx_daily_percentiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentiles per sensor and day, with exact counts."""
     return approx.approx_daily_percentiles(_silver(spark, data_dir))
 
 
 def sigma_clipped_daily_mean_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily means after repeatedly removing values beyond three standard deviations."""
     return robust.sigma_clipped_daily_mean(_silver(spark, data_dir))
 
 
 def seasonal_baseline_anomalies_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far from the median of their sensor and hour of day, in units of MAD."""
     return robust.seasonal_baseline_anomalies(_silver(spark, data_dir))
 
 
 def gap_filled_series_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor on a regular 15-minute grid, carrying the last value into empty slots."""
     return series.gap_filled_series(_silver(spark, data_dir))
 
 
 def sensor_profile_clustering_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors grouped by the shape of their daily cycle with k-means."""
     return models.sensor_profile_clustering(_silver(spark, data_dir))
 
 
 def sensor_linear_trend_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares trend of each sensor's values over time, to spot drift."""
     return models.sensor_linear_trend(_silver(spark, data_dir))
 
 
 def value_forecast_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly forecasts for each sensor's next day from a trend plus daily cycle model."""
     return models.value_forecast(_silver(spark, data_dir))
