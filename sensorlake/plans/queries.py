@@ -135,6 +135,7 @@ def daily_summary_session_zone_query(spark: SparkSession, data_dir: str, zone: s
 
 
 def quarantine_bad_readings_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows that silver rejects, with the first failed check, written to a quarantine table."""
     lake = _lake(spark, "quarantine")
     return layers.quarantine_job(spark, lake, _raw(spark, data_dir), _dim(spark, data_dir))
 
@@ -197,6 +198,7 @@ def compact_and_cluster_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_setup_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layer namespaces and the dimension table, loaded once; a rerun changes nothing."""
     lake = fresh_lakehouse(spark, "setup")
     dim = _dim(spark, data_dir).select("sensor_id", "sensor_name", "sensor_type", "unit")
     layers.dimension_setup(spark, lake, lambda: dim)
