@@ -29,10 +29,6 @@ from sensorlake.sources.tables import partitioned_create
 AMBIGUOUS_MERGE = "ambiguous merge: a target row matches more than one source row"
 
 
-class AmbiguousMergeError(ValueError):
-    """A target row matched more than one source row; nothing was written."""
-
-
 def align_to(source: DataFrame, target: DataFrame) -> DataFrame:
     """Select the target's columns from ``source`` by name, cast to the target's types.
 
