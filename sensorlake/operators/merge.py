@@ -19,7 +19,9 @@ rewritten, the rest keep their files.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -178,13 +180,21 @@ def in_partitions(df: DataFrame, column: str, values: list) -> DataFrame:
     return df.where(cond)
 
 
-def _partition_literal(value) -> str:
+def _partition_literal(value, session_zone: str) -> str:
+    """A SQL literal for a collected partition value.
+
+    Collected timestamps are naive in the Python process's local zone while
+    SQL literals are read in the session zone, so timestamps are converted.
+    """
     if value is None:
         return "null"
     if isinstance(value, str):
         return "'" + value.replace("'", "''") + "'"
-    if hasattr(value, "isoformat"):
-        return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
+    if isinstance(value, dt.datetime):
+        local = value if value.tzinfo else value.astimezone()
+        return f"TIMESTAMP '{local.astimezone(ZoneInfo(session_zone)).replace(tzinfo=None).isoformat(sep=' ')}'"
+    if isinstance(value, dt.date):
+        return f"DATE '{value.isoformat()}'"
     return repr(value)
 
 
@@ -255,7 +265,8 @@ def upsert(
         _write_partitions(merge_rows(scope, src, on), table, p, cluster_by)
         for v in touched_values:
             if v not in remaining:
-                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({p} = {_partition_literal(v)})")
+                zone = spark.conf.get("spark.sql.session.timeZone")
+                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({p} = {_partition_literal(v, zone)})")
         spark.catalog.refreshTable(table)
         return spark.table(table)
     finally:

@@ -127,3 +127,18 @@ def test_upsert_on_predicate(spark):
     table = _table(spark, [(1, "a", 1), (2, "b", 2)])
     out = upsert(frame(spark, [(1, "x", 2)]), table, "target.k = source.k", "p")
     assert rows(out) == Counter([(1, "x", 2), (2, "b", 2)])
+
+
+def test_upsert_drops_emptied_timestamp_partition(spark):
+    import datetime as dt
+
+    lake = fresh_lakehouse(spark, "merge")
+    lake.create_layers(spark)
+    name = lake.table("gold", f"t_{uuid.uuid4().hex[:6]}")
+    schema = "k INT, v STRING, d TIMESTAMP"
+    day1, day2 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc)
+    upsert(spark.createDataFrame([(1, "a", day1), (2, "b", day2)], schema), name, ["k"], "d")
+    out = upsert(spark.createDataFrame([(1, "x", day2)], schema), name, ["k"], "d")
+    assert sorted((r.k, r.v) for r in out.collect()) == [(1, "x"), (2, "b")]
+    assert spark.table(name).select("d").distinct().count() == 1
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == 1
