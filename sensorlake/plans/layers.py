@@ -43,8 +43,14 @@ def dimension_setup(spark: SparkSession, lake: Lakehouse, source: Callable[[], D
     """Create the four layer namespaces and load the dimension once.
 
     An existing dimension table is kept as it is and ``source`` is not called.
+    Layer tables left on storage by an earlier application are attached to
+    this session first, so a restarted pipeline resumes instead of loading
+    again.
     """
-    lake.create_layers(spark)
+    if lake.root:
+        lake.attach(spark)
+    else:
+        lake.create_layers(spark)
     return load_if_absent(spark, lake.sensor_config, source)
 
 

@@ -55,6 +55,50 @@ class Lakehouse:
     def gold(self) -> str:
         return self.table("gold", "daily_sensor_summary")
 
+    def layer_tables(self) -> list[str]:
+        """Every table the layer jobs write, fully qualified."""
+        return [
+            self.sensor_config,
+            self.bronze,
+            self.landing_rejects,
+            self.quarantine,
+            self.silver,
+            self.table("silver", "high_water"),
+            self.table("silver", "latest_readings"),
+            self.gold,
+            self.table("gold", "streamed_daily_summary"),
+        ]
+
+    def attach(self, spark: SparkSession) -> list[str]:
+        """Register layer tables that exist on storage but not in this session's catalog.
+
+        A new application with an in-memory catalog starts without tables;
+        this re-registers each one over its folder (schema and partition
+        columns are read from the files and folder names) and recovers its
+        partitions, so jobs resume instead of loading again. Returns the
+        names attached. Needs ``root``; a persistent metastore makes it
+        unnecessary.
+        """
+        if not self.root:
+            raise ValueError("attach needs a lakehouse with a root folder")
+        self.create_layers(spark)
+        attached = []
+        for name in self.layer_tables():
+            if spark.catalog.tableExists(name):
+                continue
+            ns, table = name.split(".")
+            path = f"{self.root.rstrip('/')}/{ns}.db/{table}"
+            try:
+                spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+            except Exception as err:
+                if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
+                    continue
+                raise
+            if spark.sql(f"DESCRIBE TABLE {name}").where("col_name = '# Partition Information'").count():
+                spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            attached.append(name)
+        return attached
+
     def create_layers(self, spark: SparkSession) -> None:
         """Create the four namespaces if missing; any failure is raised."""
         for layer in LAYERS:

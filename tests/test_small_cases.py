@@ -95,3 +95,20 @@ def test_table_jobs_laws(spark):
     partitioned_create(dim, part, "sensor_id")
     with pytest.raises(ValueError):
         partitioned_create(dim, part, "sensor_id")
+
+
+def test_attach_registers_tables_left_on_storage(spark):
+    lake = fresh_lakehouse(spark, "attach")
+    silver_path = f"{lake.root}/{lake.namespace('silver')}.db/sensor_data"
+    # Made-up silver rows written straight to the table's folder, as a
+    # previous application would have left them.
+    rows = spark.createDataFrame(
+        [(1, ts(2024, 3, 1), 1.5), (2, ts(2024, 3, 1), 2.5), (2, ts(2024, 3, 2), 3.5)], SILVER
+    )
+    rows.write.partitionBy("sensor_id").parquet(silver_path)
+    attached = lake.attach(spark)
+    assert attached == [lake.silver]
+    table = spark.table(lake.silver)
+    assert sorted((r.sensor_id, r.value) for r in table.collect()) == [(1, 1.5), (2, 2.5), (2, 3.5)]
+    assert spark.sql(f"SHOW PARTITIONS {lake.silver}").count() == 2
+    assert lake.attach(spark) == []
