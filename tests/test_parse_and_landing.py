@@ -72,6 +72,7 @@ LANDING = [
     ("landing/truncated.json", '[{"timestamp": "2024-03-01 09:00:00", "sensor_id": 1, "value": 1.5},'),
     ("landing/object.json", '{"timestamp": "2024-03-01 09:00:00", "sensor_id": 1, "value": 1.5}'),
     ("landing/trailing.json", '[{"timestamp": "2024-03-01 09:00:00", "sensor_id": 1, "value": 1.5}] x'),
+    ("landing/mixed.json", '[{"timestamp": "2024-03-01 09:00:00", "sensor_id": 1, "value": 1.5}, 5]'),
     ("landing/lines.jsonl", '{"timestamp": "2024-03-01 09:00:00", "sensor_id": 7, "value": 3}\n\n{"sensor_id": 8}\nnot json\n{"timestamp": null, "sensor_id": 9, "value": -999}\r\n'),
 ]
 
@@ -96,6 +97,7 @@ def test_parse_landing_keeps_texts(spark):
         ("landing/truncated.json", None),
         ("landing/object.json", None),
         ("landing/trailing.json", None),
+        ("landing/mixed.json", None),
         ("landing/lines.jsonl", 4),
     }
 
