@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.llm.exact_dedup import exact_copies
 from sensorlake.llm.mixing import mix_report
+from sensorlake.llm.packing import pack_documents
 from sensorlake.llm.secret_scan import scan_secrets
 
 
@@ -26,3 +29,14 @@ def mix_sources_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets found in every document."""
     return scan_secrets(_table(spark, data_dir, "documents"))
+
+
+def word_tokenizer() -> str:
+    """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
+def pack_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in token sequences of fixed capacity."""
+    return pack_documents(_table(spark, data_dir, "documents"), word_tokenizer(), with_ids=False)
