@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.llm.exact_dedup import exact_copies
 from sensorlake.llm.mixing import mix_report
+from sensorlake.llm.near_dedup import near_duplicates
 from sensorlake.llm.packing import pack_documents
 from sensorlake.llm.secret_scan import scan_secrets
 
@@ -40,3 +41,8 @@ def word_tokenizer() -> str:
 def pack_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in token sequences of fixed capacity."""
     return pack_documents(_table(spark, data_dir, "documents"), word_tokenizer(), with_ids=False)
+
+
+def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates."""
+    return near_duplicates(_table(spark, data_dir, "documents"))
