@@ -32,33 +32,34 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), SPACE, " "), 256)
 
 
-def _slot(digest: Column, seed: int, slots: int) -> Column:
-    return F.pmod(F.xxhash64(digest, F.lit(seed)), F.lit(slots)) + 1
+def _slot(key: Column, seed: int, slots: int) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(slots)) + 1
 
 
-def repeated_slot_filter(digests: DataFrame, slots: int) -> DataFrame:
-    """Bitmaps (bucket, bits) of the slots that more than one row of ``digests`` hit."""
-    hits = digests.select(F.explode(F.array(*(_slot(F.col("digest"), s, slots) for s in (1, 2)))).alias("slot"))
-    repeated = hits.groupBy("slot").count().where("count > 1")
+def slot_filter(keys: DataFrame, slots: int, least: int = 1) -> DataFrame:
+    """Bitmaps (bucket, bits) of the slots that at least ``least`` rows of ``keys`` (one column) hit."""
+    hits = keys.select(F.explode(F.array(*(_slot(F.col(keys.columns[0]), s, slots) for s in (1, 2)))).alias("slot"))
+    repeated = hits.groupBy("slot").count().where(F.col("count") >= least)
     return repeated.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
     )
 
 
-def flag_possibly_repeated(rows: DataFrame, bitmaps: DataFrame, slots: int) -> DataFrame:
-    """``rows`` (with a column ``digest``) plus ``maybe_repeated``: both slots of the digest are set."""
+def probe(rows: DataFrame, key: str, bitmaps: DataFrame, slots: int, flag: str) -> DataFrame:
+    """``rows`` plus ``flag``: both slots of the column ``key`` are set in the filter."""
     out, flags = rows, []
     for seed in (1, 2):
-        slot = _slot(F.col("digest"), seed, slots)
+        slot = _slot(F.col(key), seed, slots)
         side = F.broadcast(bitmaps.select(F.col("bucket").alias(f"_bucket{seed}"), F.col("bits").alias(f"_bits{seed}")))
         out = out.join(side, F.bitmap_bucket_number(slot) == F.col(f"_bucket{seed}"), "left")
         position = F.bitmap_bit_position(slot).cast("int")
         byte = F.conv(F.hex(F.substring(F.col(f"_bits{seed}"), F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10)
         flags.append(F.coalesce(F.getbit(byte.cast("int"), position % 8) == 1, F.lit(False)))
-    return out.select(*(F.col(f"`{c}`") for c in rows.columns), (flags[0] & flags[1]).alias("maybe_repeated"))
+    return out.select(*(F.col(f"`{c}`") for c in rows.columns), (flags[0] & flags[1]).alias(flag))
 
 
-def _filter_size(rows: int) -> int:
+def filter_size(rows: int) -> int:
+    """Slots of a filter for so many keys."""
     return min(MAX_SLOTS, max(MIN_SLOTS, 1 << (SLOTS_PER_ROW * max(rows, 1) - 1).bit_length()))
 
 
@@ -73,8 +74,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         ),
         "text-digests",
     )
-    slots = _filter_size(digests.count())
-    flagged = flag_possibly_repeated(digests, repeated_slot_filter(digests, slots), slots)
+    slots = filter_size(digests.count())
+    flagged = probe(digests, "digest", slot_filter(digests.select("digest"), slots, 2), slots, "maybe_repeated")
     candidates = flagged.where("maybe_repeated")
     groups = stage(
         candidates.groupBy("digest").agg(
@@ -101,9 +102,9 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     keyed = docs.toDF(*names)
     ident, text = (F.col(names[docs.columns.index(c)]) for c in (id_col, text_col))
     digests = stage(keyed.select(text_digest(text).alias("digest")), "text-digests")
-    slots = _filter_size(digests.count())
+    slots = filter_size(digests.count())
     rows = keyed.withColumn("digest", text_digest(text))
-    flagged = flag_possibly_repeated(rows, repeated_slot_filter(digests, slots), slots)
+    flagged = probe(rows, "digest", slot_filter(digests, slots, 2), slots, "maybe_repeated")
     first = (
         flagged.where("maybe_repeated")
         .groupBy("digest")

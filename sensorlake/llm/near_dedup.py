@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.llm.components import connected_components
+from sensorlake.llm.exact_dedup import filter_size, probe, slot_filter
 from sensorlake.llm.scratch import stage
 from sensorlake.llm.text_arrays import mix, shingles, text_blocks
 
@@ -60,7 +61,7 @@ def signatures(hashes: np.ndarray, begins: np.ndarray, table: np.ndarray, step:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text) to (id, n_shingles, set_key, bands, shingles)."""
+    """(id, text) to (id, n_shingles, set_key, bands)."""
     table = circulant_table(BANDS * ROWS)
     for batch in batches:
         for row, raw, offsets in text_blocks(batch.column(1)):
@@ -80,12 +81,20 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(sizes.astype(np.int64)),
                     pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(sizes), [None, pa.py_buffer(set_keys.tobytes())]).cast(pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], band_ends]), pa.int32()), pa.array(keys[full].ravel().view(np.int64))),
-                    pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(hashes.view(np.int64))),
                 ],
-                ["id", "n_shingles", "set_key", "bands", "shingles"],
+                ["id", "n_shingles", "set_key", "bands"],
             )
 
 
+def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, text) to (id, shingles)."""
+    for batch in batches:
+        for row, raw, offsets in text_blocks(batch.column(1)):
+            hashes, begins = shingles(raw, offsets, WIDTH)
+            sets = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), sets], ["id", "shingles"])
+
+
 def _links_in_block(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], share: tuple[int, int]) -> list[tuple[int, int]]:
     """Links that connect what is similar between side 0 and side 1 of a block (or within side 0 if it stands alone)."""
     left = np.flatnonzero(side == 0)
@@ -153,13 +162,15 @@ def _compare(share: tuple[int, int]):
     return compare
 
 
-def similar_links(sets: DataFrame, share: tuple[int, int] = THRESHOLD) -> DataFrame:
-    """Links (a, b) that connect all rows of ``sets`` (id, n_shingles, bands, shingles) with a chain of similar ones.
+def similar_links(sketches: DataFrame, texts: DataFrame, share: tuple[int, int] = THRESHOLD) -> DataFrame:
+    """Links (a, b) that connect all rows of ``sketches`` (id, n_shingles, bands) with a chain of similar ones.
 
     A bucket is split into blocks by its number of members and shingles, and
-    every pair of blocks is compared in a task of its own.
+    every pair of blocks is compared in a task of its own. Full sets are made
+    anew from ``texts`` (id, text), only for documents that share a bucket: a
+    Bloom filter of their ids keeps the other texts out of the join.
     """
-    members = stage(sets.select("id", "n_shingles", F.explode("bands").alias("bucket")), "band-members")
+    members = stage(sketches.select("id", "n_shingles", F.explode("bands").alias("bucket")), "band-members")
     buckets = (
         members.groupBy("bucket")
         .agg(
@@ -182,7 +193,11 @@ def similar_links(sets: DataFrame, share: tuple[int, int] = THRESHOLD) -> DataFr
         .select("id", F.xxhash64("bucket", low, high).alias("block"), (F.col("own") > F.col("other")).cast("int").alias("side")),
         "blocks",
     )
-    rows = dealt.join(sets.select("id", "shingles"), "id").select("block", "side", "id", "shingles")
+    compared = dealt.select("id").distinct()
+    slots = filter_size(compared.count())
+    candidates = probe(texts, "id", slot_filter(compared, slots), slots, "compared").where("compared").select("id", "text")
+    sets = stage(candidates.mapInArrow(_full_sets, "id long, shingles array<long>"), "full-sets")
+    rows = dealt.join(sets, "id").select("block", "side", "id", "shingles")
     return rows.repartition("block").sortWithinPartitions("block").mapInArrow(_compare(share), "a long, b long")
 
 
@@ -199,7 +214,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             T.StructField("n_shingles", T.LongType()),
             T.StructField("set_key", T.BinaryType()),
             T.StructField("bands", T.ArrayType(T.LongType())),
-            T.StructField("shingles", T.ArrayType(T.LongType())),
         ]
     )
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
@@ -210,8 +224,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     firsts = sketches.alias("s").join(
         classes.alias("c"), (F.col("s.set_key") == F.col("c.set_key")) & (F.col("s.id") == F.col("c.first"))
-    ).select("s.id", "s.n_shingles", "s.bands", "s.shingles")
-    links = similar_links(firsts)
+    ).select("s.id", "s.n_shingles", "s.bands")
+    links = similar_links(firsts, rows.select(F.col("id").cast("long").alias("id"), "text"))
     copies = (
         sketches.where("n_shingles > 0").join(classes.where("n > 1"), "set_key").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     )
