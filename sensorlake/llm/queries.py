@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.llm.exact_dedup import exact_copies
+from sensorlake.llm.language_id import identify_language, train
+from sensorlake.llm.lm_score import score_texts
 from sensorlake.llm.mixing import mix_report
 from sensorlake.llm.near_dedup import near_duplicates
 from sensorlake.llm.packing import pack_documents
@@ -46,3 +49,23 @@ def pack_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def _fold(docs: DataFrame, folds: int) -> Column:
+    """Stable random fold of a document."""
+    return F.crc32(F.coalesce(docs["doc_id"].cast("string"), F.lit(""))) % folds
+
+
+def language_id_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two of three folds."""
+    docs = _table(spark, data_dir, "documents")
+    model = train(docs.where(_fold(docs, 3) != 1).select(F.col("doc_id").alias("id"), "lang", "text"))
+    found = identify_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (_fold(found, 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def lm_score_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of four of five folds."""
+    docs = _table(spark, data_dir, "documents")
+    scored = score_texts(docs, _fold(docs, 5) != 1)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), *scored.columns[2:])
