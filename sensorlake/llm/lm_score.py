@@ -2,15 +2,17 @@
 
 The model is a trie of byte contexts up to ``ORDER`` bytes long, counted over
 all training texts. A symbol is coded in the longest context that has it;
-where a context lacks it, an escape is coded (with the number of different
-symbols seen as its count) and the next shorter context follows, without the
-symbols already ruled out. As the symbols seen after a context were also seen
-after each of its suffixes, what is ruled out depends on the context alone,
-and the whole trie unfolds into one table of log probabilities.
+where a context lacks it, an escape is coded (half a count for each different
+symbol seen) and the next shorter context follows, without the symbols
+already ruled out. A shorter context counts a symbol once for each longer
+context that met it. As the symbols seen after a context were also seen after
+its suffixes, what is ruled out depends on the context alone, so every
+probability and escape can be computed ahead.
 
 The ``SYMBOLS - 1`` most common bytes are symbols of their own, all others
-share one and are then told apart by their frequency. This bounds the table to
-``SYMBOLS ** (ORDER + 1)`` values (64 MB), however large the corpus.
+share one and are then told apart by their frequency. Contexts of up to
+``DENSE`` symbols fill one table of fixed size (64 MB). Of the longer ones,
+the broadcast trie keeps at most ``LONGEST`` leaves, those counted most.
 
 A text is coded as its words, A-Z in lower case, with one space between and a
 line feed at the end. Beside the score stands a word-unigram baseline. Words
@@ -34,7 +36,8 @@ from pyspark.sql import types as T
 from sensorlake.llm.scratch import stage
 from sensorlake.llm.text_arrays import LOWER, text_blocks, words
 
-ORDER, SYMBOLS = 3, 64
+ORDER, DENSE, SYMBOLS = 5, 3, 64
+LONGEST = 6_000_000
 FREQUENT = 200_000
 END = 0x0A
 GRAM, WORD, BYTE, TEXT = 0, 1, 2, 3
@@ -47,10 +50,10 @@ def coded_text(text: Column) -> Column:
 
 def _contexts(raw: np.ndarray, offsets: np.ndarray, symbol: np.ndarray) -> np.ndarray:
     """For each byte the number of its (context, symbol) leaf; a text begins after line feeds."""
-    coded = symbol[LOWER[raw]].astype(np.int32)
+    coded = symbol[LOWER[raw]].astype(np.int64)
     out = coded.copy()
     for k in range(1, ORDER + 1):
-        before = np.full(len(coded), symbol[END], np.int32)
+        before = np.full(len(coded), symbol[END], np.int64)
         before[k:] = coded[:-k] if k < len(coded) else before[k:]
         begins = offsets[:-1]
         for j in range(k):
@@ -106,36 +109,84 @@ def _count(symbol: np.ndarray, flush_rows: int = 1 << 21):
 
 
 def log_table(leaves: np.ndarray) -> np.ndarray:
-    """log10 probability of each (context, symbol), from the counts of the leaves of the trie."""
-    counts = leaves.reshape([SYMBOLS] * (ORDER + 1))
-    shorter = [counts.sum(axis=tuple(range(k))).astype(np.float64) for k in range(ORDER + 1)]
+    """log10 probability of each symbol after each context of ``DENSE`` symbols, from the counts of those leaves."""
+    counts = leaves.reshape([SYMBOLS] * (DENSE + 1))
+    shorter = [counts]
+    for _ in range(DENSE):
+        shorter.append((shorter[-1] > 0).sum(axis=0))
     out = np.empty(counts.shape, np.float32)
     for first in range(SYMBOLS):  # one slice of contexts at a time bounds the memory
         shape = counts.shape[1:]
         chance, mass, ruled_out = np.zeros(shape), np.ones((*shape[:-1], 1)), np.zeros(shape, bool)
-        for level in [counts[first].astype(np.float64), *shorter[1:]]:
+        for level in [counts[first], *shorter[1:]]:
             here = np.where(ruled_out, 0, np.broadcast_to(level, shape))
             seen = here > 0
             total, different = here.sum(axis=-1, keepdims=True), seen.sum(axis=-1, keepdims=True)
             ruled_out |= seen
-            escapes = np.where(ruled_out.all(axis=-1, keepdims=True), 0, different)
-            whole = np.maximum(total + escapes, 1)
-            chance += mass * here / whole
-            mass = np.where(total > 0, mass * escapes / whole, mass)
+            held_back = np.where(ruled_out.all(axis=-1, keepdims=True), 0.0, 0.5)
+            chance += mass * np.where(seen, here - held_back, 0) / np.maximum(total, 1)
+            mass = np.where(total > 0, mass * held_back * different / np.maximum(total, 1), mass)
         left = (~ruled_out).sum(axis=-1, keepdims=True)
         chance = np.where(ruled_out, chance, mass / np.maximum(left, 1))
         out[first] = np.log10(np.maximum(chance, 1e-30))
     return out.ravel()
 
 
+def _groups(keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+
+
+class ByteTrie:
+    """log10 probabilities of symbols from the counted leaves (context and symbol as digits to base ``SYMBOLS``)."""
+
+    def __init__(self, leaves: np.ndarray, counts: np.ndarray):
+        levels = []
+        for length in range(ORDER, DENSE, -1):
+            levels.append((length, leaves, counts))
+            shorter = np.sort(leaves % SYMBOLS**length)
+            first = _groups(shorter)
+            leaves, counts = shorter[first], np.diff(np.append(first, len(shorter)))
+        dense = np.zeros(SYMBOLS ** (DENSE + 1), np.int32)
+        dense[leaves] = counts
+        self.table = log_table(dense)
+        self.levels: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+        for length, leaves, counts in reversed(levels):
+            first = _groups(leaves // SYMBOLS)
+            which = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(leaves))))
+            total = np.bincount(which, counts, len(first))
+            different = np.bincount(which, minlength=len(first))
+            below = np.bincount(which, 10.0 ** self.log_chance(leaves % SYMBOLS**length), len(first))
+            escape = 0.5 * different / np.maximum(total, 1) / np.maximum(1 - below, 1e-9)
+            logs = np.log10((counts - 0.5) / total[which])
+            self.levels.insert(0, (length, leaves, logs.astype(np.float32), leaves[first] // SYMBOLS, np.log10(escape).astype(np.float32)))
+
+    def log_chance(self, codes: np.ndarray) -> np.ndarray:
+        """For each context and symbol: from the longest context that has the symbol, after the escapes from longer ones."""
+        out, open_ = np.zeros(len(codes)), np.arange(len(codes))
+        for length, leaves, logs, contexts, escapes in self.levels:
+            if not len(leaves):
+                continue
+            here = codes[open_] % SYMBOLS ** (length + 1)
+            at = np.minimum(np.searchsorted(leaves, here), len(leaves) - 1)
+            hit = leaves[at] == here
+            out[open_[hit]] += logs[at[hit]]
+            open_, here = open_[~hit], here[~hit] // SYMBOLS
+            at = np.minimum(np.searchsorted(contexts, here), len(contexts) - 1)
+            known = contexts[at] == here
+            out[open_[known]] += escapes[at[known]]
+        out[open_] += self.table[codes[open_] % SYMBOLS ** (DENSE + 1)]
+        return out
+
+
 def _score(model):
     """Arrow function: (row, text) to its sums and the hashes of its rare words."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbol, byte_log, table, keys, logs = model.value
+        symbol, byte_log, trie, keys, logs = model.value
         for batch in batches:
             for row, raw, offsets in text_blocks(batch.column(1)):
-                chance = table[_contexts(raw, offsets, symbol)] + byte_log[LOWER[raw]]
+                codes, each = np.unique(_contexts(raw, offsets, symbol), return_inverse=True)
+                chance = trie.log_chance(codes)[each] + byte_log[LOWER[raw]]
                 found, counts = words(raw, offsets)
                 found = found.view(np.int64)
                 at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
@@ -184,12 +235,20 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     tokens, vocabulary = (size.n or 0) + n_texts, size.v + (n_texts > 0)
     whole = tokens + 0.5 * (vocabulary + 1)
 
-    leaves = np.zeros(SYMBOLS ** (ORDER + 1), np.int64)
-    found = counts.where(F.col("kind") == GRAM).select("key", "n").toArrow()
-    leaves[found["key"].to_numpy()] = found["n"].to_numpy()
+    grams = counts.where(F.col("kind") == GRAM)
+    sizes = grams.groupBy(F.least("n", F.lit(1000)).alias("n")).count().orderBy(F.desc("n")).collect()
+    kept, least = 0, 1
+    for r in sizes:
+        kept += r["count"]
+        if kept > LONGEST:
+            least = r.n + 1
+            break
+    found = grams.where(F.col("n") >= least).select("key", "n").toArrow()
+    order = np.argsort(found["key"].to_numpy())
+    trie = ByteTrie(found["key"].to_numpy()[order], found["n"].to_numpy()[order])
     frequent = counts.where((F.col("kind") == WORD) & (F.col("n") * FREQUENT >= tokens)).select("key", "n").orderBy("key").toArrow()
     keys, n = (np.append(frequent[c].to_numpy(), last) for c, last in (("key", np.iinfo(np.int64).max), ("n", 0)))
-    model = spark.sparkContext.broadcast((symbol, byte_log.astype(np.float32), log_table(leaves), keys, np.log10((n + 0.5) / whole)))
+    model = spark.sparkContext.broadcast((symbol, byte_log.astype(np.float32), trie, keys, np.log10((n + 0.5) / whole)))
 
     schema = T.StructType(
         [T.StructField("row", T.LongType()), T.StructField("words", T.LongType()), T.StructField("known", T.LongType())]

@@ -186,8 +186,10 @@ def similar_links(sketches: DataFrame, texts: DataFrame, share: tuple[int, int]
     buckets = stage(buckets.select("bucket", blocks.alias("blocks")), "shared-buckets")
     own = F.pmod(F.xxhash64("id", F.lit(3)), F.col("blocks")).cast("int")
     low, high = F.least("own", "other"), F.greatest("own", "other")
+    slots = filter_size(buckets.count())
+    sharing = probe(members, "bucket", slot_filter(buckets.select("bucket"), slots), slots, "shared").where("shared")
     dealt = stage(
-        members.join(buckets, "bucket")
+        sharing.join(buckets, "bucket")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("id", F.xxhash64("bucket", low, high).alias("block"), (F.col("own") > F.col("other")).cast("int").alias("side")),

@@ -7,12 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.llm.embedding_dedup import near_duplicate_vectors
 from sensorlake.llm.exact_dedup import exact_copies
 from sensorlake.llm.language_id import identify_language, train
 from sensorlake.llm.lm_score import score_texts
 from sensorlake.llm.mixing import mix_report
 from sensorlake.llm.near_dedup import near_duplicates
 from sensorlake.llm.packing import pack_documents
+from sensorlake.llm.quality import judge_documents
 from sensorlake.llm.secret_scan import scan_secrets
 
 
@@ -69,3 +71,14 @@ def lm_score_query(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     scored = score_texts(docs, _fold(docs, 5) != 1)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), *scored.columns[2:])
+
+
+def near_duplicate_vectors_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its links and its group of near duplicates."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def document_quality_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality and toxicity of every document, with its source as host and the source's part in its language as path."""
+    docs = _table(spark, data_dir, "documents")
+    return judge_documents(docs, _table(spark, data_dir, "labels"), docs["source"], docs["lang"])
