@@ -14,6 +14,7 @@ from sensorlake.llm.lm_score import score_texts
 from sensorlake.llm.mixing import mix_report
 from sensorlake.llm.near_dedup import near_duplicates
 from sensorlake.llm.packing import pack_documents
+from sensorlake.llm.passage_dedup import remove_repeated_passages
 from sensorlake.llm.quality import judge_documents
 from sensorlake.llm.secret_scan import scan_secrets
 
@@ -82,3 +83,8 @@ def document_quality_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality and toxicity of every document, with its source as host and the source's part in its language as path."""
     docs = _table(spark, data_dir, "documents")
     return judge_documents(docs, _table(spark, data_dir, "labels"), docs["source"], docs["lang"])
+
+
+def repeated_passages_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that repeat anywhere."""
+    return remove_repeated_passages(_table(spark, data_dir, "documents"))
