@@ -31,6 +31,7 @@ from sensorlake.llm.text_arrays import LOWER, text_blocks
 UNKNOWN = "und"
 SIZES = (2, 3, 4)
 BINS = 1 << 14
+BLOCK_ROWS = 256  # a row of bins takes 64 KB
 TRAIN_TEXTS, LANDMARKS, RIDGE = 2000, 128, 1e-3
 
 #: Bytes as the kernel sees them: A-Z in lower case, other ASCII as a space.
@@ -92,7 +93,7 @@ def fit(texts: np.ndarray, languages: list[str], seed: int = 11) -> LanguageMode
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, text) to (lang, bits of the presence row)."""
     for batch in batches:
-        for row, raw, offsets in text_blocks(batch.column(1)):
+        for row, raw, offsets in text_blocks(batch.column(1), block_rows=BLOCK_ROWS):
             bits = np.packbits(presence(raw, offsets).astype(bool), axis=1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(row, len(bits)), pa.array([b.tobytes() for b in bits], pa.binary())], ["lang", "bits"]
@@ -134,7 +135,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: st
         for batch in batches:
             texts = batch.column(len(names))
             languages, scores = [], []
-            for _, raw, offsets in text_blocks(texts):
+            for _, raw, offsets in text_blocks(texts, block_rows=BLOCK_ROWS):
                 found = shared.value.scores(presence(raw, offsets))
                 languages.append(known[found.argmax(axis=1)])
                 scores.append(np.clip(found.max(axis=1), 0, 1).astype(np.float64))

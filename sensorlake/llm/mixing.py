@@ -136,7 +136,9 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed
     )
 
 
-COPIES = F.col("whole") + F.when(F.col("key") <= F.col("last_key"), 1).otherwise(0)
+def copies_taken() -> Column:
+    """How often the mix takes a row with its ``key`` and its source's plan."""
+    return F.col("whole") + F.when(F.col("key") <= F.col("last_key"), 1).otherwise(0)
 
 
 def mix_report(
@@ -146,7 +148,7 @@ def mix_report(
     sizes = _measured(docs, id_col, text_col, source_col, seed)
     plan = mix_plan(sizes.drop("id"), max_epochs, seed)
     return sizes.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * COPIES).cast("long").alias("taken")
+        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * copies_taken()).cast("long").alias("taken")
     )
 
 
@@ -158,5 +160,5 @@ def mix_documents(
     names = [f"c{i}" for i in range(len(docs.columns))]
     ident, text, source = (F.col(names[docs.columns.index(c)]) for c in (id_col, text_col, source_col))
     keyed = docs.toDF(*names).withColumn("key", sampling_key(ident, text, seed))
-    taken = keyed.join(plan, source.eqNullSafe(F.col("plan_source"))).withColumn("copies", COPIES).where("copies > 0")
+    taken = keyed.join(plan, source.eqNullSafe(F.col("plan_source"))).withColumn("copies", copies_taken()).where("copies > 0")
     return taken.select(*names, F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*names).toDF(*docs.columns)

@@ -46,7 +46,7 @@ class WordTokenizer:
     ids of a text are those of its words in order.
     """
 
-    MOST_KEPT = 1_000_000
+    MOST_KEPT = 250_000  # words known for good: the first met, which common ones are
     BETWEEN = "\x01"  # stands between words that are encoded together
 
     def __init__(self, tokenizer_json: str):
@@ -56,14 +56,19 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.between = self._encode(self.BETWEEN)
-        self._forget()
+        self.number: dict[bytes, int] = {}
+        self.ids, self.begin = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def _forget(self) -> None:
-        self.number: dict[bytes, int] = {}
-        self.ids, self.begin = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        """Drop the words beyond ``MOST_KEPT``, the latest first."""
+        if len(self.number) > self.MOST_KEPT:
+            for _ in range(len(self.number) - self.MOST_KEPT):
+                self.number.popitem()
+            self.begin = self.begin[: self.MOST_KEPT + 1].copy()
+            self.ids = self.ids[: self.begin[-1]].copy()
 
     def _learn(self, new: list[bytes]) -> None:
         """Encode new words as one text, and cut its ids where the separator stands."""
@@ -82,8 +87,6 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
-        if len(self.number) > self.MOST_KEPT:
-            self._forget()
         split = [t.split() for t in texts]
         flat = [w for words in split for w in words]
         if new := list(set(flat) - self.number.keys()):
@@ -94,6 +97,7 @@ class WordTokenizer:
         total = int(ends[-1]) if len(ends) else 0
         ids = self.ids[np.arange(total) + np.repeat(starts - (ends - sizes), sizes)]
         after = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
+        self._forget()
         return [ids[a:b] for a, b in zip(after[:-1], after[1:], strict=True)]
 
 

@@ -81,7 +81,7 @@ def _count_traits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, sums)], ["trait", "n", *LABELS])
 
 
-def learn_traits(labelled: DataFrame, train_docs: int = TRAIN_DOCS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def learn_traits(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(traits, their weights for each label, log odds of each label) from ``labelled`` (text, bad, toxic).
 
     A weight is the log likelihood ratio of having the trait, less one standard
@@ -90,9 +90,7 @@ def learn_traits(labelled: DataFrame, train_docs: int = TRAIN_DOCS) -> tuple[np.
     Signs of the contrary would add up with the length of a text and drown a
     few telling words.
     """
-    n = labelled.count()
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit((1 << 20) * min(1.0, train_docs / max(n, 1))))
-    sample = stage(sample, "labelled")
+    sample = stage(labelled, "labelled")
     total = sample.agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in LABELS)).first()
     positives = np.array([total[c] or 0 for c in LABELS], float)
     log_odds = np.log((positives + 1) / (total.n - positives + 1))
@@ -158,7 +156,9 @@ def judge_documents(
         F.col(id_col).alias("label_id"), (F.col("quality") == 0).cast("int").alias("bad"), (F.col("toxic") == 1).cast("int").alias("toxic")
     )
     rows = docs.select(docs[id_col].alias("id"), host.alias("host"), path.alias("path"), docs[text_col].cast("string").alias("text"))
-    labelled = rows.join(marked, F.col("id") == F.col("label_id")).select("text", "bad", "toxic")
+    share = min(1.0, TRAIN_DOCS / max(marked.count(), 1))
+    sample = marked.where(F.pmod(F.xxhash64("label_id"), F.lit(1 << 20)) < F.lit(share * (1 << 20)))  # about TRAIN_DOCS rows at most
+    labelled = rows.join(F.broadcast(sample), F.col("id") == F.col("label_id")).select("text", "bad", "toxic")
     known, weights, log_odds = learn_traits(labelled)
     model = docs.sparkSession.sparkContext.broadcast((known, weights))
     schema = T.StructType([*rows.schema.fields[:3], *(T.StructField(c, T.DoubleType()) for c in LABELS)])

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 18
+BLOCK_BYTES, BLOCK_ROWS = 1 << 18, 4096
 
 _rng = np.random.default_rng(20240229)
 #: A random odd value for each byte, the base of the word hash and the mixing factors.
@@ -33,8 +33,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, offsets) of consecutive rows of at most about ``block_bytes``; a longer text is a block of its own.
+def text_blocks(
+    column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES, block_rows: int = BLOCK_ROWS
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, offsets) of at most ``block_rows`` consecutive rows and ``block_bytes``; a longer text is a block of its own.
 
     Null texts are empty. ``offsets`` start at 0 and have one entry more than the block has rows.
     """
@@ -49,6 +51,7 @@ def text_blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYT
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(at, at[row] + block_bytes, "right")) - 1)
+        end = min(end, row + block_rows, len(column))
         yield row, raw[at[row] : at[end]], at[row : end + 1] - at[row]
         row = end
 
