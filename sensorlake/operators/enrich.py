@@ -8,23 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are shipped to every task instead of
-# shuffling the (much larger, skewed) reading side.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join when its row count is at most ``max_rows``.
-
-    The count is one cheap job over a dimension-sized input. Above the bound
-    the planner keeps a shuffle join, where adaptive execution splits a hot
-    sensor's partition instead of sending it to one task.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def enrich_join(
     readings: DataFrame,
     dimension: DataFrame,
@@ -40,7 +23,7 @@ def enrich_join(
     key_type = readings.schema[on].dataType.simpleString()
     # An id that does not fit the readings' key type can match no reading.
     dim = dimension.select(F.col(on).try_cast(key_type).alias(on), *attributes).where(F.col(on).isNotNull())
-    joined = readings.join(broadcast_if_small(dim), on, "inner")
+    joined = readings.join(dim, on, "inner")
     rest = [c for c in readings.columns if c != on]
     return joined.select(on, *rest, *attributes)
 

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators.enrich import broadcast_if_small
 from sensorlake.operators.merge import _insert_overwrite_partitions, in_partitions, partition_values
 
 DEFAULT_MAX_ROWS_PER_FILE = 2_000_000
@@ -46,7 +45,7 @@ def cluster_plan(
         files = F.least(files, F.greatest(F.col("_files"), F.lit(1)))
     files = F.greatest(files, F.lit(1)).cast("long")
     stats = stats.withColumn("_nfiles", files)
-    joined = df.join(broadcast_if_small(stats), df[p].eqNullSafe(stats[p]), "left").drop(stats[p])
+    joined = df.join(stats, df[p].eqNullSafe(stats[p]), "left").drop(stats[p])
     span = (F.col(k).cast("double") - F.col("_kmin").cast("double")) / (
         F.col("_kmax").cast("double") - F.col("_kmin").cast("double") + F.lit(1.0)
     )

@@ -21,10 +21,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.sources.tables import partitioned_create
 
@@ -167,32 +167,46 @@ def _insert_overwrite_partitions(df: DataFrame, table: str, partition_by: str, r
 
 
 def partition_values(df: DataFrame, column: str) -> list:
-    """Distinct values of a partition column: at most one per table partition."""
-    return [r[0] for r in df.select(column).distinct().collect()]
+    """Distinct values of a partition column: at most one per table partition.
+
+    Timestamps come as exact instants in UTC. Spark would hand them over as
+    local times of this process, where the hour that clocks repeat in autumn
+    stands for two instants.
+    """
+    if not isinstance(df.schema[column].dataType, T.TimestampType):
+        return [r[0] for r in df.select(column).distinct().collect()]
+    micros = df.select(F.unix_micros(column)).distinct().collect()
+    return [None if r[0] is None else instant(r[0]) for r in micros]
+
+
+def instant(micros: int) -> dt.datetime:
+    """The UTC time so many microseconds after the epoch."""
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
+def _exact(value) -> Column:
+    if isinstance(value, dt.datetime) and value.tzinfo:
+        return F.timestamp_micros(F.lit((value - instant(0)) // dt.timedelta(microseconds=1)))
+    return F.lit(value)
 
 
 def in_partitions(df: DataFrame, column: str, values: list) -> DataFrame:
     """Rows of ``df`` in the given partitions, null included; prunes partitions when planning."""
     present = [v for v in values if v is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
+    cond = F.col(column).isin([_exact(v) for v in present]) if present else F.lit(False)
     if len(present) < len(values):
         cond = cond | F.col(column).isNull()
     return df.where(cond)
 
 
-def _partition_literal(value, session_zone: str) -> str:
-    """A SQL literal for a collected partition value.
-
-    Collected timestamps are naive in the Python process's local zone while
-    SQL literals are read in the session zone, so timestamps are converted.
-    """
+def _partition_literal(value) -> str:
+    """A SQL literal for a value from :func:`partition_values`."""
     if value is None:
         return "null"
     if isinstance(value, str):
         return "'" + value.replace("'", "''") + "'"
     if isinstance(value, dt.datetime):
-        local = value if value.tzinfo else value.astimezone()
-        return f"TIMESTAMP '{local.astimezone(ZoneInfo(session_zone)).replace(tzinfo=None).isoformat(sep=' ')}'"
+        return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
     if isinstance(value, dt.date):
         return f"DATE '{value.isoformat()}'"
     return repr(value)
@@ -261,12 +275,11 @@ def upsert(
             unmatched = scope.alias("target").join(src.alias("source"), F.expr(on), "left_anti").select(p)
         else:
             unmatched = scope.join(key_rows, list(on), "left_anti").select(p)
-        remaining = {r[0] for r in src.select(p).union(unmatched).distinct().collect()}
+        remaining = set(partition_values(src.select(p).union(unmatched), p))
         _write_partitions(merge_rows(scope, src, on), table, p, cluster_by)
         for v in touched_values:
             if v not in remaining:
-                zone = spark.conf.get("spark.sql.session.timeZone")
-                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({p} = {_partition_literal(v, zone)})")
+                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({p} = {_partition_literal(v)})")
         spark.catalog.refreshTable(table)
         return spark.table(table)
     finally:

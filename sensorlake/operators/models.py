@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions import MICROS_PER_DAY, MICROS_PER_HOUR, is_finite, utc_day, utc_hour_of_day
+from sensorlake.functions import strip_space, MICROS_PER_DAY, MICROS_PER_HOUR, is_finite, utc_day, utc_hour_of_day
 from sensorlake.operators.robust import ensure_checkpoint_dir
 
 TREND_EPOCH = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -216,7 +216,7 @@ def reading_anomaly_model(silver: DataFrame, readings: DataFrame, dimension: Dat
     """
     hist = _finite_timed(silver).select(
         "sensor_id",
-        F.lower(F.trim("sensor_type")).alias("_type"),
+        F.lower(strip_space("sensor_type")).alias("_type"),
         utc_hour_of_day(F.col("timestamp")).alias("h"),
         F.col("value").cast("double").alias("v"),
     )
@@ -229,10 +229,13 @@ def reading_anomaly_model(silver: DataFrame, readings: DataFrame, dimension: Dat
 
     by_sensor = norm(hist, ["sensor_id", "h"], "_s")
     by_type = norm(hist, ["_type", "h"], "_t")
-    overall = norm(hist.withColumn("_all", F.lit(1)), ["_all"], "_g")
+    median = lambda c: F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {c})")
+    middle = hist.agg(median("v").alias("_g_med"))  # one row, whatever the history
+    spread = hist.crossJoin(F.broadcast(middle)).agg(median("abs(v - _g_med)").alias("_g_mad"))
+    overall = middle.crossJoin(F.broadcast(spread))
     types = hist.select("sensor_id", "_type").distinct()
     if dimension is not None:
-        reg = dimension.select(F.col("sensor_id").try_cast("int").alias("sensor_id"), F.lower(F.trim("sensor_type")).alias("_type"))
+        reg = dimension.select(F.col("sensor_id").try_cast("int").alias("sensor_id"), F.lower(strip_space("sensor_type")).alias("_type"))
         types = types.unionByName(reg).groupBy("sensor_id").agg(F.min("_type").alias("_type"))
     else:
         types = types.groupBy("sensor_id").agg(F.min("_type").alias("_type"))
@@ -241,8 +244,7 @@ def reading_anomaly_model(silver: DataFrame, readings: DataFrame, dimension: Dat
         .join(types, "sensor_id", "left")
         .join(by_sensor, ["sensor_id", "h"], "left")
         .join(by_type, ["_type", "h"], "left")
-        .withColumn("_all", F.lit(1))
-        .join(overall, ["_all"], "left")
+        .crossJoin(F.broadcast(overall))
     )
     use_sensor = F.col("_s_mad") > 0
     use_type = F.col("_t_mad") > 0

@@ -86,7 +86,8 @@ def retired_sensor_rows(silver: DataFrame, dimension: DataFrame) -> DataFrame:
 def _close(a: Column, b: Column, rel: float) -> Column:
     a, b = a.cast("double"), b.cast("double")
     both_nan = F.isnan(a) & F.isnan(b)
-    near = F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b))
+    larger = F.greatest(F.abs(a), F.abs(b))  # NaN ranks above infinity
+    near = (larger < float("inf")) & (F.abs(a - b) <= F.lit(rel) * larger)
     return F.coalesce(both_nan | (a == b) | near, F.lit(False))
 
 

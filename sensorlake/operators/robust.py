@@ -10,15 +10,14 @@ changing, and lineage is cut with a reliable checkpoint every round.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions import is_finite, utc_day, utc_hour_of_day
-from sensorlake.operators.enrich import broadcast_if_small
 from sensorlake.sources.tables import shared_scratch_root
 
-MAX_CLIP_ROUNDS = 1_000
-
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Use the cluster's ``spark.checkpoint.dir`` for reliable checkpoints."""
@@ -43,13 +42,13 @@ def sigma_clipped_daily_mean(silver: DataFrame, sigmas: float = 3.0) -> DataFram
     totals = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total"))
     active = rows.checkpoint()
     finished: list[DataFrame] = []
-    for round_no in range(1, MAX_CLIP_ROUNDS + 1):
+    for round_no in itertools.count(1):
         stats = (
             active.groupBy(*keys)
             .agg(F.avg("v").alias("_mean"), F.stddev_pop("v").alias("_std"), F.count(F.lit(1)).alias("_n"))
             .checkpoint()
         )
-        judged = active.join(broadcast_if_small(stats), keys, "inner").withColumn(
+        judged = active.join(stats, keys, "inner").withColumn(
             "_out", F.abs(F.col("v") - F.col("_mean")) > F.lit(sigmas) * F.col("_std")
         )
         per_group = (

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions import MICROS_PER_SECOND, floor_utc, is_finite
-from sensorlake.operators.enrich import broadcast_if_small
 
 SLOT_MICROS = 15 * 60 * MICROS_PER_SECOND
 
@@ -55,7 +54,7 @@ def value_outliers_zscore(silver: DataFrame, threshold: float = 4.0) -> DataFram
     """Readings more than ``threshold`` population deviations from their sensor's mean."""
     rows = silver.where(F.col("timestamp").isNotNull() & is_finite("value"))
     stats = sensor_stats(rows).where(F.col("_std") > 0)
-    joined = rows.join(broadcast_if_small(stats), "sensor_id", "inner")
+    joined = rows.join(stats, "sensor_id", "inner")
     z = (F.col("value").cast("double") - F.col("_mean")) / F.col("_std")
     return joined.where(F.abs(z) > F.lit(float(threshold))).select(
         "sensor_id", "timestamp", "value", z.alias("zscore")

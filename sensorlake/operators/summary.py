@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions import is_finite, utc_day, utc_hour
+from sensorlake.functions import strip_space, is_finite, utc_day, utc_hour
 
 GOLD_COLUMNS = ("sensor_id", "date", "average_temperature", "max_temperature", "min_temperature")
 
@@ -57,7 +57,7 @@ def daily_summary_by_type(silver: DataFrame) -> DataFrame:
     """Per normalised sensor type and UTC day: readings, sensors, mean, max, min."""
     timed = silver.where(F.col("timestamp").isNotNull())
     return timed.groupBy(
-        F.lower(F.trim(F.col("sensor_type"))).alias("sensor_type"),
+        F.lower(strip_space("sensor_type")).alias("sensor_type"),
         utc_day(F.col("timestamp")).alias("date"),
     ).agg(
         F.count(F.lit(1)).alias("readings"),
@@ -107,7 +107,7 @@ def value_histogram(silver: DataFrame) -> DataFrame:
     """Readings per normalised sensor type in bins one unit wide."""
     finite = silver.where(is_finite("value"))
     return finite.groupBy(
-        F.lower(F.trim(F.col("sensor_type"))).alias("sensor_type"),
+        F.lower(strip_space("sensor_type")).alias("sensor_type"),
         F.floor(F.col("value").cast("double")).cast("double").alias("bin_start"),
     ).agg(F.count(F.lit(1)).alias("readings"))
 

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from sensorlake.functions import MICROS_PER_DAY, utc_day
 from sensorlake.operators.dedup import latest_per_key
 from sensorlake.operators.enrich import enrich_join, one_registration_per_sensor, stamp_ingestion_time
-from sensorlake.operators.merge import upsert
+from sensorlake.operators.merge import instant, upsert
+from sensorlake.operators.robust import ensure_checkpoint_dir
 from sensorlake.operators.summary import daily_summary
 from sensorlake.operators.validate import quarantine, valid_timed_readings
 from sensorlake.sources.landing import BRONZE_COLUMNS, landing_rejects, parse_landing, unloaded_files
@@ -80,17 +81,20 @@ def bronze_append_new_files(spark: SparkSession, lake: Lakehouse, landing: DataF
 
     The file names already loaded are read from bronze itself, so a rerun,
     or a restart after a job that failed before its commit, loads every file
-    exactly once.
+    exactly once. Files without a valid row are known by their rejects. Rows
+    and rejects come from one fixed list of new files, written before bronze
+    changes.
     """
     if not spark.catalog.tableExists(lake.bronze):
         return bronze_load(spark, lake, landing)
-    new_files = unloaded_files(landing, spark.table(lake.bronze)).persist()
-    try:
-        rows = parse_landing(new_files).select(*BRONZE_COLUMNS)
-        _append(rows, lake.bronze)
-        _append(landing_rejects(new_files), lake.landing_rejects)
-    finally:
-        new_files.unpersist()
+    known = spark.table(lake.bronze).select("file_name")
+    if spark.catalog.tableExists(lake.landing_rejects):
+        known = known.union(spark.table(lake.landing_rejects).select("file_name"))
+    ensure_checkpoint_dir(spark)
+    names = unloaded_files(landing, known).select("file_name").distinct().checkpoint()
+    new_files = landing.join(names, "file_name", "left_semi")
+    _append(parse_landing(new_files).select(*BRONZE_COLUMNS), lake.bronze)
+    _append(landing_rejects(new_files), lake.landing_rejects)
     return spark.table(lake.bronze)
 
 
@@ -148,7 +152,8 @@ def last_high_water(spark: SparkSession, lake: Lakehouse) -> dt.datetime | None:
     name = lake.table("silver", "high_water")
     if not spark.catalog.tableExists(name):
         return None
-    return spark.table(name).agg(F.max("high_water")).first()[0]
+    micros = spark.table(name).agg(F.unix_micros(F.max("high_water"))).first()[0]
+    return None if micros is None else instant(micros)
 
 
 def gold_source(silver: DataFrame) -> DataFrame:

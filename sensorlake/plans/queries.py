@@ -11,6 +11,7 @@ return the written table read back by name; the input folder is only read.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,13 +163,14 @@ def table_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name)
 
 
-def load_overwrite_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the line files into a table, then replace it with the rows of every landing file."""
+def load_overwrite_query(spark: SparkSession, data_dir: str, file_names: Sequence[str] | None = None) -> DataFrame:
+    """Load the line files into a table, then replace it with the rows of the named landing files, or of all."""
     lake = _lake(spark, "overwrite")
     landing = _landing(spark, data_dir)
     name = lake.table("bronze", "landing_load")
     load_overwrite(parse_landing(landing.where(F.lower("file_name").endswith(".jsonl"))).select(*BRONZE_COLUMNS), name)
-    return load_overwrite(parse_landing(landing).select(*BRONZE_COLUMNS), name)
+    chosen = landing if file_names is None else landing.where(F.col("file_name").isin(list(file_names)))
+    return load_overwrite(parse_landing(chosen).select(*BRONZE_COLUMNS), name)
 
 
 def load_if_absent_query(spark: SparkSession, data_dir: str) -> DataFrame:

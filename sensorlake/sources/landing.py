@@ -7,9 +7,8 @@ other file is one JSON array of flat objects. Each file or line is one
 executors, so files are processed in parallel and no file passes through
 the driver.
 
-Bronze keeps texts as sent: a JSON string's content, or a number's text
-(Spark renders numbers in Java's shortest form, identical to the written
-text for the usual ``21.73`` / ``24.0`` / ``1001`` forms). Documents that
+Bronze keeps texts as sent: a JSON string's content, or a number exactly as
+written, which is quoted before parsing. Documents that
 are not valid JSON of the expected shape yield no rows and are reported by
 :func:`landing_rejects`.
 """
@@ -70,6 +69,14 @@ def landing_documents(files: DataFrame) -> DataFrame:
     return arrays.unionByName(lines)
 
 
+# What stands before a JSON number since the last one (whole strings are skipped), and the number.
+NUMBER = (
+    r'''\G([^"0-9-]*+(?:"(?:[^"\\]++|\\.)*+"[^"0-9-]*+)*+)'''
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[\s,\]}])"
+)
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def well_shaped(doc: Column, is_line: Column) -> Column:
     """Outer brackets of a document: ``[...]`` for an array file, ``{...}`` for a line.
 
@@ -85,11 +92,16 @@ def well_shaped(doc: Column, is_line: Column) -> Column:
 def parse_documents(docs: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
     """Add ``objects`` (array of text structs, null when invalid) and ``ok``.
 
-    ``from_json`` with an array schema also accepts a lone object (it wraps
-    it), so the outermost brackets are checked as well: an array document
-    must be ``[...]`` and a line must be ``{...}``.
+    A document is parsed inside brackets of its own and must be their only
+    element, so nothing may follow it. ``from_json`` with an array schema also
+    accepts a lone object (it wraps it), so the outermost brackets are checked
+    as well: an array document must be ``[...]`` and a line must be ``{...}``.
     """
-    parsed = F.from_json(F.col("doc"), _text_schema(fields))
+    whole = F.concat(F.lit("["), F.regexp_replace("doc", NUMBER, '$1"$2"'), F.lit("]"))
+    kind = _text_schema(fields)
+    line = F.from_json(whole, kind, STRICT)
+    array = F.from_json(whole, f"array<{kind}>", STRICT)
+    parsed = F.when(F.col("is_line"), F.when(F.size(line) == 1, line)).otherwise(F.when(F.size(array) == 1, array[0]))
     objects = F.when(well_shaped(F.col("doc"), F.col("is_line")), parsed)
     return docs.withColumn("objects", objects).withColumn("ok", F.col("objects").isNotNull())
 
