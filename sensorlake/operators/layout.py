@@ -10,7 +10,8 @@ is sorted, so every file holds a sorted key range disjoint from the others
 The ranges come from the key's minimum and maximum per partition, found in
 one aggregation; rows are then range-partitioned by (partition, range) and
 sorted within tasks. A large partition is therefore spread over several
-tasks, and adaptive coalescing can only merge adjacent ranges.
+tasks. Adaptive execution sets the number of tasks by the size of the data,
+and can only merge adjacent ranges.
 """
 
 from __future__ import annotations
@@ -53,9 +54,8 @@ def cluster_plan(
         F.least(F.floor(span * F.col("_nfiles")), F.col("_nfiles") - 1)
     )
     bucketed = joined.withColumn("_bucket", F.coalesce(bucket, F.lit(0)).cast("long"))
-    n_tasks = max(1, df.sparkSession.sparkContext.defaultParallelism)
     return (
-        bucketed.repartitionByRange(n_tasks, F.col(p).asc_nulls_first(), F.col("_bucket"))
+        bucketed.repartitionByRange(F.col(p).asc_nulls_first(), F.col("_bucket"))
         .sortWithinPartitions(F.col(p).asc_nulls_first(), F.col("_bucket"), F.col(k))
         .select(*df.columns)
     )

@@ -28,8 +28,8 @@ from sensorlake.operators.merge import instant, upsert
 from sensorlake.operators.robust import ensure_checkpoint_dir
 from sensorlake.operators.summary import daily_summary
 from sensorlake.operators.validate import quarantine, valid_timed_readings
-from sensorlake.sources.landing import BRONZE_COLUMNS, landing_rejects, parse_landing, unloaded_files
-from sensorlake.sources.tables import Lakehouse, load_if_absent, partitioned_create
+from sensorlake.sources.landing import landing_rejects, parse_landing
+from sensorlake.sources.tables import Lakehouse, create_table, load_if_absent, load_overwrite, partitioned_create
 
 SILVER_KEY = ("sensor_id", "timestamp")
 SILVER_COLUMNS = ("sensor_id", "timestamp", "value", "sensor_name", "sensor_type", "unit", "ingestion_time")
@@ -60,7 +60,7 @@ def _append(df: DataFrame, table: str) -> None:
     if spark.catalog.tableExists(table):
         df.select(*spark.table(table).columns).write.insertInto(table)
     else:
-        df.write.format("parquet").mode("errorifexists").saveAsTable(table)
+        create_table(df, table)
 
 
 def bronze_load(spark: SparkSession, lake: Lakehouse, landing: DataFrame) -> DataFrame:
@@ -69,32 +69,53 @@ def bronze_load(spark: SparkSession, lake: Lakehouse, landing: DataFrame) -> Dat
     Unparseable files and lines are recorded in the landing-rejects table.
     """
     if not spark.catalog.tableExists(lake.bronze):
-        parse_landing(landing).select(*BRONZE_COLUMNS).write.format("parquet").mode(
-            "errorifexists"
-        ).saveAsTable(lake.bronze)
-        _append(landing_rejects(landing), lake.landing_rejects)
+        return bronze_append_new_files(spark, lake, landing)
     return spark.table(lake.bronze)
 
 
+def _start_file_log(spark: SparkSession, lake: Lakehouse) -> None:
+    """Begin the log of landing files with those that bronze and the rejects hold, if there is a bronze table."""
+    log = spark.createDataFrame([], "file_name string, loaded boolean")
+    if spark.catalog.tableExists(lake.bronze):
+        known = spark.table(lake.bronze).select("file_name")
+        if spark.catalog.tableExists(lake.landing_rejects):
+            known = known.union(spark.table(lake.landing_rejects).select("file_name"))
+        log = known.where("file_name is not null").distinct().withColumn("loaded", F.lit(True))
+    load_overwrite(log, lake.file_log)
+
+
 def bronze_append_new_files(spark: SparkSession, lake: Lakehouse, landing: DataFrame) -> DataFrame:
-    """Append the rows of landing files whose name is not in bronze yet.
+    """Append the rows of landing files that were not loaded before, and record what does not parse.
 
-    The file names already loaded are read from bronze itself, so a rerun,
-    or a restart after a job that failed before its commit, loads every file
-    exactly once. Files without a valid row are known by their rejects. Rows
-    and rejects come from one fixed list of new files, written before bronze
-    changes.
+    A log names every file twice: when its load begins and when its rows and
+    rejects are stored. Files that an earlier run began but did not finish are
+    looked up in both tables, whose appends are all or nothing, and only the
+    part still missing is added; otherwise bronze itself is not read. Files
+    without a name are skipped.
     """
-    if not spark.catalog.tableExists(lake.bronze):
-        return bronze_load(spark, lake, landing)
-    known = spark.table(lake.bronze).select("file_name")
-    if spark.catalog.tableExists(lake.landing_rejects):
-        known = known.union(spark.table(lake.landing_rejects).select("file_name"))
+    if not (spark.catalog.tableExists(lake.bronze) and spark.catalog.tableExists(lake.file_log)):
+        _start_file_log(spark, lake)
+    log = spark.table(lake.file_log)
+    begun = log.groupBy("file_name").agg(F.max("loaded").alias("loaded"))
     ensure_checkpoint_dir(spark)
-    names = unloaded_files(landing, known).select("file_name").distinct().checkpoint()
-    new_files = landing.join(names, "file_name", "left_semi")
-    _append(parse_landing(new_files).select(*BRONZE_COLUMNS), lake.bronze)
-    _append(landing_rejects(new_files), lake.landing_rejects)
+    names = (
+        landing.select("file_name")
+        .where("file_name is not null")
+        .distinct()
+        .join(begun, "file_name", "left")
+        .where("loaded is null or not loaded")
+        .checkpoint()
+    )
+    unfinished = names.where("loaded is not null").select("file_name")
+    resumed = not unfinished.isEmpty()
+    _append(names.select("file_name", F.lit(False).alias("loaded")), lake.file_log)
+    for table, read in ((lake.bronze, parse_landing), (lake.landing_rejects, landing_rejects)):
+        missing = names.select("file_name")
+        if resumed and spark.catalog.tableExists(table):
+            stored = spark.table(table).select("file_name").join(unfinished, "file_name", "left_semi")
+            missing = missing.join(stored, "file_name", "left_anti").checkpoint()
+        _append(read(landing.join(missing, "file_name", "left_semi")), table)
+    _append(names.select("file_name", F.lit(True).alias("loaded")), lake.file_log)
     return spark.table(lake.bronze)
 
 
@@ -212,9 +233,11 @@ def gold_backfill_range(
 
 
 def quarantine_job(spark: SparkSession, lake: Lakehouse, bronze: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Write every rejected bronze row, with its reason, to the quarantine table."""
-    _append(quarantine(bronze, dimension), lake.quarantine)
-    return spark.table(lake.quarantine)
+    """Replace the quarantine table by every bronze row that silver rejects now, with its reason.
+
+    A rerun changes nothing, and rows that pass after a fix leave the table.
+    """
+    return load_overwrite(quarantine(bronze, dimension), lake.quarantine)
 
 
 def full_refresh(

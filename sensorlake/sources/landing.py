@@ -128,12 +128,6 @@ def landing_rejects(files: DataFrame) -> DataFrame:
     )
 
 
-def unloaded_files(files: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Landing files whose name does not occur in bronze yet."""
-    loaded = bronze.select("file_name").distinct()
-    return files.join(loaded, "file_name", "left_anti")
-
-
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """Landing files in a folder as rows of (file_name, arrived_at, content).
 

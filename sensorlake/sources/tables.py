@@ -43,6 +43,10 @@ class Lakehouse:
     def landing_rejects(self) -> str:
         return self.table("bronze", "landing_rejects")
 
+    @property
+    def file_log(self) -> str:
+        return self.table("bronze", "landing_file_log")
+
     @property
     def quarantine(self) -> str:
         return self.table("bronze", "quarantine")
@@ -61,6 +65,7 @@ class Lakehouse:
             self.sensor_config,
             self.bronze,
             self.landing_rejects,
+            self.file_log,
             self.quarantine,
             self.silver,
             self.table("silver", "high_water"),
@@ -73,9 +78,10 @@ class Lakehouse:
         """Register layer tables that exist on storage but not in this session's catalog.
 
         A new application with an in-memory catalog starts without tables;
-        this re-registers each one over its folder (schema and partition
-        columns are read from the files and folder names) and recovers its
-        partitions, so jobs resume instead of loading again. Returns the
+        this re-registers each one over the folder committed last (schema and
+        partition columns are read from the files and folder names) and
+        recovers its partitions, so jobs resume instead of loading again. A
+        folder whose first write never committed is ignored. Returns the
         names attached. Needs ``root``; a persistent metastore makes it
         unnecessary.
         """
@@ -87,13 +93,10 @@ class Lakehouse:
             if spark.catalog.tableExists(name):
                 continue
             ns, table = name.split(".")
-            path = f"{self.root.rstrip('/')}/{ns}.db/{table}"
-            try:
-                spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-            except Exception as err:
-                if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
-                    continue
-                raise
+            path = committed_folder(spark, f"{self.root.rstrip('/')}/{ns}.db", table)
+            if path is None:
+                continue
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
             if spark.sql(f"DESCRIBE TABLE {name}").where("col_name = '# Partition Information'").count():
                 spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
             attached.append(name)
@@ -137,6 +140,32 @@ def _namespace_location(spark: SparkSession, name: str) -> str:
     return spark.catalog.getDatabase(ns).locationUri.rstrip("/")
 
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{_namespace_location(spark, name)}/{name.split('.')[-1]}__{uuid.uuid4().hex[:12]}"
+
+
+def committed_folder(spark: SparkSession, namespace_folder: str, table: str) -> str | None:
+    """The folder of ``table`` that was committed last, known by the ``_SUCCESS`` file Spark leaves."""
+    found = []
+    for folder in (table, f"{table}__*"):
+        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{namespace_folder}/{folder}/_SUCCESS")
+        statuses = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+        found += [(s.getModificationTime(), s.getPath().getParent().toString()) for s in statuses or []]
+    return max(found)[1] if found else None
+
+
+def create_table(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to a new folder and register it as table ``name`` once the write has committed.
+
+    What a stopped write leaves behind is neither taken for the table nor in
+    the way of the next attempt.
+    """
+    spark = df.sparkSession
+    writer = df.write.format("parquet").mode("errorifexists").option("path", _new_folder(spark, name))
+    (writer.partitionBy(partition_by) if partition_by else writer).saveAsTable(name)
+    return spark.table(name)
+
+
 def load_overwrite(df: DataFrame, name: str) -> DataFrame:
     """Create or replace an unpartitioned table with exactly the rows of ``df``.
 
@@ -147,8 +176,7 @@ def load_overwrite(df: DataFrame, name: str) -> DataFrame:
     place for readers that are still scanning them.
     """
     spark = df.sparkSession
-    table = name.split(".")[-1]
-    path = f"{_namespace_location(spark, name)}/{table}__{uuid.uuid4().hex[:12]}"
+    path = _new_folder(spark, name)
     df.write.format("parquet").mode("errorifexists").save(path)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
@@ -166,7 +194,7 @@ def load_if_absent(spark: SparkSession, name: str, source: Callable[[], DataFram
     Load failures are raised.
     """
     if not spark.catalog.tableExists(name):
-        source().write.format("parquet").mode("errorifexists").saveAsTable(name)
+        create_table(source(), name)
     return spark.table(name)
 
 
@@ -188,11 +216,5 @@ def partitioned_create(df: DataFrame, name: str, partition_by: str, cluster_by:
         from sensorlake.operators.layout import cluster_plan
 
         arranged = cluster_plan(df, partition_by, cluster_by, cap_by_existing_files=False)
-    (
-        arranged.write.format("parquet")
-        .partitionBy(partition_by)
-        .mode("errorifexists")
-        .saveAsTable(name)
-    )
-    return spark.table(name).select(*df.columns)
+    return create_table(arranged, name, partition_by).select(*df.columns)
 
