@@ -10,6 +10,10 @@ number of copies, and each different one is sent once to the shard of its
 anchor. There a suffix array by induced sorting puts equal strings side by
 side. The runs found repeated are then cut out of every document that has them.
 
+A passage shared by very many documents with different surroundings gives an
+anchor more stretches than a shard should hold. The strings of such an anchor
+are spread by hash and counted one by one instead.
+
 Defined cases: a null text is empty; texts under ``LENGTH`` bytes are kept
 whole; rows alike in id and text get the same result, and repeat each other.
 """
@@ -129,6 +133,28 @@ def _sort_shard(table: pa.Table) -> pa.Table:
     return pa.table({"anchor": table["anchor"], "content": table["content"], "runs": pa.array(pairs, kind)}).filter(kept)
 
 
+def counted_runs(pieces: DataFrame) -> DataFrame:
+    """(anchor, content, copies, data) to (anchor, content, runs), by counting every string of ``LENGTH`` bytes."""
+    string = lambda at: F.substring(F.col("data"), at + 1, F.lit(LENGTH))
+    places = F.sequence(F.lit(0), F.length("data") - LENGTH)
+    strings = stage(
+        pieces.select(
+            "anchor",
+            "content",
+            "copies",
+            F.inline(F.transform(places, lambda at: F.struct(at.alias("at"), F.xxhash64(string(at)).alias("h"), F.xxhash64(F.lit(1), string(at)).alias("g")))),
+        ),
+        "single-strings",
+    )
+    repeated = strings.groupBy("h", "g").agg(F.sum("copies").alias("n")).where("n > 1").select("h", "g")
+    found = strings.join(repeated, ["h", "g"]).groupBy("anchor", "content").agg(F.array_sort(F.collect_set("at")).alias("all"))
+    first = F.filter("all", lambda at: ~F.array_contains("all", at - 1))
+    last = F.filter("all", lambda at: ~F.array_contains("all", at + 1))
+    return found.select(
+        "anchor", "content", F.zip_with(first, last, lambda a, b: F.struct(a.alias("a"), (b + LENGTH).alias("b"))).alias("runs")
+    )
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, text, runs) to (id, bytes, removed, spans, kept text)."""
     for batch in batches:
@@ -170,9 +196,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         ),
         "stretch-bytes",
     )
-    shards = int((pieces.agg(F.sum(F.length("data"))).first()[0] or 0) // SHARD_BYTES + 1)
+    sizes = stage(pieces.groupBy("anchor").agg(F.sum(F.length("data")).alias("size")), "anchor-sizes")
+    large = sizes.where(F.col("size") > SHARD_BYTES).select("anchor")
+    shards = int((sizes.where(F.col("size") <= SHARD_BYTES).agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES + 1)
     runs = stage(
-        pieces.withColumn("shard", F.pmod("anchor", F.lit(shards)))
+        pieces.join(large, "anchor", "left_anti")
+        .withColumn("shard", F.pmod("anchor", F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(
             lambda table: _sort_shard(table),
@@ -180,6 +209,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         ),
         "repeated-runs",
     )
+    if not large.isEmpty():
+        runs = runs.union(stage(counted_runs(pieces.join(large, "anchor", "left_semi")), "counted-runs"))
     placed = candidates.join(runs, ["anchor", "content"]).select(
         "key", F.transform("runs", lambda r: F.struct((r["a"] + F.col("start")).alias("a"), (r["b"] + F.col("start")).alias("b"))).alias("runs")
     )

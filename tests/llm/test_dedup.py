@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from sensorlake.llm import passage_dedup
 from sensorlake.llm.components import connected_components
 from sensorlake.llm.embedding_dedup import near_duplicate_vectors
 from sensorlake.llm.exact_dedup import drop_exact_copies, exact_copies
@@ -94,7 +95,10 @@ def brute_force_removal(texts):
         yield len(t), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()
 
 
-def test_repeated_passages_against_all_strings(spark):
+@pytest.mark.parametrize("shard_bytes", [passage_dedup.SHARD_BYTES, 600, 1])
+def test_repeated_passages_against_all_strings(spark, monkeypatch, shard_bytes):
+    """Also with shards so small that some or all anchors are too large for one."""
+    monkeypatch.setattr(passage_dedup, "SHARD_BYTES", shard_bytes)
     rng = random.Random(9)
     fresh = lambda n: "".join(rng.choice("abcdefgh é\n") for _ in range(n))
     shared, short = fresh(260), fresh(LENGTH - 1)
