@@ -166,26 +166,19 @@ def value_forecast(silver: DataFrame, epoch: dt.datetime = TREND_EPOCH) -> DataF
     of each UTC hour of day (a daily cycle). Hours the sensor never reported
     use no cycle correction.
     """
-    rows = _finite_timed(silver).select(
-        "sensor_id",
-        "timestamp",
-        _days_since(F.col("timestamp"), epoch).alias("t"),
-        utc_hour_of_day(F.col("timestamp")).alias("h"),
-        F.col("value").cast("double").alias("v"),
-    )
-    trend = sensor_linear_trend(silver, epoch).select(
-        "sensor_id",
-        F.coalesce("slope_per_day", F.lit(0.0)).alias("_slope"),
-        "intercept",
-    )
-    level = rows.groupBy("sensor_id").agg(F.avg("v").alias("_mean"), F.max("timestamp").alias("_last"))
-    model = trend.join(level, "sensor_id")
-    model = model.withColumn("_icpt", F.coalesce("intercept", F.col("_mean")))
-    resid = (
-        rows.join(model.select("sensor_id", "_slope", "_icpt"), "sensor_id")
-        .withColumn("_r", F.col("v") - (F.col("_icpt") + F.col("_slope") * F.col("t")))
-        .groupBy("sensor_id", "h")
-        .agg(F.avg("_r").alias("_cycle"))
+    hourly = (
+        _finite_timed(silver)
+        .groupBy("sensor_id", utc_hour_of_day(F.col("timestamp")).alias("h"))
+        .agg(
+            F.avg(F.col("value").cast("double")).alias("_v"),
+            F.avg(_days_since(F.col("timestamp"), epoch)).alias("_t"),
+            F.count(F.lit(1)).alias("_n"),
+            F.max("timestamp").alias("_last"),
+        )
+    )
+    level = hourly.groupBy("sensor_id").agg((F.sum(F.col("_v") * F.col("_n")) / F.sum("_n")).alias("_mean"), F.max("_last").alias("_last"))
+    model = sensor_linear_trend(silver, epoch).join(level, "sensor_id").select(
+        "sensor_id", F.coalesce("slope_per_day", F.lit(0.0)).alias("_slope"), F.coalesce("intercept", "_mean").alias("_icpt"), "_last"
     )
     next_day = F.timestamp_micros(F.unix_micros(utc_day(F.col("_last"))) + F.lit(MICROS_PER_DAY))
     grid = model.select(
@@ -195,12 +188,14 @@ def value_forecast(silver: DataFrame, epoch: dt.datetime = TREND_EPOCH) -> DataF
         F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1))).alias("h"),
         next_day.alias("_day"),
     ).withColumn("forecast_time", F.timestamp_micros(F.unix_micros("_day") + F.col("h") * F.lit(MICROS_PER_HOUR)))
-    out = grid.join(resid, ["sensor_id", "h"], "left")
+    out = grid.join(hourly.select("sensor_id", "h", "_v", "_t"), ["sensor_id", "h"], "left")
     t = _days_since(F.col("forecast_time"), epoch)
+    # The mean residual of an hour follows from its mean value and mean time, as the trend is a line.
+    cycle = F.col("_v") - (F.col("_icpt") + F.col("_slope") * F.col("_t"))
     return out.select(
         "sensor_id",
         "forecast_time",
-        (F.col("_icpt") + F.col("_slope") * t + F.coalesce("_cycle", F.lit(0.0))).alias("predicted_value"),
+        (F.col("_icpt") + F.col("_slope") * t + F.coalesce(cycle, F.lit(0.0))).alias("predicted_value"),
     )
 
 

@@ -1,18 +1,18 @@
 """Robust statistics: sigma-clipped daily means and median / MAD baselines.
 
-Both avoid gathering a group's values in one task. Medians use
-``percentile_disc``, whose buffer holds one count per distinct value and
-merges map-side, so a busy sensor costs memory in proportion to its
-distinct values, not its rows. Sigma clipping is an iterative DataFrame
-job: each round is one aggregation and one join over the groups still
-changing, and lineage is cut with a reliable checkpoint every round.
+Both avoid gathering a group's readings in one task. Medians come from one
+count per distinct value, made map-side, so a busy sensor costs its distinct
+values, not its rows; readings are joined once, to the finished norms. Sigma
+clipping is an iterative DataFrame job: each round is one aggregation and one
+join over the groups still changing, and lineage is cut with a reliable
+checkpoint every round.
 """
 
 from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions import is_finite, utc_day, utc_hour_of_day
@@ -36,34 +36,26 @@ def sigma_clipped_daily_mean(silver: DataFrame, sigmas: float = 3.0) -> DataFram
     spark = silver.sparkSession
     ensure_checkpoint_dir(spark)
     keys = ["sensor_id", "date"]
-    rows = silver.where(F.col("timestamp").isNotNull() & is_finite("value")).select(
+    active = silver.where(F.col("timestamp").isNotNull() & is_finite("value")).select(
         "sensor_id", utc_day(F.col("timestamp")).alias("date"), F.col("value").cast("double").alias("v")
     )
-    totals = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total"))
-    active = rows.checkpoint()
-    finished: list[DataFrame] = []
-    for round_no in itertools.count(1):
+    totals, finished = None, []
+    for passes in itertools.count():
+        # The extremes tell whether any value of a group lies outside, so only those groups' rows are judged.
         stats = (
             active.groupBy(*keys)
-            .agg(F.avg("v").alias("_mean"), F.stddev_pop("v").alias("_std"), F.count(F.lit(1)).alias("_n"))
+            .agg(F.avg("v").alias("_mean"), F.stddev_pop("v").alias("_std"), F.count(F.lit(1)).alias("kept"), F.min("v").alias("_lo"), F.max("v").alias("_hi"))
+            .withColumn("_limit", F.lit(sigmas) * F.col("_std"))
+            .withColumn("_changing", F.greatest(F.col("_hi") - F.col("_mean"), F.col("_mean") - F.col("_lo")) > F.col("_limit"))
             .checkpoint()
         )
-        judged = active.join(stats, keys, "inner").withColumn(
-            "_out", F.abs(F.col("v") - F.col("_mean")) > F.lit(sigmas) * F.col("_std")
-        )
-        per_group = (
-            judged.groupBy(*keys)
-            .agg(F.max("_out").alias("_changed"), F.first("_mean").alias("_mean"), F.first("_n").alias("_n"))
-            .checkpoint()
-        )
-        done = per_group.where(~F.col("_changed")).select(
-            *keys, F.col("_mean").alias("clipped_mean"), F.col("_n").alias("kept"), F.lit(round_no - 1).alias("passes")
-        )
-        finished.append(done)
-        changing = per_group.where("_changed").select(*keys)
+        if totals is None:
+            totals = stats.select(*keys, F.col("kept").alias("_total"))
+        finished.append(stats.where("not _changing").select(*keys, F.col("_mean").alias("clipped_mean"), "kept", F.lit(passes).alias("passes")))
+        changing = stats.where("_changing").select(*keys, "_mean", "_limit")
         if changing.isEmpty():
             break
-        active = judged.join(changing, keys, "left_semi").where(~F.col("_out")).select(*keys, "v").checkpoint()
+        active = active.join(changing, keys).where(F.abs(F.col("v") - F.col("_mean")) <= F.col("_limit")).select(*keys, "v").checkpoint()
     result = finished[0]
     for part in finished[1:]:
         result = result.unionByName(part)
@@ -87,13 +79,17 @@ def seasonal_baseline_anomalies(silver: DataFrame, factor: float = 5.0) -> DataF
         "_hour", utc_hour_of_day(F.col("timestamp"))
     )
     keys = ["sensor_id", "_hour"]
-    base = rows.groupBy(*keys).agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)").alias("baseline"))
+    group = Window.partitionBy(*keys)
+
+    def with_median(counts: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the lower median of ``column`` in each group of counted values."""
+        upper_half = 2 * F.sum("_n").over(group.orderBy(column)) >= F.sum("_n").over(group)
+        return counts.withColumn("_upper", upper_half).withColumn(name, F.min(F.when(F.col("_upper"), F.col(column))).over(group))
+
     dev = F.abs(F.col("value").cast("double") - F.col("baseline").cast("double"))
-    # One row per (sensor, hour of day): the planner broadcasts it when its
-    # estimated size is below the broadcast threshold, else shuffles.
-    with_base = rows.join(base, keys, "inner").withColumn("_dev", dev)
-    mad = with_base.groupBy(*keys).agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _dev)").alias("_mad"))
-    scored = with_base.join(mad.where(F.col("_mad") > 0), keys, "inner")
+    counts = with_median(rows.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n")), "value", "baseline")
+    norms = with_median(counts.withColumn("_dev", dev), "_dev", "_mad").groupBy(*keys).agg(F.first("baseline").alias("baseline"), F.first("_mad").alias("_mad"))
+    scored = rows.join(norms.where("_mad > 0"), keys).withColumn("_dev", dev)
     return scored.where(F.col("_dev") > F.lit(factor) * F.col("_mad")).select(
         "sensor_id",
         "timestamp",

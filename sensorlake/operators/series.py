@@ -71,16 +71,10 @@ def gap_filled_series(silver: DataFrame) -> DataFrame:
     slots = rows.groupBy("sensor_id", floor_utc(F.col("timestamp"), SLOT_MICROS).alias("slot_start")).agg(
         F.avg(F.col("value").cast("double")).alias("_mean")
     )
-    spans = slots.groupBy("sensor_id").agg(F.min("slot_start").alias("_lo"), F.max("slot_start").alias("_hi"))
-    grid = spans.select(
+    following = F.lead("slot_start").over(Window.partitionBy("sensor_id").orderBy("slot_start"))
+    step = F.expr("INTERVAL 15 MINUTES")
+    return slots.withColumn("_until", F.coalesce(following - step, "slot_start")).select(
         "sensor_id",
-        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 15 MINUTES"))).alias("slot_start"),
-    )
-    filled = grid.join(slots, ["sensor_id", "slot_start"], "left")
-    w = Window.partitionBy("sensor_id").orderBy("slot_start").rowsBetween(Window.unboundedPreceding, 0)
-    return filled.select(
-        "sensor_id",
-        "slot_start",
-        F.last("_mean", ignorenulls=True).over(w).alias("value"),
-        F.col("_mean").isNull().alias("filled"),
-    )
+        F.posexplode(F.sequence("slot_start", "_until", step)).alias("_ahead", "slot_start"),
+        F.col("_mean").alias("value"),
+    ).select("sensor_id", "slot_start", "value", (F.col("_ahead") > 0).alias("filled"))

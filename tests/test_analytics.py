@@ -1,5 +1,6 @@
 """Analytic queries checked against brute-force pandas / numpy versions."""
 
+import datetime as dt
 import math
 import os
 
@@ -7,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from sensorlake.operators.models import TREND_EPOCH, value_forecast
 from sensorlake.plans import queries as q
 
 os.environ["TZ"] = "UTC"
@@ -188,3 +190,20 @@ def test_silver_gold_reconcile(spark, data_dir, silver_pd):
     assert len(got) == len({(int(a), pd.Timestamp(b)) for a, b in keys})
     statuses = {r.status for r in got.values()}
     assert statuses <= {"match", "mismatch", "missing_in_gold", "missing_in_silver"}
+
+
+def test_value_forecast_continues_trend_and_cycle(spark):
+    """A sensor rising by 2 a day with a bump at noon is forecast to go on so."""
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, start + dt.timedelta(hours=h), 2.0 * h / 24 + (5.0 if h % 24 == 12 else 0.0)) for h in range(24 * 4)]
+    found = value_forecast(spark.createDataFrame(rows, "sensor_id int, timestamp timestamp, value double")).collect()
+    t = np.array([(r[1] - TREND_EPOCH).total_seconds() / 86400 for r in rows])
+    v = np.array([r[2] for r in rows])
+    slope, icpt = np.polyfit(t, v, 1)
+    assert len(found) == 24
+    for r in found:
+        at = r.forecast_time.replace(tzinfo=dt.timezone.utc)
+        assert at.date() == dt.date(2024, 3, 5)
+        same_hour = np.arange(len(v)) % 24 == at.hour
+        cycle = (v - icpt - slope * t)[same_hour].mean()
+        assert abs(r.predicted_value - (icpt + slope * (at - TREND_EPOCH).total_seconds() / 86400 + cycle)) < 1e-6
