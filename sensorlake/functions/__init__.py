@@ -20,6 +20,7 @@ from sensorlake.functions.time import (
     utc_day,
     utc_hour,
     utc_hour_of_day,
+    utc_week,
 )
 
 __all__ = [
@@ -40,4 +41,5 @@ __all__ = [
     "utc_day",
     "utc_hour",
     "utc_hour_of_day",
+    "utc_week",
 ]

@@ -32,6 +32,12 @@ def utc_day(c: Column | str) -> Column:
     return floor_utc(c, MICROS_PER_DAY)
 
 
+def utc_week(c: Column | str) -> Column:
+    """Midnight UTC of the Monday on or before the instant; the epoch was a Thursday."""
+    us = F.unix_micros(_col(c))
+    return F.timestamp_micros(us - F.pmod(us + F.lit(3 * MICROS_PER_DAY), F.lit(7 * MICROS_PER_DAY)))
+
+
 def utc_hour(c: Column | str) -> Column:
     """The instant truncated to the whole UTC hour."""
     return floor_utc(c, MICROS_PER_HOUR)

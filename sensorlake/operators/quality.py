@@ -172,7 +172,7 @@ def late_reading_days(valid_timed: DataFrame, dimension: DataFrame, since: dt.da
         valid_timed.where(F.col("arrived_at") > since_lit)
         .join(_dimension_ids(dimension), "sensor_id", "left_semi")
         .withColumn("date", utc_day(F.col("timestamp")))
-        .where(F.col("date") < utc_day(since_lit))
+        .where(F.col("date") < since_lit)
     )
     return late.groupBy("sensor_id", "date").agg(
         F.count(F.lit(1)).alias("late_readings"),
@@ -180,6 +180,39 @@ def late_reading_days(valid_timed: DataFrame, dimension: DataFrame, since: dt.da
     )
 
 
+def silver_bronze_reconcile(silver: DataFrame, expected: DataFrame) -> DataFrame:
+    """Per sensor and UTC day, how the stored readings agree with those ``expected`` from bronze.
+
+    ``expected`` has one row per (sensor_id, timestamp). Every such key of
+    either side counts once, as matching, stale (a stored row has another
+    value), missing from silver, or unsupported by bronze. ``repeated`` counts
+    the keys stored more than once. Stored rows without a timestamp are ignored.
+    """
+    key = ["sensor_id", "timestamp"]
+    stored = silver.where(F.col("timestamp").isNotNull()).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count("value").alias("_values"),
+        F.min("value").alias("_least"),
+        F.max("value").alias("_most"),
+    )
+    both = stored.join(expected.select(*key, "value", F.lit(True).alias("_expected")), key, "full_outer")
+    same = (F.col("_least") == F.col("value")) & (F.col("_most") == F.col("value")) & (F.col("_values") == F.col("_rows"))
+    status = (
+        F.when(F.col("_rows").isNull(), F.lit("missing"))
+        .when(F.col("_expected").isNull(), F.lit("unsupported"))
+        .when(same, F.lit("matching"))
+        .otherwise(F.lit("stale"))
+    )
+    return (
+        both.withColumn("_status", status)
+        .groupBy("sensor_id", utc_day(F.col("timestamp")).alias("date"))
+        .agg(
+            *[F.count_if(F.col("_status") == s).alias(s) for s in ("matching", "stale", "missing", "unsupported")],
+            F.count_if(F.col("_rows") > 1).alias("repeated"),
+        )
+    )
+
+
 def landing_file_audit(files: DataFrame, bronze: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per landing file: does it parse, objects, valid objects, already in bronze.
 

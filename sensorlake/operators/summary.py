@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions import strip_space, is_finite, utc_day, utc_hour
+from sensorlake.functions import strip_space, is_finite, utc_day, utc_hour, utc_week
 
 GOLD_COLUMNS = ("sensor_id", "date", "average_temperature", "max_temperature", "min_temperature")
 
@@ -70,8 +70,17 @@ def daily_summary_by_type(silver: DataFrame) -> DataFrame:
 
 def hourly_summary(silver: DataFrame) -> DataFrame:
     """Per sensor and UTC hour: readings, mean, max, min."""
+    return _timed_summary(silver, utc_hour(F.col("timestamp")).alias("hour"))
+
+
+def weekly_sensor_summary(silver: DataFrame) -> DataFrame:
+    """Per sensor and UTC week from Monday: readings, mean, max, min."""
+    return _timed_summary(silver, utc_week(F.col("timestamp")).alias("week"))
+
+
+def _timed_summary(silver: DataFrame, bucket: Column) -> DataFrame:
     timed = silver.where(F.col("timestamp").isNotNull())
-    return timed.groupBy("sensor_id", utc_hour(F.col("timestamp")).alias("hour")).agg(
+    return timed.groupBy("sensor_id", bucket).agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg(F.col("value").cast("double")).alias("average"),
         F.max("value").alias("max_value"),

@@ -20,16 +20,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.functions import MICROS_PER_DAY, utc_day
 from sensorlake.operators.dedup import latest_per_key
 from sensorlake.operators.enrich import enrich_join, one_registration_per_sensor, stamp_ingestion_time
-from sensorlake.operators.merge import instant, upsert
+from sensorlake.operators.merge import _insert_overwrite_partitions, instant, upsert
+from sensorlake.operators.registrations import REGISTRATION, refreshed_dimension, relabelled
 from sensorlake.operators.robust import ensure_checkpoint_dir
-from sensorlake.operators.summary import daily_summary
+from sensorlake.operators.summary import GOLD_COLUMNS, daily_summary
 from sensorlake.operators.validate import quarantine, valid_timed_readings
+from sensorlake.sources.json_scan import json_array_scan
 from sensorlake.sources.landing import landing_rejects, parse_landing
-from sensorlake.sources.tables import Lakehouse, create_table, load_if_absent, load_overwrite, partitioned_create
+from sensorlake.sources.tables import (
+    Lakehouse,
+    create_table,
+    load_if_absent,
+    load_overwrite,
+    partitioned_create,
+    partitioned_replace,
+)
 
 SILVER_KEY = ("sensor_id", "timestamp")
 SILVER_COLUMNS = ("sensor_id", "timestamp", "value", "sensor_name", "sensor_type", "unit", "ingestion_time")
@@ -55,6 +65,34 @@ def dimension_setup(spark: SparkSession, lake: Lakehouse, source: Callable[[], D
     return load_if_absent(spark, lake.sensor_config, source)
 
 
+def dimension_file_load(
+    spark: SparkSession, lake: Lakehouse, files: Callable[[], DataFrame], schema: str | T.StructType = REGISTRATION
+) -> DataFrame:
+    """Load the dimension once from registration files, with the declared columns.
+
+    Files that do not parse are recorded in the registration-rejects table.
+    ``files`` is not called when the dimension exists. For columns taken from
+    the files themselves see ``sources.json_scan.inferred_schema``.
+    """
+
+    def source() -> DataFrame:
+        read = files()
+        load_overwrite(landing_rejects(read), lake.registration_rejects)
+        return json_array_scan(read, schema, ())
+
+    return dimension_setup(spark, lake, source)
+
+
+def dimension_refresh(spark: SparkSession, lake: Lakehouse, files: DataFrame) -> DataFrame:
+    """Merge the current registration of every sensor in ``files`` into the dimension.
+
+    The new rows take effect in one catalog change, after they are written.
+    Files that do not parse are recorded in the registration-rejects table.
+    """
+    load_overwrite(landing_rejects(files), lake.registration_rejects)
+    return load_overwrite(refreshed_dimension(spark.table(lake.sensor_config), files), lake.sensor_config)
+
+
 def _append(df: DataFrame, table: str) -> None:
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
@@ -125,7 +163,11 @@ def silver_source(bronze: DataFrame, dimension: DataFrame, run_time: dt.datetime
     The latest arrival wins, ties to the larger value (NaN largest). A sensor
     registered more than once contributes one registration.
     """
-    latest = latest_per_key(valid_timed_readings(bronze)).select("sensor_id", "timestamp", "value")
+    return _silver_rows(valid_timed_readings(bronze), dimension, run_time)
+
+
+def _silver_rows(valid_timed: DataFrame, dimension: DataFrame, run_time: dt.datetime | None) -> DataFrame:
+    latest = latest_per_key(valid_timed).select("sensor_id", "timestamp", "value")
     enriched = enrich_join(latest, one_registration_per_sensor(dimension))
     return stamp_ingestion_time(enriched, run_time).select(*SILVER_COLUMNS)
 
@@ -168,6 +210,36 @@ def silver_incremental_upsert(
     return out.select(*SILVER_COLUMNS)
 
 
+def silver_rebuild_from_bronze(
+    spark: SparkSession, lake: Lakehouse, bronze: DataFrame, dimension: DataFrame, run_time: dt.datetime
+) -> DataFrame:
+    """Replace silver wholesale by what bronze implies, to end the drift that upserts accumulate."""
+    return partitioned_replace(silver_source(bronze, dimension, _utc(run_time)), lake.silver, "sensor_id")
+
+
+def silver_relabel(spark: SparkSession, lake: Lakehouse, files: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """Bring the names, types and units in silver up to date with registration files.
+
+    Only partitions of sensors with outdated labels are rewritten.
+    """
+    changed = relabelled(spark.table(lake.silver), files, _utc(run_time))
+    _insert_overwrite_partitions(changed, lake.silver, "sensor_id")
+    return spark.table(lake.silver).select(*SILVER_COLUMNS)
+
+
+def quarantine_replay(spark: SparkSession, lake: Lakehouse, dimension: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """Judge the quarantined rows again and merge those that now pass into silver.
+
+    Rows that still fail stay in quarantine with their present reason. They
+    are written only after the merge, so a run stopped in between repeats the
+    merge and loses no row.
+    """
+    held = spark.table(lake.quarantine).drop("reason")
+    out = upsert(silver_source(held, dimension, _utc(run_time)), lake.silver, SILVER_KEY, "sensor_id")
+    load_overwrite(quarantine(held, dimension).select(*spark.table(lake.quarantine).columns), lake.quarantine)
+    return out.select(*SILVER_COLUMNS)
+
+
 def last_high_water(spark: SparkSession, lake: Lakehouse) -> dt.datetime | None:
     """The latest recorded arrival high-water mark of incremental silver runs."""
     name = lake.table("silver", "high_water")
@@ -193,7 +265,7 @@ def gold_initial_build(spark: SparkSession, lake: Lakehouse, silver: DataFrame)
 
 def _merge_gold_days(spark: SparkSession, lake: Lakehouse, summary: DataFrame) -> DataFrame:
     """Merge summary rows into gold; touched dates are rewritten compacted and clustered."""
-    return upsert(summary, lake.gold, GOLD_KEY, "date", cluster_by="sensor_id")
+    return upsert(summary, lake.gold, GOLD_KEY, "date", cluster_by="sensor_id").select(*GOLD_COLUMNS)
 
 
 def gold_refresh(spark: SparkSession, lake: Lakehouse, silver: DataFrame) -> DataFrame:
@@ -218,6 +290,11 @@ def gold_incremental_days(spark: SparkSession, lake: Lakehouse, silver: DataFram
         .select("sensor_id", "_day")
         .distinct()
     )
+    return _recompute_days(spark, lake, timed, touched)
+
+
+def _recompute_days(spark: SparkSession, lake: Lakehouse, timed: DataFrame, touched: DataFrame) -> DataFrame:
+    """Merge the summaries of the ``touched`` (sensor_id, _day) of silver rows with their ``_day`` into gold."""
     rows = timed.join(touched, ["sensor_id", "_day"], "left_semi").drop("_day")
     return _merge_gold_days(spark, lake, gold_source(rows))
 
@@ -256,3 +333,46 @@ def full_refresh(
     bronze = bronze_append_new_files(spark, lake, landing)
     silver = silver_refresh(spark, lake, bronze, spark.table(lake.sensor_config), run_time)
     return gold_refresh(spark, lake, silver)
+
+
+def first_full_load(
+    spark: SparkSession, lake: Lakehouse, registrations: DataFrame, landing: DataFrame, run_time: dt.datetime
+) -> DataFrame:
+    """Registration and landing files to all four tables of an empty lakehouse.
+
+    Run again, it completes what a stopped run left out and changes no gold row.
+    """
+    dimension = dimension_file_load(spark, lake, lambda: registrations)
+    bronze = bronze_append_new_files(spark, lake, landing)
+    silver = silver_refresh(spark, lake, bronze, dimension, run_time)
+    return gold_refresh(spark, lake, silver)
+
+
+def incremental_refresh(spark: SparkSession, lake: Lakehouse, landing: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """Carry new landing files through bronze and silver to the gold days they touch.
+
+    For each reading that a new file holds, the latest arrival in all of
+    bronze is merged into silver, so a file loaded late overrides nothing
+    newer. A log names the files carried as far as gold; a run that stopped
+    earlier leaves its files to the next one. Files loaded before the first
+    run count as carried.
+    """
+    if not spark.catalog.tableExists(lake.carried_log):
+        if not (spark.catalog.tableExists(lake.bronze) and spark.catalog.tableExists(lake.file_log)):
+            _start_file_log(spark, lake)
+        load_overwrite(spark.table(lake.file_log).where("loaded").select("file_name").distinct(), lake.carried_log)
+    bronze = bronze_append_new_files(spark, lake, landing)
+    loaded = spark.table(lake.file_log).where("loaded").select("file_name").distinct()
+    pending = loaded.join(spark.table(lake.carried_log), "file_name", "left_anti").checkpoint()
+    if not pending.isEmpty():
+        dimension = spark.table(lake.sensor_config)
+        known = dimension.select(F.col("sensor_id").try_cast("int").alias("sensor_id"))
+        fresh = valid_timed_readings(bronze.join(pending, "file_name", "left_semi"))
+        touched = fresh.select(*SILVER_KEY).distinct().join(known, "sensor_id", "left_semi").checkpoint()
+        readings = valid_timed_readings(bronze).join(touched, list(SILVER_KEY), "left_semi")
+        silver = upsert(_silver_rows(readings, dimension, _utc(run_time)), lake.silver, SILVER_KEY, "sensor_id")
+        days = touched.select("sensor_id", utc_day(F.col("timestamp")).alias("_day")).distinct()
+        timed = silver.where(F.col("timestamp").isNotNull()).withColumn("_day", utc_day(F.col("timestamp")))
+        _recompute_days(spark, lake, timed, days)
+        _append(pending, lake.carried_log)
+    return spark.table(lake.gold).select(*GOLD_COLUMNS)

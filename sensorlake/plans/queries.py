@@ -20,6 +20,7 @@ from sensorlake.functions import local_day, parse_sensor_id
 from sensorlake.operators import approx, dedup, models, quality, robust, series, summary
 from sensorlake.operators.enrich import enrich_join, stamp_ingestion_time
 from sensorlake.operators.layout import compact_and_cluster
+from sensorlake.operators.registrations import LABELS
 from sensorlake.operators.validate import (
     conform_types,
     require_not_null,
@@ -47,6 +48,7 @@ GOLD_SINCE = dt.datetime(2024, 3, 10, tzinfo=UTC)
 BACKFILL_FIRST_DAY = dt.datetime(2024, 3, 1, tzinfo=UTC)
 BACKFILL_LAST_DAY = dt.datetime(2024, 3, 7, tzinfo=UTC)
 SUMMARY_ZONE = "Europe/Berlin"
+RUN_TIME = dt.datetime(2024, 4, 11, tzinfo=UTC)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,6 +76,10 @@ def _landing(spark, d):
     return read_input(spark, d, "landing_files")
 
 
+def _registrations(spark, d):
+    return read_input(spark, d, "config_files")
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(UTC)
 
@@ -207,6 +213,19 @@ def dimension_setup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.dimension_setup(spark, lake, lambda: dim)
 
 
+def dimension_file_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension table, loaded once from its registration files with typed columns."""
+    lake = fresh_lakehouse(spark, "register")
+    return layers.dimension_file_load(spark, lake, lambda: _registrations(spark, data_dir))
+
+
+def dimension_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension after merging each sensor's current registration into it."""
+    lake = _lake(spark, "register")
+    _stage(_dim(spark, data_dir), lake.sensor_config)
+    return layers.dimension_refresh(spark, lake, _registrations(spark, data_dir)).select("sensor_id", *LABELS)
+
+
 def bronze_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table created from the landing files, unless it exists already."""
     lake = _lake(spark, "bronze")
@@ -255,6 +274,34 @@ def silver_incremental_upsert_query(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def silver_rebuild_from_bronze_query(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
+    """Silver replaced wholesale by what bronze implies; retired sensors and stale rows are gone."""
+    lake = _lake(spark, "rebuild")
+    _stage(_silver(spark, data_dir), lake.silver, "sensor_id")
+    return layers.silver_rebuild_from_bronze(spark, lake, _raw(spark, data_dir), _dim(spark, data_dir), run_time)
+
+
+def silver_relabel_query(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
+    """Silver with the names, types and units of the current registrations."""
+    lake = _lake(spark, "relabel")
+    _stage(_silver(spark, data_dir), lake.silver, "sensor_id")
+    return layers.silver_relabel(spark, lake, _registrations(spark, data_dir), run_time)
+
+
+def quarantine_replay_query(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
+    """Silver after merging the quarantined readings that pass today's checks."""
+    lake = _lake(spark, "replay")
+    _stage(_silver(spark, data_dir), lake.silver, "sensor_id")
+    _stage(read_input(spark, data_dir, "quarantined_readings"), lake.quarantine)
+    return layers.quarantine_replay(spark, lake, _dim(spark, data_dir), run_time)
+
+
+def silver_bronze_reconcile_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and day: readings that match bronze, are stale, missing, unsupported or repeated."""
+    expected = layers.silver_source(_raw(spark, data_dir), _dim(spark, data_dir), RUN_TIME)
+    return quality.silver_bronze_reconcile(_silver(spark, data_dir), expected)
+
+
 def gold_initial_build_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first gold table: daily average, maximum and minimum per sensor, clustered by sensor."""
     lake = _lake(spark, "gold")
@@ -299,6 +346,22 @@ def full_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*summary.GOLD_COLUMNS)
 
 
+def first_full_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold of an empty lakehouse after loading all registration and landing files."""
+    lake = fresh_lakehouse(spark, "first")
+    out = layers.first_full_load(spark, lake, _registrations(spark, data_dir), _landing(spark, data_dir), _now())
+    return out.select(*summary.GOLD_COLUMNS)
+
+
+def incremental_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after carrying only the new landing files through bronze and silver."""
+    lake = _staged_gold(spark, data_dir, "incremental")
+    _stage(_dim(spark, data_dir), lake.sensor_config)
+    _stage(_raw(spark, data_dir), lake.bronze)
+    _stage(_silver(spark, data_dir), lake.silver, "sensor_id")
+    return layers.incremental_refresh(spark, lake, _landing(spark, data_dir), _now()).select(*summary.GOLD_COLUMNS)
+
+
 # Reports over bronze ----------------------------------------------------------
 
 
@@ -395,6 +458,11 @@ def hourly_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.hourly_summary(_silver(spark, data_dir))
 
 
+def weekly_sensor_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly counts, average, maximum and minimum per sensor, weeks starting on Monday."""
+    return summary.weekly_sensor_summary(_silver(spark, data_dir))
+
+
 def unit_normalised_daily_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily summaries per sensor with Fahrenheit readings converted to Celsius."""
     return summary.unit_normalised_daily_summary(_silver(spark, data_dir))

@@ -149,6 +149,12 @@ SELECT sensor_id, {_hour("timestamp")} AS hour, count(*) AS readings, avg(value:
 FROM measurements WHERE timestamp IS NOT NULL GROUP BY ALL
 """
 
+WEEKLY_SENSOR_SUMMARY_SQL = """
+SELECT sensor_id, date_trunc('week', timestamp) AS week, count(*) AS readings, avg(value::DOUBLE) AS average,
+       max(value) AS max_value, min(value) AS min_value
+FROM measurements WHERE timestamp IS NOT NULL GROUP BY ALL
+"""
+
 DAILY_READING_COUNTS_SQL = f"""
 SELECT sensor_id, {_day("timestamp")} AS date, count(*) AS readings, count(DISTINCT timestamp) AS distinct_times,
        min(timestamp) AS first_reading, max(timestamp) AS last_reading
@@ -274,6 +280,7 @@ REFERENCE_SQL = {
     "gold_initial_build": GOLD_INITIAL_BUILD_SQL,
     "daily_summary_by_type": DAILY_SUMMARY_BY_TYPE_SQL,
     "hourly_summary": HOURLY_SUMMARY_SQL,
+    "weekly_sensor_summary": WEEKLY_SENSOR_SUMMARY_SQL,
     "daily_reading_counts": DAILY_READING_COUNTS_SQL,
     "nan_readings_report": NAN_READINGS_REPORT_SQL,
     "value_histogram": VALUE_HISTOGRAM_SQL,

@@ -35,6 +35,10 @@ class Lakehouse:
     def sensor_config(self) -> str:
         return self.table("dimensions", "sensor_config")
 
+    @property
+    def registration_rejects(self) -> str:
+        return self.table("dimensions", "registration_rejects")
+
     @property
     def bronze(self) -> str:
         return self.table("bronze", "sensor_data")
@@ -47,6 +51,10 @@ class Lakehouse:
     def file_log(self) -> str:
         return self.table("bronze", "landing_file_log")
 
+    @property
+    def carried_log(self) -> str:
+        return self.table("bronze", "carried_file_log")
+
     @property
     def quarantine(self) -> str:
         return self.table("bronze", "quarantine")
@@ -63,9 +71,11 @@ class Lakehouse:
         """Every table the layer jobs write, fully qualified."""
         return [
             self.sensor_config,
+            self.registration_rejects,
             self.bronze,
             self.landing_rejects,
             self.file_log,
+            self.carried_log,
             self.quarantine,
             self.silver,
             self.table("silver", "high_water"),
@@ -218,3 +228,21 @@ def partitioned_create(df: DataFrame, name: str, partition_by: str, cluster_by:
         arranged = cluster_plan(df, partition_by, cluster_by, cap_by_existing_files=False)
     return create_table(arranged, name, partition_by).select(*df.columns)
 
+
+def partitioned_replace(df: DataFrame, name: str, partition_by: str) -> DataFrame:
+    """Replace a partitioned table, or create it, with exactly the rows of ``df``.
+
+    The rows are written whole to a new table first, so a failed write leaves
+    the old one as it was; then the new table takes the name. The old table
+    stays under ``<name>__before_<id>`` for you to drop.
+    """
+    spark = df.sparkSession
+    mark = uuid.uuid4().hex[:12]
+    new = f"{name}__{mark}"
+    arranged = df.hint("rebalance", partition_by)
+    path = _new_folder(spark, name)
+    arranged.write.format("parquet").mode("errorifexists").option("path", path).partitionBy(partition_by).saveAsTable(new)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}__before_{mark}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    return spark.table(name).select(*df.columns)
