@@ -10,6 +10,13 @@ number of copies, and each different one is sent once to the shard of its
 anchor. There a suffix array by induced sorting puts equal strings side by
 side. The runs found repeated are then cut out of every document that has them.
 
+A passage that very many documents share in different surroundings has more
+different stretches than one shard takes. The strings of such an anchor are
+dealt out anew: first by the half of the string in which the anchor lies, then
+by quarters and so on, each time with the bytes that all strings of the part
+have in common. Equal strings stay together; stretches that agree in their part
+become one, and those alone in theirs go.
+
 Defined cases: a null text is empty; texts under ``LENGTH`` bytes are kept
 whole; rows alike in id and text get the same result, and repeat each other.
 """
@@ -129,6 +136,27 @@ def _sort_shard(table: pa.Table) -> pa.Table:
     return pa.table({"anchor": table["anchor"], "content": table["content"], "runs": pa.array(pairs, kind)}).filter(kept)
 
 
+def _halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces to those of their strings with the anchor ``low`` to ``middle`` bytes in, and from there to ``high``."""
+    names = ("whole_anchor", "whole_content", "shift", "anchor", "content", "copies", "low", "high", "data")
+    for batch in batches:
+        rows = []
+        for r in batch.to_pylist():
+            data, middle = r["data"], (r["low"] + r["high"]) // 2
+            place = int(np.argmin(_gram_hashes(np.frombuffer(data, np.uint8, LENGTH)) >> np.uint64(32)))
+            for low, high in ((r["low"], middle), (middle, r["high"])):
+                first, last = max(0, place - high + 1), min(len(data) - LENGTH, place - low)
+                if first > last:
+                    continue
+                part, shared = data[first : last + LENGTH], data[place - low : place + LENGTH + 1 - high]
+                anchor = hashlib.blake2b(shared, digest_size=8, salt=f"{low},{high}".encode()).digest()
+                content = hashlib.blake2b(part, digest_size=8).digest()
+                keys = (int.from_bytes(h, "little", signed=True) for h in (anchor, content))
+                rows.append((r["anchor"], r["content"], first, *keys, r["copies"], low, high, part))
+        kinds = [pa.int64(), pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int32(), pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], names)
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, text, runs) to (id, bytes, removed, spans, kept text)."""
     for batch in batches:
@@ -147,6 +175,41 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
+def _runs_of_pieces(pieces: DataFrame) -> DataFrame:
+    """(anchor, content, runs) for the pieces with repeated strings; anchors too large for a shard are halved first."""
+    sizes = pieces.groupBy("anchor").agg(F.sum(F.length("data")).alias("size"), F.count("*").alias("n"))
+    large = stage(sizes.where((F.col("size") > SHARD_BYTES) & (F.col("n") > 1)).select("anchor"), "large-anchors")
+    some_large = not large.isEmpty()
+    small = pieces.join(large, "anchor", "left_anti") if some_large else pieces
+    shards = int((small.agg(F.sum(F.length("data"))).first()[0] or 0) // SHARD_BYTES + 1)
+    runs = stage(
+        small.select("anchor", "content", "copies", "data", F.pmod("anchor", F.lit(shards)).alias("shard"))
+        .groupBy("shard")
+        .applyInArrow(lambda table: _sort_shard(table), "anchor long, content long, runs array<struct<a:int,b:int>>"),
+        "repeated-runs",
+    )
+    if not some_large:
+        return runs
+    halves = stage(
+        pieces.join(large, "anchor", "left_semi")
+        .select("anchor", "content", "copies", "low", "high", "data")
+        .mapInArrow(
+            _halve,
+            "whole_anchor long, whole_content long, shift int, anchor long, content long, copies long, low int, high int, data binary",
+        ),
+        "halves",
+    )
+    together = halves.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
+    different = halves.groupBy("anchor", "content").agg(
+        F.sum("copies").alias("copies"), *[F.first(c).alias(c) for c in ("data", "low", "high")]
+    )
+    found = _runs_of_pieces(stage(different.join(together, "anchor", "left_semi"), "half-pieces"))
+    moved = F.transform("runs", lambda r: F.struct((r["a"] + F.col("shift")).alias("a"), (r["b"] + F.col("shift")).alias("b")))
+    back = halves.join(found, ["anchor", "content"]).select("whole_anchor", "whole_content", moved.alias("runs"))
+    whole = back.groupBy(F.col("whole_anchor").alias("anchor"), F.col("whole_content").alias("content"))
+    return runs.unionByName(whole.agg(F.flatten(F.collect_list("runs")).alias("runs")))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(key, runs) for each row of ``docs`` (key, text) with repeated passages: the byte runs to remove, some overlapping."""
     found = stage(docs.mapInArrow(_find_stretches, "key long, start int, strings int, anchor long, content long"), "stretches")
@@ -170,16 +233,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         ),
         "stretch-bytes",
     )
-    shards = int((pieces.agg(F.sum(F.length("data"))).first()[0] or 0) // SHARD_BYTES + 1)
-    runs = stage(
-        pieces.withColumn("shard", F.pmod("anchor", F.lit(shards)))
-        .groupBy("shard")
-        .applyInArrow(
-            lambda table: _sort_shard(table),
-            "anchor long, content long, runs array<struct<a:int,b:int>>",
-        ),
-        "repeated-runs",
-    )
+    runs = _runs_of_pieces(pieces.withColumns({"low": F.lit(0), "high": F.lit(LENGTH - GRAM + 1)}))
     placed = candidates.join(runs, ["anchor", "content"]).select(
         "key", F.transform("runs", lambda r: F.struct((r["a"] + F.col("start")).alias("a"), (r["b"] + F.col("start")).alias("b"))).alias("runs")
     )

@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from sensorlake.llm import passage_dedup
 from sensorlake.llm.components import connected_components
 from sensorlake.llm.embedding_dedup import near_duplicate_vectors
 from sensorlake.llm.exact_dedup import drop_exact_copies, exact_copies
@@ -105,6 +106,18 @@ def test_repeated_passages_against_all_strings(spark):
     assert found == dict(enumerate(brute_force_removal([t.encode() for t in texts])))
 
 
+def test_passages_in_many_surroundings_are_split_exactly(spark, monkeypatch):
+    """Shards of 3,000 bytes, so that the anchors of a passage in 60 texts are halved again and again."""
+    monkeypatch.setattr(passage_dedup, "SHARD_BYTES", 3000)
+    rng = random.Random(4)
+    fresh = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared, starts = fresh(420), [fresh(70) for _ in range(4)]
+    texts = [fresh(150) + rng.choice(starts)[rng.randrange(70) :] + shared[rng.randrange(40) : 420 - rng.randrange(90)] + fresh(150) for _ in range(60)]
+    rows = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows}
+    assert found == dict(enumerate(brute_force_removal([t.encode() for t in texts])))
+
+
 def test_repeated_passages_of_odd_rows(odd_docs, no_docs):
     rows = remove_repeated_passages(odd_docs).collect()
     assert len(rows) == odd_docs.count()
