@@ -11,8 +11,13 @@ probability and escape can be computed ahead.
 
 The ``SYMBOLS - 1`` most common bytes are symbols of their own, all others
 share one and are then told apart by their frequency. Contexts of up to
-``DENSE`` symbols fill one table of fixed size (64 MB). Of the longer ones,
-the broadcast trie keeps at most ``LONGEST`` leaves, those counted most.
+``DENSE`` symbols fill one table of fixed size (64 MB), which is broadcast.
+
+Longer contexts grow with the training texts and stay distributed. Texts are
+dealt to blocks of about ``BLOCK_BYTES``. Each block lists its different
+(context, symbol) leaves, with their counts in training texts. Leaves whose
+contexts end alike meet in one task, which has all it needs to compute their
+probabilities; these are joined to the lists and return to the texts.
 
 A text is coded as its words, A-Z in lower case, with one space between and a
 line feed at the end. Beside the score stands a word-unigram baseline. Words
@@ -26,9 +31,11 @@ all bytes are equally likely; repeated rows are scored each on its own.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,10 +44,11 @@ from sensorlake.llm.scratch import stage
 from sensorlake.llm.text_arrays import LOWER, text_blocks, words
 
 ORDER, DENSE, SYMBOLS = 5, 3, 64
-LONGEST = 6_000_000
+BLOCK_BYTES = 8 << 20
+FLUSH_ROWS = 1 << 21
 FREQUENT = 200_000
 END = 0x0A
-GRAM, WORD, BYTE, TEXT = 0, 1, 2, 3
+WORD, TEXT = 0, 1
 
 
 def coded_text(text: Column) -> Column:
@@ -86,26 +94,62 @@ def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], ["key", "n"])
 
 
-def _count(symbol: np.ndarray, flush_rows: int = 1 << 21):
-    """Arrow function: texts to (kind, key, n) with the counts of leaves, words and texts of a task."""
+def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, text) to (row, text, block)."""
+    block, filled = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        for row, raw, offsets in text_blocks(batch.column(1)):
+            if filled and filled + len(raw) > BLOCK_BYTES:
+                block, filled = block + 1, 0
+            filled += len(raw)
+            part = batch.slice(row, len(offsets) - 1)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(len(part), block))], ["row", "text", "block"])
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts to (kind, key, n) with the counts of words and texts of a task."""
 
     def emit(total: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for kind, (keys, counts) in total.items():
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys), pa.array(counts)], ["kind", "key", "n"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for _, raw, offsets in text_blocks(batch.column(0), 1 << 21):
+            _add(total, WORD, *_counted(words(raw, offsets)[0]))
+            _add(total, TEXT, np.zeros(1, np.int64), np.array([len(offsets) - 1]))
+            if len(total[WORD][0]) > FLUSH_ROWS:
+                yield from emit(total)
+                total = {}
+    yield from emit(total)
+
+
+def _list_leaves(symbol: np.ndarray):
+    """Arrow function: (block, learned, text) to (block, key, n), the leaves of each block and their counts in training texts."""
+
+    def emit(total: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for block, (keys, counts) in total.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys), pa.array(counts)], ["block", "key", "n"])
+
+    def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for _, raw, offsets in text_blocks(batch.column(0), 1 << 21):
-                _add(total, GRAM, *_counted(_contexts(raw, offsets, symbol)))
-                _add(total, WORD, *_counted(words(raw, offsets)[0]))
-                _add(total, TEXT, np.zeros(1, np.int64), np.array([len(offsets) - 1]))
-                if len(total[WORD][0]) > flush_rows:
+            blocks = batch.column(0).to_numpy()
+            for first, last in pairwise([0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]):
+                block, part = int(blocks[first]), batch.slice(first, last - first)
+                learned = part.column(1).to_numpy(zero_copy_only=False)
+                if total and (block not in total or len(total[block][0]) > FLUSH_ROWS):
                     yield from emit(total)
                     total = {}
+                for row, raw, offsets in text_blocks(part.column(2), 1 << 21):
+                    keys = _contexts(raw, offsets, symbol)
+                    counts = np.repeat(learned[row : row + len(offsets) - 1], np.diff(offsets))
+                    for some, weight in ((keys[counts], 1), (keys[~counts], 0)):
+                        found, n = _counted(some)
+                        _add(total, block, found, n * weight)
         yield from emit(total)
 
-    return count
+    return leaves
 
 
 def log_table(leaves: np.ndarray) -> np.ndarray:
@@ -137,18 +181,19 @@ def _groups(keys: np.ndarray) -> np.ndarray:
 
 
 class ByteTrie:
-    """log10 probabilities of symbols from the counted leaves (context and symbol as digits to base ``SYMBOLS``)."""
+    """log10 probabilities of symbols from the counted leaves (context and symbol as digits to base ``SYMBOLS``).
 
-    def __init__(self, leaves: np.ndarray, counts: np.ndarray):
+    ``leaves`` are sorted and complete for the ends of contexts, ``DENSE`` + 1 symbols long, that occur in them.
+    """
+
+    def __init__(self, leaves: np.ndarray, counts: np.ndarray, table: np.ndarray):
         levels = []
         for length in range(ORDER, DENSE, -1):
             levels.append((length, leaves, counts))
             shorter = np.sort(leaves % SYMBOLS**length)
             first = _groups(shorter)
             leaves, counts = shorter[first], np.diff(np.append(first, len(shorter)))
-        dense = np.zeros(SYMBOLS ** (DENSE + 1), np.int32)
-        dense[leaves] = counts
-        self.table = log_table(dense)
+        self.table = table
         self.levels: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
         for length, leaves, counts in reversed(levels):
             first = _groups(leaves // SYMBOLS)
@@ -178,25 +223,53 @@ class ByteTrie:
         return out
 
 
-def _score(model):
-    """Arrow function: (row, text) to its sums and the hashes of its rare words."""
+def _leaf_logs(table):
+    """Arrow function: (end, key, n) sorted by the end of the context to (key, log), the log10 probability of each leaf."""
+
+    def logs(ends: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        trie = ByteTrie(keys[counts > 0], counts[counts > 0], table.value)
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(trie.log_chance(keys))], ["key", "log"])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbol, byte_log, trie, keys, logs = model.value
+    def whole_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
         for batch in batches:
-            for row, raw, offsets in text_blocks(batch.column(1)):
-                codes, each = np.unique(_contexts(raw, offsets, symbol), return_inverse=True)
-                chance = trie.log_chance(codes)[each] + byte_log[LOWER[raw]]
-                found, counts = words(raw, offsets)
-                found = found.view(np.int64)
-                at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-                frequent = keys[at] == found
-                ends = np.concatenate([[0], np.cumsum(counts)])
-                before = lambda values: np.concatenate([[0], np.cumsum(values)])[ends]
-                rare = before(~frequent)
-                yield pa.RecordBatch.from_arrays(
+            held.append([c.to_numpy() for c in batch.columns])
+            rows += len(batch)
+            if rows > FLUSH_ROWS and held[-1][0][-1] != held[0][0][0]:
+                columns = [np.concatenate(c) for c in zip(*held, strict=True)]
+                last = np.searchsorted(columns[0], columns[0][-1])
+                yield logs(*(c[:last] for c in columns))
+                held, rows = [[c[last:] for c in columns]], len(columns[0]) - last
+        if rows:
+            yield logs(*(np.concatenate(c) for c in zip(*held, strict=True)))
+
+    return whole_ends
+
+
+def _score(model):
+    """Arrow function: the texts of a block and its leaves to the sums of each text and the hashes of its rare words."""
+
+    def score(texts: pa.Table, leaves: pa.Table) -> pa.Table:
+        symbol, byte_log, keys, logs = model.value
+        listed = leaves["key"].to_numpy()
+        order = np.argsort(listed)
+        listed, leaf_logs = listed[order], leaves["log"].to_numpy()[order]
+        rows, out = texts["row"].combine_chunks(), []
+        for row, raw, offsets in text_blocks(texts["text"]):
+            chance = leaf_logs[np.searchsorted(listed, _contexts(raw, offsets, symbol))] + byte_log[LOWER[raw]]
+            found, counts = words(raw, offsets)
+            found = found.view(np.int64)
+            at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+            frequent = keys[at] == found
+            ends = np.concatenate([[0], np.cumsum(counts)])
+            before = lambda values: np.concatenate([[0], np.cumsum(values)])[ends]
+            rare = before(~frequent)
+            out.append(
+                pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).slice(row, len(counts)),
+                        rows.slice(row, len(counts)),
                         pa.array(counts),
                         pa.array(np.diff(before(frequent))),
                         pa.array(np.diff(before(np.where(frequent, logs[at], 0.0)))),
@@ -205,6 +278,8 @@ def _score(model):
                     ],
                     ["row", "words", "known", "base", "score", "rare"],
                 )
+            )
+        return pa.Table.from_batches(out)
 
     return score
 
@@ -216,8 +291,11 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     score``; tokens are the words and one end for each text.
     """
     spark = docs.sparkSession
-    texts = docs.select(docs[id_col].alias("id"), learn.alias("learned"), coded_text(docs[text_col]).alias("text"))
-    training = texts.where("learned").select("text")
+    row = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("learned", T.BooleanType())])
+    dealt = T.StructType([T.StructField("row", row), T.StructField("text", T.StringType()), T.StructField("block", T.LongType())])
+    texts = docs.select(F.struct(docs[id_col].alias("id"), learn.alias("learned")).alias("row"), coded_text(docs[text_col]).alias("text"))
+    texts = stage(texts.mapInArrow(_dealt, dealt), "lm-texts")
+    training = texts.where("row.learned").select("text")
     by_byte = np.zeros(256, np.int64)
     for r in training.mapInArrow(_count_bytes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).collect():
         by_byte[r.key] = r.n
@@ -228,37 +306,42 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     others = symbol == SYMBOLS - 1
     byte_log = np.where(others, np.log10((by_byte + 0.5) / (by_byte[others] + 0.5).sum()), 0.0)
 
-    counted = training.mapInArrow(_count(symbol), "kind int, key long, n long")
+    counted = training.mapInArrow(_count_words, "kind int, key long, n long")
     counts = stage(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")), "lm-counts")
     size = counts.where(F.col("kind") == WORD).agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     n_texts = (counts.where(F.col("kind") == TEXT).agg(F.sum("n")).first()[0]) or 0
     tokens, vocabulary = (size.n or 0) + n_texts, size.v + (n_texts > 0)
     whole = tokens + 0.5 * (vocabulary + 1)
 
-    grams = counts.where(F.col("kind") == GRAM)
-    sizes = grams.groupBy(F.least("n", F.lit(1000)).alias("n")).count().orderBy(F.desc("n")).collect()
-    kept, least = 0, 1
-    for r in sizes:
-        kept += r["count"]
-        if kept > LONGEST:
-            least = r.n + 1
-            break
-    found = grams.where(F.col("n") >= least).select("key", "n").toArrow()
-    order = np.argsort(found["key"].to_numpy())
-    trie = ByteTrie(found["key"].to_numpy()[order], found["n"].to_numpy()[order])
+    listed = texts.select("block", F.coalesce("row.learned", F.lit(False)).alias("learned"), "text")
+    leaves = stage(listed.mapInArrow(_list_leaves(symbol), "block long, key long, n long"), "lm-leaves")
+    nearest = SYMBOLS ** (DENSE + 1)
+    short = leaves.where("n > 0").select((F.col("key") % (nearest * SYMBOLS)).alias("key")).distinct()
+    short = short.groupBy((F.col("key") % nearest).alias("key")).count().toArrow()
+    dense = np.zeros(nearest, np.int32)
+    dense[short["key"].to_numpy()] = short["count"].to_numpy()
+    table = spark.sparkContext.broadcast(log_table(dense))
+    leaf_logs = (
+        leaves.groupBy("key")
+        .agg(F.sum("n").alias("n"))
+        .select(F.expr(f"key div {SYMBOLS} % {nearest}").alias("end"), "key", "n")
+        .repartition("end")
+        .sortWithinPartitions("end")
+        .mapInArrow(_leaf_logs(table), "key long, log double")
+    )
     frequent = counts.where((F.col("kind") == WORD) & (F.col("n") * FREQUENT >= tokens)).select("key", "n").orderBy("key").toArrow()
     keys, n = (np.append(frequent[c].to_numpy(), last) for c, last in (("key", np.iinfo(np.int64).max), ("n", 0)))
-    model = spark.sparkContext.broadcast((symbol, byte_log.astype(np.float32), trie, keys, np.log10((n + 0.5) / whole)))
+    model = spark.sparkContext.broadcast((symbol, byte_log.astype(np.float32), keys, np.log10((n + 0.5) / whole)))
 
     schema = T.StructType(
         [T.StructField("row", T.LongType()), T.StructField("words", T.LongType()), T.StructField("known", T.LongType())]
         + [T.StructField("base", T.DoubleType()), T.StructField("score", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType()))]
     )
-    row = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("learned", T.BooleanType())])
     schema["row"].dataType = row
     scored = stage(
-        texts.select(F.struct("id", "learned").alias("row"), "text")
-        .mapInArrow(_score(model), schema)
+        texts.groupBy("block")
+        .cogroup(leaves.select("block", "key").join(leaf_logs, "key").groupBy("block"))
+        .applyInArrow(_score(model), schema)
         .withColumn("place", F.monotonically_increasing_id()),
         "scored",
     )
