@@ -9,9 +9,8 @@ context that met it. As the symbols seen after a context were also seen after
 its suffixes, what is ruled out depends on the context alone, so every
 probability and escape can be computed ahead.
 
-The ``SYMBOLS - 1`` most common bytes are symbols of their own, all others
-share one and are then told apart by their frequency. Contexts of up to
-``DENSE`` symbols fill one table of fixed size (64 MB), which is broadcast.
+Contexts of up to ``DENSE`` bytes fill one table of fixed size (64 MB), which
+is broadcast.
 
 Longer contexts grow with the training texts and stay distributed. Texts are
 dealt to blocks of about ``BLOCK_BYTES``. Each block lists its different
@@ -43,7 +42,7 @@ from pyspark.sql import types as T
 from sensorlake.llm.scratch import stage
 from sensorlake.llm.text_arrays import LOWER, text_blocks, words
 
-ORDER, DENSE, SYMBOLS = 5, 3, 64
+ORDER, DENSE, SYMBOLS = 5, 2, 256
 BLOCK_BYTES = 8 << 20
 FLUSH_ROWS = 1 << 21
 FREQUENT = 200_000
@@ -56,17 +55,17 @@ def coded_text(text: Column) -> Column:
     return F.concat(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")), F.lit("\n"))
 
 
-def _contexts(raw: np.ndarray, offsets: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+def _contexts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each byte the number of its (context, symbol) leaf; a text begins after line feeds."""
-    coded = symbol[LOWER[raw]].astype(np.int64)
+    coded = LOWER[raw].astype(np.int64)
     out = coded.copy()
     for k in range(1, ORDER + 1):
-        before = np.full(len(coded), symbol[END], np.int64)
+        before = np.full(len(coded), END, np.int64)
         before[k:] = coded[:-k] if k < len(coded) else before[k:]
         begins = offsets[:-1]
         for j in range(k):
             at = begins + j
-            before[at[at < offsets[1:]]] = symbol[END]
+            before[at[at < offsets[1:]]] = END
         out += before * SYMBOLS**k
     return out
 
@@ -86,14 +85,6 @@ def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found.astype(np.int64) if found.dtype != np.uint64 else found.view(np.int64), counts
 
 
-def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(256, np.int64)
-    for batch in batches:
-        for _, raw, _ in text_blocks(batch.column(0)):
-            total += np.bincount(LOWER[raw], minlength=256)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], ["key", "n"])
-
-
 def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(row, text) to (row, text, block)."""
     block, filled = TaskContext.get().partitionId() << 32, 0
@@ -124,32 +115,31 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from emit(total)
 
 
-def _list_leaves(symbol: np.ndarray):
-    """Arrow function: (block, learned, text) to (block, key, n), the leaves of each block and their counts in training texts."""
+def _list_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(block, learned, text) to (block, key, n), the leaves of each block and their counts in training texts."""
 
     def emit(total: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for block, (keys, counts) in total.items():
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys), pa.array(counts)], ["block", "key", "n"])
 
-    def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            blocks = batch.column(0).to_numpy()
-            for first, last in pairwise([0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]):
-                block, part = int(blocks[first]), batch.slice(first, last - first)
-                learned = part.column(1).to_numpy(zero_copy_only=False)
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        blocks = batch.column(0).to_numpy()
+        for first, last in pairwise([0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]):
+            if first == last:
+                continue
+            block, part = int(blocks[first]), batch.slice(first, last - first)
+            learned = part.column(1).to_numpy(zero_copy_only=False)
+            for row, raw, offsets in text_blocks(part.column(2), 1 << 21):
                 if total and (block not in total or len(total[block][0]) > FLUSH_ROWS):
                     yield from emit(total)
                     total = {}
-                for row, raw, offsets in text_blocks(part.column(2), 1 << 21):
-                    keys = _contexts(raw, offsets, symbol)
-                    counts = np.repeat(learned[row : row + len(offsets) - 1], np.diff(offsets))
-                    for some, weight in ((keys[counts], 1), (keys[~counts], 0)):
-                        found, n = _counted(some)
-                        _add(total, block, found, n * weight)
-        yield from emit(total)
-
-    return leaves
+                keys = _contexts(raw, offsets)
+                taught = np.repeat(learned[row : row + len(offsets) - 1], np.diff(offsets))
+                for some, weight in ((keys[taught], 1), (keys[~taught], 0)):
+                    found, n = _counted(some)
+                    _add(total, block, found, n * weight)
+    yield from emit(total)
 
 
 def log_table(leaves: np.ndarray) -> np.ndarray:
@@ -252,13 +242,13 @@ def _score(model):
     """Arrow function: the texts of a block and its leaves to the sums of each text and the hashes of its rare words."""
 
     def score(texts: pa.Table, leaves: pa.Table) -> pa.Table:
-        symbol, byte_log, keys, logs = model.value
+        keys, logs = model.value
         listed = leaves["key"].to_numpy()
         order = np.argsort(listed)
         listed, leaf_logs = listed[order], leaves["log"].to_numpy()[order]
         rows, out = texts["row"].combine_chunks(), []
         for row, raw, offsets in text_blocks(texts["text"]):
-            chance = leaf_logs[np.searchsorted(listed, _contexts(raw, offsets, symbol))] + byte_log[LOWER[raw]]
+            chance = leaf_logs[np.searchsorted(listed, _contexts(raw, offsets))]
             found, counts = words(raw, offsets)
             found = found.view(np.int64)
             at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
@@ -273,7 +263,7 @@ def _score(model):
                         pa.array(counts),
                         pa.array(np.diff(before(frequent))),
                         pa.array(np.diff(before(np.where(frequent, logs[at], 0.0)))),
-                        pa.array(np.add.reduceat(chance.astype(np.float64), offsets[:-1])),
+                        pa.array(np.add.reduceat(chance, offsets[:-1])),
                         pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(found[~frequent])),
                     ],
                     ["row", "words", "known", "base", "score", "rare"],
@@ -295,18 +285,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     dealt = T.StructType([T.StructField("row", row), T.StructField("text", T.StringType()), T.StructField("block", T.LongType())])
     texts = docs.select(F.struct(docs[id_col].alias("id"), learn.alias("learned")).alias("row"), coded_text(docs[text_col]).alias("text"))
     texts = stage(texts.mapInArrow(_dealt, dealt), "lm-texts")
-    training = texts.where("row.learned").select("text")
-    by_byte = np.zeros(256, np.int64)
-    for r in training.mapInArrow(_count_bytes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).collect():
-        by_byte[r.key] = r.n
-    common = np.argsort(-by_byte, kind="stable")
-    common = np.concatenate([[END], common[common != END]])[: SYMBOLS - 1]
-    symbol = np.full(256, SYMBOLS - 1, np.int64)
-    symbol[common] = np.arange(SYMBOLS - 1)
-    others = symbol == SYMBOLS - 1
-    byte_log = np.where(others, np.log10((by_byte + 0.5) / (by_byte[others] + 0.5).sum()), 0.0)
-
-    counted = training.mapInArrow(_count_words, "kind int, key long, n long")
+    counted = texts.where("row.learned").select("text").mapInArrow(_count_words, "kind int, key long, n long")
     counts = stage(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")), "lm-counts")
     size = counts.where(F.col("kind") == WORD).agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     n_texts = (counts.where(F.col("kind") == TEXT).agg(F.sum("n")).first()[0]) or 0
@@ -314,7 +293,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     whole = tokens + 0.5 * (vocabulary + 1)
 
     listed = texts.select("block", F.coalesce("row.learned", F.lit(False)).alias("learned"), "text")
-    leaves = stage(listed.mapInArrow(_list_leaves(symbol), "block long, key long, n long"), "lm-leaves")
+    leaves = stage(listed.mapInArrow(_list_leaves, "block long, key long, n long"), "lm-leaves")
     nearest = SYMBOLS ** (DENSE + 1)
     short = leaves.where("n > 0").select((F.col("key") % (nearest * SYMBOLS)).alias("key")).distinct()
     short = short.groupBy((F.col("key") % nearest).alias("key")).count().toArrow()
@@ -331,7 +310,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     )
     frequent = counts.where((F.col("kind") == WORD) & (F.col("n") * FREQUENT >= tokens)).select("key", "n").orderBy("key").toArrow()
     keys, n = (np.append(frequent[c].to_numpy(), last) for c, last in (("key", np.iinfo(np.int64).max), ("n", 0)))
-    model = spark.sparkContext.broadcast((symbol, byte_log.astype(np.float32), keys, np.log10((n + 0.5) / whole)))
+    model = spark.sparkContext.broadcast((keys, np.log10((n + 0.5) / whole)))
 
     schema = T.StructType(
         [T.StructField("row", T.LongType()), T.StructField("words", T.LongType()), T.StructField("known", T.LongType())]
