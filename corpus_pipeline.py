@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.exact_dedup import drop_exact_copies
-from sensorlake.llm.language_id import UNKNOWN, identify_language, train
+from sensorlake.llm.language_id import UNKNOWN, has_letter, identify_language, train
 from sensorlake.llm.mixing import mix_documents
 from sensorlake.llm.near_dedup import near_duplicates
 from sensorlake.llm.packing import pack_documents
@@ -23,9 +23,12 @@ from sensorlake.llm.scratch import stage
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told; those without a letter of any script go.
 
-    The language found replaces a missing one.
+    The language found replaces a missing one. Where no document has a language
+    to learn from, those with a letter stay as they are.
     """
     model = train(docs.select(F.col("doc_id").alias("id"), "lang", "text"))
+    if model is None:
+        return docs.where(has_letter(F.col("text")))
     found = identify_language(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
