@@ -6,7 +6,8 @@ report alone: opaque tokens (20 or more letters and digits mixed) and
 endpoints (URLs and IPv4 addresses). An interval join over the parts of each
 document links them: a token counts when an access identifier or an endpoint
 stands within ``SCOPE`` code points of it, an endpoint when an access
-identifier or a secret does.
+identifier or a secret does. The distance is that from the end of the earlier
+part to the start of the later one.
 
 All work is done by DataFrame functions. Offsets count code points, ends are
 exclusive. Defined cases: a null text is empty and has no spans; repeated rows
@@ -72,21 +73,21 @@ def linked_candidates(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The weak rows of ``parts`` (row, start, kind, end) that have a complementary part within ``scope``.
 
     Parts meet by document and stretch of ``scope`` code points, so a document
-    with very many parts is spread over many keys. A semi-join makes no pairs.
+    with very many parts is spread over many keys. A weak part lies in every
+    stretch that it touches, its complement also in those that its scope
+    touches. A semi-join makes no pairs.
     """
     token, endpoint = KINDS.index("token"), KINDS.index("endpoint")
-    stretch = F.floor(F.col("start") / scope)
+    stretches = lambda first, last: F.explode(F.sequence(F.floor(first / scope), F.floor(last / scope)))
     near = parts.select(
-        F.col("row").alias("r"), F.col("start").alias("s"), F.col("kind").alias("k"),
-        F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("near"),
+        F.col("row").alias("r"), F.col("start").alias("s"), F.col("end").alias("e"), F.col("kind").alias("k"),
+        stretches(F.col("start") - scope, F.col("end") + scope).alias("near"),
     )
-    weak = parts.where(F.col("kind") >= token).withColumn("stretch", stretch)
+    weak = parts.where(F.col("kind") >= token).withColumn("stretch", stretches(F.col("start"), F.col("end")))
     complement = F.when(F.col("kind") == token, F.col("k").isin(KINDS.index("access"), endpoint)).otherwise(F.col("k") != endpoint)
-    return weak.join(
-        near,
-        (F.col("row") == F.col("r")) & (F.col("stretch") == F.col("near")) & (F.abs(F.col("start") - F.col("s")) <= scope) & complement,
-        "left_semi",
-    ).drop("stretch")
+    within = (F.col("start") - F.col("e") <= scope) & (F.col("s") - F.col("end") <= scope)
+    linked = weak.join(near, (F.col("row") == F.col("r")) & (F.col("stretch") == F.col("near")) & within & complement, "left_semi")
+    return linked.drop("stretch").distinct()
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", scope: int = SCOPE) -> DataFrame:
