@@ -9,8 +9,8 @@ context that met it. As the symbols seen after a context were also seen after
 its suffixes, what is ruled out depends on the context alone, so every
 probability and escape can be computed ahead.
 
-Contexts of up to ``DENSE`` bytes fill one table of fixed size (64 MB), which
-is broadcast.
+Contexts of up to ``SHORT`` bytes are few, whatever the texts, and are
+broadcast.
 
 Longer contexts grow with the training texts and stay distributed. Texts are
 dealt to blocks of about ``BLOCK_BYTES``. Each block lists its different
@@ -42,7 +42,7 @@ from pyspark.sql import types as T
 from sensorlake.llm.scratch import stage
 from sensorlake.llm.text_arrays import LOWER, text_blocks, words
 
-ORDER, DENSE, SYMBOLS = 5, 2, 256
+ORDER, SHORT, DENSE, SYMBOLS = 5, 2, 1, 256
 BLOCK_BYTES = 8 << 20
 FLUSH_ROWS = 1 << 21
 FREQUENT = 200_000
@@ -170,20 +170,39 @@ def _groups(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
 
 
+class ByteTable:
+    """log10 probabilities of symbols after contexts of up to ``DENSE`` symbols."""
+
+    longest = DENSE
+
+    def __init__(self, leaves: np.ndarray, counts: np.ndarray):
+        dense = np.zeros(SYMBOLS ** (DENSE + 1), np.int64)
+        dense[leaves] = counts
+        self.table = log_table(dense)
+
+    def log_chance(self, codes: np.ndarray) -> np.ndarray:
+        return self.table[codes % SYMBOLS ** (DENSE + 1)]
+
+
+def _shorter(leaves: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The leaves of contexts one symbol shorter than ``length``, with the number of longer contexts that met each."""
+    return np.unique(leaves % SYMBOLS**length, return_counts=True)
+
+
 class ByteTrie:
     """log10 probabilities of symbols from the counted leaves (context and symbol as digits to base ``SYMBOLS``).
 
-    ``leaves`` are sorted and complete for the ends of contexts, ``DENSE`` + 1 symbols long, that occur in them.
+    ``leaves`` are sorted, with contexts of ``longest`` symbols. ``base`` knows
+    the shortest contexts. Of the ends of contexts one symbol longer than
+    those, a trie has all leaves or none.
     """
 
-    def __init__(self, leaves: np.ndarray, counts: np.ndarray, table: np.ndarray):
+    def __init__(self, leaves: np.ndarray, counts: np.ndarray, longest: int, base: ByteTable | ByteTrie):
+        self.longest, self.base = longest, base
         levels = []
-        for length in range(ORDER, DENSE, -1):
+        for length in range(longest, base.longest, -1):
             levels.append((length, leaves, counts))
-            shorter = np.sort(leaves % SYMBOLS**length)
-            first = _groups(shorter)
-            leaves, counts = shorter[first], np.diff(np.append(first, len(shorter)))
-        self.table = table
+            leaves, counts = _shorter(leaves, length)
         self.levels: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
         for length, leaves, counts in reversed(levels):
             first = _groups(leaves // SYMBOLS)
@@ -209,17 +228,17 @@ class ByteTrie:
             at = np.minimum(np.searchsorted(contexts, here), len(contexts) - 1)
             known = contexts[at] == here
             out[open_[known]] += escapes[at[known]]
-        out[open_] += self.table[codes[open_] % SYMBOLS ** (DENSE + 1)]
+        out[open_] += self.base.log_chance(codes[open_])
         return out
 
 
-def _leaf_logs(table):
+def _leaf_logs(short):
     """Arrow function: (end, key, n) sorted by the end of the context to (key, log), the log10 probability of each leaf."""
 
     def logs(ends: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(keys)
         keys, counts = keys[order], counts[order]
-        trie = ByteTrie(keys[counts > 0], counts[counts > 0], table.value)
+        trie = ByteTrie(keys[counts > 0], counts[counts > 0], ORDER, short.value)
         return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(trie.log_chance(keys))], ["key", "log"])
 
     def whole_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,19 +313,18 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     listed = texts.select("block", F.coalesce("row.learned", F.lit(False)).alias("learned"), "text")
     leaves = stage(listed.mapInArrow(_list_leaves, "block long, key long, n long"), "lm-leaves")
-    nearest = SYMBOLS ** (DENSE + 1)
-    short = leaves.where("n > 0").select((F.col("key") % (nearest * SYMBOLS)).alias("key")).distinct()
-    short = short.groupBy((F.col("key") % nearest).alias("key")).count().toArrow()
-    dense = np.zeros(nearest, np.int32)
-    dense[short["key"].to_numpy()] = short["count"].to_numpy()
-    table = spark.sparkContext.broadcast(log_table(dense))
+    nearest = SYMBOLS ** (SHORT + 1)
+    met = leaves.where("n > 0").select((F.col("key") % (nearest * SYMBOLS)).alias("key")).distinct()
+    met = met.groupBy((F.col("key") % nearest).alias("key")).count().orderBy("key").toArrow()
+    met = met["key"].to_numpy(), met["count"].to_numpy()
+    short = spark.sparkContext.broadcast(ByteTrie(*met, SHORT, ByteTable(*_shorter(met[0], SHORT))))
     leaf_logs = (
         leaves.groupBy("key")
         .agg(F.sum("n").alias("n"))
         .select(F.expr(f"key div {SYMBOLS} % {nearest}").alias("end"), "key", "n")
         .repartition("end")
         .sortWithinPartitions("end")
-        .mapInArrow(_leaf_logs(table), "key long, log double")
+        .mapInArrow(_leaf_logs(short), "key long, log double")
     )
     frequent = counts.where((F.col("kind") == WORD) & (F.col("n") * FREQUENT >= tokens)).select("key", "n").orderBy("key").toArrow()
     keys, n = (np.append(frequent[c].to_numpy(), last) for c, last in (("key", np.iinfo(np.int64).max), ("n", 0)))
