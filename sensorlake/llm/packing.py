@@ -20,8 +20,6 @@ repeated rows are packed each on its own; an empty input gives an empty result.
 from __future__ import annotations
 
 import bisect
-import functools
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -34,92 +32,22 @@ from pyspark.sql import types as T
 
 from sensorlake.llm.scratch import stage
 from sensorlake.llm.text_arrays import text_blocks
+from sensorlake.llm.tokens import document_ids, worker_tokenizer
 
 CAPACITY = 4096
 CLOSING_ID = 1
 
 
-class WordTokenizer:
-    """Token ids of whole texts, encoding each distinct word once.
-
-    For tokenizers that drop white space and never join words across it, the
-    ids of a text are those of its words in order.
-    """
-
-    MOST_KEPT = 250_000  # words known for good: the first met, which common ones are
-    BETWEEN = "\x01"  # stands between words that are encoded together
-
-    def __init__(self, tokenizer_json: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.between = self._encode(self.BETWEEN)
-        self.number: dict[bytes, int] = {}
-        self.ids, self.begin = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def _forget(self) -> None:
-        """Drop the words beyond ``MOST_KEPT``, the latest first."""
-        if len(self.number) > self.MOST_KEPT:
-            for _ in range(len(self.number) - self.MOST_KEPT):
-                self.number.popitem()
-            self.begin = self.begin[: self.MOST_KEPT + 1].copy()
-            self.ids = self.ids[: self.begin[-1]].copy()
-
-    def _learn(self, new: list[bytes]) -> None:
-        """Encode new words as one text, and cut its ids where the separator stands."""
-        texts = [w.decode("utf-8", "replace") for w in new]
-        joined = self._encode(f" {self.BETWEEN} ".join(texts))
-        cuts = np.flatnonzero(joined == self.between[0])
-        if len(self.between) == 1 and len(cuts) == len(new) - 1:
-            sizes = np.diff(np.concatenate([[-1], cuts, [len(joined)]])) - 1
-            ids = np.delete(joined, cuts)
-        else:  # a word holds the separator itself
-            each = [self._encode(t) for t in texts]
-            sizes, ids = np.array([len(x) for x in each]), np.concatenate(each)
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
-        self.ids = np.concatenate([self.ids, ids])
-        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(sizes)])
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The ids of each text, without special tokens."""
-        split = [t.split() for t in texts]
-        flat = [w for words in split for w in words]
-        if new := list(set(flat) - self.number.keys()):
-            self._learn(new)
-        which = np.fromiter(map(self.number.__getitem__, flat), np.int64, len(flat))
-        starts, sizes = self.begin[which], self.begin[which + 1] - self.begin[which]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.arange(total) + np.repeat(starts - (ends - sizes), sizes)]
-        after = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
-        self._forget()
-        return [ids[a:b] for a, b in zip(after[:-1], after[1:], strict=True)]
-
-
-@functools.lru_cache(maxsize=1)
-def _worker_tokenizer(tokenizer_json: str) -> WordTokenizer:
-    """One tokenizer for each worker process, so that later tasks find the words of earlier ones."""
-    return WordTokenizer(tokenizer_json)
-
-
 def _pieces(tokenizer_json: str, capacity: int, with_ids: bool):
     """Arrow function: (id, text) to the pieces of each document, ranked within task and length."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _worker_tokenizer(tokenizer_json)
+        tokenizer = worker_tokenizer(tokenizer_json)
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            for row, raw, offsets in text_blocks(batch.column(1), 1 << 22):
-                data = raw.tobytes()
-                texts = [data[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            for row, raw, offsets in text_blocks(batch.column(1), 1 << 20):
                 out: dict[str, list] = {k: [] for k in ("at", "piece", "start", "length", "crc", "rank", "ids")}
-                for k, ids in enumerate(tokenizer.encode(texts)):
-                    ids = np.append(ids, np.uint32(CLOSING_ID)).astype("<u4")
+                for k, ids in enumerate(document_ids(tokenizer, raw, offsets, CLOSING_ID)):
                     for piece, start in enumerate(range(0, len(ids), capacity)):
                         part_ids = ids[start : start + capacity]
                         n = len(part_ids)

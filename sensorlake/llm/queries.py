@@ -13,8 +13,10 @@ from sensorlake.llm.language_id import identify_language, train
 from sensorlake.llm.lm_score import score_texts
 from sensorlake.llm.mixing import mix_report
 from sensorlake.llm.near_dedup import near_duplicates
+from sensorlake.llm.ordered_packing import pack_in_order
 from sensorlake.llm.packing import pack_documents
 from sensorlake.llm.passage_dedup import remove_repeated_passages
+from sensorlake.llm.periodic_runs import periodic_runs
 from sensorlake.llm.quality import judge_documents
 from sensorlake.llm.secret_scan import scan_secrets
 
@@ -49,6 +51,31 @@ def pack_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(_table(spark, data_dir, "documents"), word_tokenizer(), with_ids=False)
 
 
+def pack_in_order_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in token sequences that keep the documents in order."""
+    return pack_in_order(_table(spark, data_dir, "documents"), word_tokenizer(), with_ids=False)
+
+
+def periodic_runs_report(docs: DataFrame) -> DataFrame:
+    """For every document the number of its periodic runs, the one with the most repeats, and digests of all runs and of the text without repeats.
+
+    Of equally many repeats the first run counts, then that of the smallest
+    period. The digest of the runs is over lines ``start,length,period``.
+    """
+    found = periodic_runs(docs)
+    rank = F.transform("runs", lambda r: F.struct((r.length / r.period).alias("repeats"), -r.start, -r.period, r.alias("run")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start.cast("string"), r.length.cast("string"), (r.period.cast("string"))))
+    lines = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.withColumn("most", F.array_max(rank)["run"]).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.*",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return near_duplicates(_table(spark, data_dir, "documents"))

@@ -7,6 +7,7 @@ array operations and not a Python loop over its words.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,6 +81,43 @@ def words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return mix(np.add.reduceat(value, starts)), counts
 
 
+def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first byte of each word, byte after it, words of each text)."""
+    solid = np.zeros(len(raw) + 2, bool)
+    np.logical_not(IS_SPACE[raw], out=solid[1:-1])
+    first, last = solid[1:-1] & ~solid[:-2], solid[1:-1] & ~solid[2:]
+    inner = offsets[1:-1]
+    inner = inner[(inner > 0) & (inner < len(raw))]  # words never span two texts
+    first[inner], last[inner - 1] = solid[inner + 1], solid[inner]
+    starts = np.flatnonzero(first)
+    return starts, np.flatnonzero(last) + 1, np.diff(np.searchsorted(starts, offsets))
+
+
+LANES = 8  # words up to 64 bytes are hashed 8 bytes at a time, all together
+BELOW = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
+
+
+def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word as it is written, never 0."""
+    padded = np.zeros((len(raw) // 8 + 2) * 8, np.uint8)
+    padded[: len(raw)] = raw
+    lanes, sizes = padded.view("<u8"), ends - starts
+    out = np.zeros(len(starts), np.uint64)
+    at = slice(None)
+    for lane in range(LANES):
+        first, left = starts[at] + 8 * lane, sizes[at] - 8 * lane
+        cell, shift = first >> 3, ((first & 7) << 3).astype(np.uint64)
+        value = (lanes[cell] >> shift) | (lanes[cell + 1] << (np.uint64(63) - shift) << np.uint64(1))
+        out[at] = mix(out[at] * BASE + (value & BELOW[np.minimum(left, 8)]) + np.minimum(left, 8).astype(np.uint64))
+        at = np.flatnonzero(sizes > 8 * lane + 8)
+        if not len(at):
+            break
+    for k in at[sizes[at] > 8 * LANES]:
+        out[k] = np.frombuffer(hashlib.blake2b(raw[starts[k] : ends[k]].tobytes(), digest_size=8).digest(), np.uint64)[0]
+    out[out == 0] = 1
+    return out
+
+
 def shingles(raw: np.ndarray, offsets: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """(distinct shingle hashes, text by text and sorted; where each text's begin) for runs of ``width`` words.
 
