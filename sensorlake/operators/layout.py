@@ -7,21 +7,24 @@ are split into ``f`` contiguous ranges of the clustering key and each range
 is sorted, so every file holds a sorted key range disjoint from the others
 (the one-column case of Z-ordering is exactly this range clustering).
 
-The ranges come from the key's minimum and maximum per partition, found in
-one aggregation; rows are then range-partitioned by (partition, range) and
-sorted within tasks. A large partition is therefore spread over several
+The ranges come from approximate quantiles of the key in each partition, found
+in one aggregation, so a few far-off keys do not crowd the others into one
+file; rows are then range-partitioned by (partition, range) and sorted within tasks. A large partition is therefore spread over several
 tasks. Adaptive execution sets the number of tasks by the size of the data,
 and can only merge adjacent ranges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators.merge import _insert_overwrite_partitions, in_partitions, partition_values
+from sensorlake.operators.merge import touched_partitions
+from sensorlake.sources.partitions import replace_partitions
+from sensorlake.sources.tables import written_once
 
 DEFAULT_MAX_ROWS_PER_FILE = 2_000_000
+QUANTILES = 200
 
 
 def cluster_plan(
@@ -37,7 +40,9 @@ def cluster_plan(
     table) no partition gets more files than it is read from.
     """
     p, k = partition_by, cluster_by
-    aggs = [F.count(F.lit(1)).alias("_rows"), F.min(k).alias("_kmin"), F.max(k).alias("_kmax")]
+    key = F.col(k).cast("double")
+    steps = [q / QUANTILES for q in range(1, QUANTILES)]
+    aggs = [F.count(F.lit(1)).alias("_rows"), F.percentile_approx(key, steps, 10 * QUANTILES).alias("_quantiles")]
     if cap_by_existing_files:
         aggs.append(F.countDistinct(F.col("_metadata.file_path")).alias("_files"))
     stats = df.groupBy(p).agg(*aggs)
@@ -45,14 +50,14 @@ def cluster_plan(
     if cap_by_existing_files:
         files = F.least(files, F.greatest(F.col("_files"), F.lit(1)))
     files = F.greatest(files, F.lit(1)).cast("long")
-    stats = stats.withColumn("_nfiles", files)
+
+    def cut(i: Column) -> Column:
+        return F.get("_quantiles", F.greatest(F.floor(i * QUANTILES / F.col("_nfiles")).cast("int") - 1, F.lit(0)))
+
+    cuts = F.when(F.col("_nfiles") > 1, F.transform(F.sequence(F.lit(1), F.col("_nfiles") - 1), cut))
+    stats = stats.withColumn("_nfiles", files).withColumn("_cuts", cuts).select(p, "_cuts")
     joined = df.join(stats, df[p].eqNullSafe(stats[p]), "left").drop(stats[p])
-    span = (F.col(k).cast("double") - F.col("_kmin").cast("double")) / (
-        F.col("_kmax").cast("double") - F.col("_kmin").cast("double") + F.lit(1.0)
-    )
-    bucket = F.when(F.col("_nfiles") <= 1, F.lit(0)).otherwise(
-        F.least(F.floor(span * F.col("_nfiles")), F.col("_nfiles") - 1)
-    )
+    bucket = F.when(F.col("_cuts").isNotNull(), F.size(F.filter("_cuts", lambda cut: cut < key)))
     bucketed = joined.withColumn("_bucket", F.coalesce(bucket, F.lit(0)).cast("long"))
     return (
         bucketed.repartitionByRange(F.col(p).asc_nulls_first(), F.col("_bucket"))
@@ -71,13 +76,13 @@ def compact_and_cluster(
 ) -> DataFrame:
     """Rewrite ``table`` (or only the partition values in ``partitions``) compacted and clustered.
 
-    Untouched partitions keep their files. The rewrite reads and overwrites
-    the same partitions, which dynamic partition overwrite stages before
-    replacing them.
+    Untouched partitions keep their files.
     """
     df = spark.table(table)
-    if partitions is not None:
-        df = in_partitions(df, partition_by, partition_values(partitions, partition_by))
-    arranged = cluster_plan(df, partition_by, cluster_by, max_rows_per_file)
-    _insert_overwrite_partitions(arranged, table, partition_by, rebalance=False)
+    if partitions is None:
+        replace_partitions(cluster_plan(df, partition_by, cluster_by, max_rows_per_file), table, partition_by, rebalance=False)
+        return spark.table(table)
+    with written_once(partitions.select(partition_by).distinct()) as chosen:
+        arranged = cluster_plan(touched_partitions(df, partition_by, chosen), partition_by, cluster_by, max_rows_per_file)
+        replace_partitions(arranged, table, partition_by, rebalance=False)
     return spark.table(table)

@@ -12,9 +12,9 @@ ambiguous. The source is counted per key with a window that shares the
 join's hash partitioning (no extra shuffle), and a filter raises an error
 from the executors as soon as such a pair is met, so nothing is written.
 
-``upsert`` stores the merge into a table partitioned by one column with
-dynamic partition overwrite: only partitions that receive or lose rows are
-rewritten, the rest keep their files.
+``upsert`` stores the merge into a table partitioned by one column: only
+partitions that receive or lose rows are read and written anew, the rest keep
+their files.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.sources.tables import partitioned_create
+from sensorlake.sources.partitions import replace_partitions
+from sensorlake.sources.tables import partitioned_create, written_once
 
 AMBIGUOUS_MERGE = "ambiguous merge: a target row matches more than one source row"
 
@@ -138,34 +139,6 @@ def merge_rows(target: DataFrame, source: DataFrame, on: Sequence[str] | str, wi
     return merged.unionByName(passthrough(target, "target")).unionByName(passthrough(src, "source"))
 
 
-def _set_conf(spark: SparkSession, key: str, value: str | None) -> None:
-    if value is None:
-        spark.conf.unset(key)
-    else:
-        spark.conf.set(key, value)
-
-
-def _insert_overwrite_partitions(df: DataFrame, table: str, partition_by: str, rebalance: bool = True) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite).
-
-    With ``rebalance`` rows are first clustered by the partition column, so
-    each partition gets a few files rather than one per task; adaptive
-    execution splits a partition that is too large for one task.
-    """
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        ordered = df.select(*spark.table(table).columns)
-        if rebalance:
-            ordered = ordered.hint("rebalance", partition_by)
-        ordered.write.insertInto(table, overwrite=True)
-    finally:
-        _set_conf(spark, key, previous)
-    spark.catalog.refreshTable(table)
-
-
 def partition_values(df: DataFrame, column: str) -> list:
     """Distinct values of a partition column: at most one per table partition.
 
@@ -199,32 +172,30 @@ def in_partitions(df: DataFrame, column: str, values: list) -> DataFrame:
     return df.where(cond)
 
 
-def _partition_literal(value) -> str:
-    """A SQL literal for a value from :func:`partition_values`."""
-    if value is None:
-        return "null"
-    if isinstance(value, str):
-        return "'" + value.replace("'", "''") + "'"
-    if isinstance(value, dt.datetime):
-        return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
-    if isinstance(value, dt.date):
-        return f"DATE '{value.isoformat()}'"
-    return repr(value)
+def touched_partitions(target: DataFrame, partition_by: str, touched: DataFrame) -> DataFrame:
+    """Rows of ``target`` in the partitions that ``touched``, a stored table, names; null included.
+
+    The values never leave the executors' plan: the scan of ``target`` is
+    pruned to them while the query runs.
+    """
+    p = partition_by
+    named = touched.groupBy(p).agg(F.count(F.lit(1)).alias("_n")).where("_n > 0").select(p)  # a filter makes pruning worth it
+    rows = target.join(named, p, "left_semi").select(*target.columns)
+    if touched.where(F.col(p).isNull()).isEmpty():
+        return rows
+    return rows.unionByName(target.where(F.col(p).isNull()))
 
 
-def _write_partitions(df: DataFrame, table: str, partition_by: str, cluster_by: str | None) -> None:
-    """Overwrite the partitions in ``df``, clustered and sorted by ``cluster_by`` when given."""
+def write_merged(merged: DataFrame, table: str, partition_by: str, cluster_by: str | None = None, touched: DataFrame | None = None) -> None:
+    """Replace the partitions of ``merged``, clustered and sorted by ``cluster_by`` when given."""
     if cluster_by is None:
-        _insert_overwrite_partitions(df, table, partition_by)
+        replace_partitions(merged, table, partition_by, touched)
         return
     from sensorlake.operators.layout import cluster_plan
 
-    cached = df.persist()
-    try:
-        arranged = cluster_plan(cached, partition_by, cluster_by, cap_by_existing_files=False)
-        _insert_overwrite_partitions(arranged, table, partition_by, rebalance=False)
-    finally:
-        cached.unpersist()
+    with written_once(merged) as rows:
+        arranged = cluster_plan(rows, partition_by, cluster_by, cap_by_existing_files=False)
+        replace_partitions(arranged, table, partition_by, touched, rebalance=False)
 
 
 def upsert(
@@ -237,13 +208,11 @@ def upsert(
     """Upsert ``source`` into ``table`` with :func:`merge_rows` semantics.
 
     Creates the table, partitioned by ``partition_by``, when it is absent.
-    Otherwise only partitions holding matched or inserted rows are
-    rewritten. When the partition column is part of the key, those are
-    exactly the source's partition values, and the target scan is pruned to
-    them when the query is planned (the list is bounded by the number of
-    table partitions); otherwise the target rows' old partitions are found
-    first and partitions left empty are dropped. An ambiguous match raises
-    before anything is committed, leaving the table unchanged.
+    Otherwise only partitions holding matched or inserted rows are read and
+    rewritten. When the partition column is part of the key, those are the
+    partitions of the source; otherwise the old partitions of matched rows
+    are found first, and partitions left empty are dropped. An ambiguous
+    match raises before anything is committed, leaving the table unchanged.
 
     With ``cluster_by``, every rewritten partition (or the new table) is
     written as files with sorted, disjoint ranges of that column, so no
@@ -252,35 +221,16 @@ def upsert(
     spark = source.sparkSession
     if not spark.catalog.tableExists(table):
         return partitioned_create(source, table, partition_by, cluster_by)
-    target = spark.table(table)
-    src = align_to(source, target).persist()
-    try:
-        p = partition_by
+    target, p = spark.table(table), partition_by
+    with written_once(align_to(source, target)) as src:
         if not isinstance(on, str) and p in on:
-            scope = in_partitions(target, p, partition_values(src, p))
-            _write_partitions(merge_rows(scope, src, on), table, p, cluster_by)
+            write_merged(merge_rows(touched_partitions(target, p, src), src, on), table, p, cluster_by)
             return spark.table(table)
         # Partition column outside the key: a matched row may leave its partition.
         if isinstance(on, str):
             matched = target.alias("target").join(src.alias("source"), F.expr(on), "left_semi")
         else:
-            key_rows = src.where(_all_not_null(on)).select(*on).distinct()
-            matched = target.join(key_rows, list(on), "left_semi")
-        old_parts = matched.select(p)
-        touched_values = partition_values(src.select(p).union(old_parts), p)
-        scope = in_partitions(target, p, touched_values)
-        # Partitions that keep rows: those receiving source rows, and those
-        # holding target rows that no source row matches.
-        if isinstance(on, str):
-            unmatched = scope.alias("target").join(src.alias("source"), F.expr(on), "left_anti").select(p)
-        else:
-            unmatched = scope.join(key_rows, list(on), "left_anti").select(p)
-        remaining = set(partition_values(src.select(p).union(unmatched), p))
-        _write_partitions(merge_rows(scope, src, on), table, p, cluster_by)
-        for v in touched_values:
-            if v not in remaining:
-                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({p} = {_partition_literal(v)})")
-        spark.catalog.refreshTable(table)
+            matched = target.join(src.where(_all_not_null(on)).select(*on).distinct(), list(on), "left_semi")
+        with written_once(src.select(p).union(matched.select(p)).distinct()) as touched:
+            write_merged(merge_rows(touched_partitions(target, p, touched), src, on), table, p, cluster_by, touched)
         return spark.table(table)
-    finally:
-        src.unpersist()

@@ -25,13 +25,14 @@ from pyspark.sql import types as T
 from sensorlake.functions import MICROS_PER_DAY, utc_day
 from sensorlake.operators.dedup import latest_per_key
 from sensorlake.operators.enrich import enrich_join, one_registration_per_sensor, stamp_ingestion_time
-from sensorlake.operators.merge import _insert_overwrite_partitions, instant, upsert
+from sensorlake.operators.merge import instant, upsert
 from sensorlake.operators.registrations import REGISTRATION, refreshed_dimension, relabelled
 from sensorlake.operators.robust import ensure_checkpoint_dir
 from sensorlake.operators.summary import GOLD_COLUMNS, daily_summary
 from sensorlake.operators.validate import quarantine, valid_timed_readings
 from sensorlake.sources.json_scan import json_array_scan
 from sensorlake.sources.landing import landing_rejects, parse_landing
+from sensorlake.sources.partitions import replace_partitions
 from sensorlake.sources.tables import (
     Lakehouse,
     create_table,
@@ -223,7 +224,7 @@ def silver_relabel(spark: SparkSession, lake: Lakehouse, files: DataFrame, run_t
     Only partitions of sensors with outdated labels are rewritten.
     """
     changed = relabelled(spark.table(lake.silver), files, _utc(run_time))
-    _insert_overwrite_partitions(changed, lake.silver, "sensor_id")
+    replace_partitions(changed, lake.silver, "sensor_id")
     return spark.table(lake.silver).select(*SILVER_COLUMNS)
 
 

@@ -10,11 +10,15 @@ otherwise under the warehouse directory.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.sources.partitions import add_partitions, children, current_partitions, quoted, replace_partitions
+
 LAYERS = ("dimensions", "bronze", "silver", "gold")
 
 
@@ -88,12 +92,11 @@ class Lakehouse:
         """Register layer tables that exist on storage but not in this session's catalog.
 
         A new application with an in-memory catalog starts without tables;
-        this re-registers each one over the folder committed last (schema and
-        partition columns are read from the files and folder names) and
-        recovers its partitions, so jobs resume instead of loading again. A
-        folder whose first write never committed is ignored. Returns the
-        names attached. Needs ``root``; a persistent metastore makes it
-        unnecessary.
+        this re-registers each one over the folder committed last, with the
+        newest committed version of every partition, so jobs resume instead
+        of loading again. A folder whose first write never committed is
+        ignored. Returns the names attached. Needs ``root``; a persistent
+        metastore makes it unnecessary.
         """
         if not self.root:
             raise ValueError("attach needs a lakehouse with a root folder")
@@ -106,9 +109,8 @@ class Lakehouse:
             path = committed_folder(spark, f"{self.root.rstrip('/')}/{ns}.db", table)
             if path is None:
                 continue
-            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-            if spark.sql(f"DESCRIBE TABLE {name}").where("col_name = '# Partition Information'").count():
-                spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            if not _register(spark, name, path):
+                continue
             attached.append(name)
         return attached
 
@@ -123,17 +125,34 @@ class Lakehouse:
 def shared_scratch_root(spark: SparkSession) -> str:
     """The cluster's shared folder for written intermediate tables.
 
-    This is ``spark.checkpoint.dir`` as the session names it, falling back
-    to the warehouse directory, which is shared storage on a cluster.
+    This is ``spark.checkpoint.dir`` as the session names it. Only a session
+    on one machine may leave it unset; it then uses the warehouse directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
+@contextmanager
+def written_once(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` as a table in the shared scratch folder, for as long as the block runs.
+
+    Whatever reads it several times computes it once, and a lost executor
+    costs no recomputation.
+    """
+    spark = df.sparkSession
+    folder = f"{shared_scratch_root(spark)}/sensorlake/once-{uuid.uuid4().hex}"
+    try:
+        df.write.mode("errorifexists").parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def fresh_lakehouse(spark: SparkSession, prefix: str = "run") -> Lakehouse:
     """A lakehouse with a new, unused environment name under the shared scratch root."""
     env = f"{prefix}_{uuid.uuid4().hex[:12]}"
@@ -164,6 +183,29 @@ def committed_folder(spark: SparkSession, namespace_folder: str, table: str) ->
     return max(found)[1] if found else None
 
 
+SCHEMA = "_schema"
+
+
+def _register(spark: SparkSession, name: str, folder: str) -> bool:
+    """Register the table stored in ``folder``; false if nothing there tells its columns.
+
+    A partitioned table keeps its columns beside its files, in ``_schema/<partition column>``,
+    as it has no file at all while it is empty.
+    """
+    kept = children(spark, f"{folder}/{SCHEMA}")
+    if kept:
+        columns = spark.read.parquet(f"{folder}/{SCHEMA}/{kept[0]}").schema
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
+        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (`{unquote(kept[0])}`) LOCATION {quoted(folder)}")
+    elif all(child.startswith(("_", ".")) for child in children(spark, folder)):
+        return False
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {quoted(folder)}")
+    if places := current_partitions(spark, folder):
+        add_partitions(spark, name, places)
+    return True
+
+
 def create_table(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder and register it as table ``name`` once the write has committed.
 
@@ -171,8 +213,11 @@ def create_table(df: DataFrame, name: str, partition_by: str | None = None) -> D
     the way of the next attempt.
     """
     spark = df.sparkSession
-    writer = df.write.format("parquet").mode("errorifexists").option("path", _new_folder(spark, name))
+    folder = _new_folder(spark, name)
+    writer = df.write.format("parquet").mode("errorifexists").option("path", folder)
     (writer.partitionBy(partition_by) if partition_by else writer).saveAsTable(name)
+    if partition_by:
+        spark.createDataFrame([], spark.table(name).schema).write.parquet(f"{folder}/{SCHEMA}/{quote(partition_by, safe='')}")
     return spark.table(name)
 
 
@@ -232,17 +277,11 @@ def partitioned_create(df: DataFrame, name: str, partition_by: str, cluster_by:
 def partitioned_replace(df: DataFrame, name: str, partition_by: str) -> DataFrame:
     """Replace a partitioned table, or create it, with exactly the rows of ``df``.
 
-    The rows are written whole to a new table first, so a failed write leaves
-    the old one as it was; then the new table takes the name. The old table
-    stays under ``<name>__before_<id>`` for you to drop.
+    The rows are written whole before the table is pointed at them, so a
+    failed write leaves the old rows. The columns stay those of the table.
     """
     spark = df.sparkSession
-    mark = uuid.uuid4().hex[:12]
-    new = f"{name}__{mark}"
-    arranged = df.hint("rebalance", partition_by)
-    path = _new_folder(spark, name)
-    arranged.write.format("parquet").mode("errorifexists").option("path", path).partitionBy(partition_by).saveAsTable(new)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} RENAME TO {name}__before_{mark}")
-    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    if not spark.catalog.tableExists(name):
+        return partitioned_create(df, name, partition_by)
+    replace_partitions(df, name, partition_by, touched=spark.table(name))
     return spark.table(name).select(*df.columns)
