@@ -32,22 +32,22 @@ def cluster_plan(
     partition_by: str,
     cluster_by: str,
     max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE,
-    cap_by_existing_files: bool = True,
+    source_file: str | None = None,
 ) -> DataFrame:
     """Rows of ``df`` arranged for writing: ranged by (partition, bucket), sorted by key.
 
-    With ``cap_by_existing_files`` (``df`` must then be a scan of a file
-    table) no partition gets more files than it is read from.
+    With ``source_file``, a column that names the file of each row and is
+    not written, no partition gets more files than it is read from.
     """
     p, k = partition_by, cluster_by
     key = F.col(k).cast("double")
     steps = [q / QUANTILES for q in range(1, QUANTILES)]
     aggs = [F.count(F.lit(1)).alias("_rows"), F.percentile_approx(key, steps, 10 * QUANTILES).alias("_quantiles")]
-    if cap_by_existing_files:
-        aggs.append(F.countDistinct(F.col("_metadata.file_path")).alias("_files"))
+    if source_file:
+        aggs.append(F.countDistinct(source_file).alias("_files"))
     stats = df.groupBy(p).agg(*aggs)
     files = F.ceil(F.col("_rows") / F.lit(max_rows_per_file))
-    if cap_by_existing_files:
+    if source_file:
         files = F.least(files, F.greatest(F.col("_files"), F.lit(1)))
     files = F.greatest(files, F.lit(1)).cast("long")
 
@@ -62,7 +62,7 @@ def cluster_plan(
     return (
         bucketed.repartitionByRange(F.col(p).asc_nulls_first(), F.col("_bucket"))
         .sortWithinPartitions(F.col(p).asc_nulls_first(), F.col("_bucket"), F.col(k))
-        .select(*df.columns)
+        .select(*[c for c in df.columns if c != source_file])
     )
 
 
@@ -78,11 +78,21 @@ def compact_and_cluster(
 
     Untouched partitions keep their files.
     """
-    df = spark.table(table)
+    df = spark.table(table).withColumn("_file", F.col("_metadata.file_path"))
     if partitions is None:
-        replace_partitions(cluster_plan(df, partition_by, cluster_by, max_rows_per_file), table, partition_by, rebalance=False)
+        arranged = cluster_plan(df, partition_by, cluster_by, max_rows_per_file, "_file")
+        replace_partitions(arranged, table, partition_by, rebalance=False)
         return spark.table(table)
     with written_once(partitions.select(partition_by).distinct()) as chosen:
-        arranged = cluster_plan(touched_partitions(df, partition_by, chosen), partition_by, cluster_by, max_rows_per_file)
-        replace_partitions(arranged, table, partition_by, rebalance=False)
+        if not chosen.isEmpty():
+            arranged = cluster_plan(touched_partitions(df, partition_by, chosen), partition_by, cluster_by, max_rows_per_file, "_file")
+            replace_partitions(arranged, table, partition_by, rebalance=False)
     return spark.table(table)
+
+
+def scattered_partitions(spark: SparkSession, table: str, partition_by: str, max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> DataFrame:
+    """Partition values of ``table`` that lie in more files than their rows need."""
+    files = spark.table(table).groupBy(partition_by).agg(
+        F.count(F.lit(1)).alias("_rows"), F.countDistinct("_metadata.file_path").alias("_files")
+    )
+    return files.where(F.col("_files") > F.ceil(F.col("_rows") / max_rows_per_file)).select(partition_by)

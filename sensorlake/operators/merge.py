@@ -194,7 +194,7 @@ def write_merged(merged: DataFrame, table: str, partition_by: str, cluster_by: s
     from sensorlake.operators.layout import cluster_plan
 
     with written_once(merged) as rows:
-        arranged = cluster_plan(rows, partition_by, cluster_by, cap_by_existing_files=False)
+        arranged = cluster_plan(rows, partition_by, cluster_by)
         replace_partitions(arranged, table, partition_by, touched, rebalance=False)
 
 

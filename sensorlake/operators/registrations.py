@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.operators.enrich import stamp_ingestion_time
@@ -31,6 +31,35 @@ def current_registrations(files: DataFrame) -> DataFrame:
     return last.select("sensor_id", *[f"last.{c}" for c in (*LABELS, "installed_at")])
 
 
+def registration_history(files: DataFrame) -> DataFrame:
+    """One row per sensor and period with the same labels: ``sensor_id, <labels>, valid_from, valid_to``.
+
+    A registration holds from its file's arrival until the sensor's next one;
+    of several that arrive together only the last counts. One that repeats the
+    labels before it continues their period. ``valid_to`` is null for the last.
+    """
+    rows = json_array_scan(files, REGISTRATION, ("arrived_at", "file_name", "place")).where("sensor_id is not null")
+    last = rows.groupBy("sensor_id", "arrived_at").agg(F.max(F.struct("file_name", "place", *LABELS)).alias("last"))
+    by_arrival = Window.partitionBy("sensor_id").orderBy("valid_from")
+    labels = F.struct(*LABELS)
+    changed = last.select("sensor_id", *[f"last.{c}" for c in LABELS], F.col("arrived_at").alias("valid_from"))
+    changed = changed.withColumn("before", F.lag(labels).over(by_arrival)).where(~labels.eqNullSafe(F.col("before"))).drop("before")
+    return changed.withColumn("valid_to", F.lead("valid_from").over(by_arrival))
+
+
+def enrich_as_of(readings: DataFrame, history: DataFrame) -> DataFrame:
+    """Readings with the labels that :func:`registration_history` has for their sensor at their time.
+
+    Readings without a registration at that time drop out. Periods of a sensor
+    never overlap, so no reading is repeated. The join is on the sensor: the
+    planner broadcasts a small history, and splits a busy sensor otherwise.
+    """
+    periods = history.select(F.col("sensor_id").try_cast("int").alias("sensor_id"), *LABELS, "valid_from", "valid_to")
+    r, h = readings.alias("r"), periods.alias("h")
+    valid = (F.col("h.valid_from") <= F.col("r.timestamp")) & (F.col("h.valid_to").isNull() | (F.col("r.timestamp") < F.col("h.valid_to")))
+    return r.join(h, (F.col("r.sensor_id") == F.col("h.sensor_id")) & valid).select("r.*", *[f"h.{c}" for c in LABELS])
+
+
 def refreshed_dimension(dimension: DataFrame, files: DataFrame) -> DataFrame:
     """The dimension after merging the current registrations into it by sensor.
 

@@ -25,14 +25,15 @@ from pyspark.sql import types as T
 from sensorlake.functions import MICROS_PER_DAY, utc_day
 from sensorlake.operators.dedup import latest_per_key
 from sensorlake.operators.enrich import enrich_join, one_registration_per_sensor, stamp_ingestion_time
-from sensorlake.operators.merge import instant, upsert
-from sensorlake.operators.registrations import REGISTRATION, refreshed_dimension, relabelled
+from sensorlake.operators.layout import compact_and_cluster, scattered_partitions
+from sensorlake.operators.merge import align_to, instant, merge_rows, touched_partitions, upsert
+from sensorlake.operators.registrations import REGISTRATION, enrich_as_of, refreshed_dimension, registration_history, relabelled
 from sensorlake.operators.robust import ensure_checkpoint_dir
 from sensorlake.operators.summary import GOLD_COLUMNS, daily_summary
 from sensorlake.operators.validate import quarantine, valid_timed_readings
 from sensorlake.sources.json_scan import json_array_scan
 from sensorlake.sources.landing import landing_rejects, parse_landing
-from sensorlake.sources.partitions import replace_partitions
+from sensorlake.sources.partitions import is_committed, next_change, replace_partitions
 from sensorlake.sources.tables import (
     Lakehouse,
     create_table,
@@ -40,6 +41,7 @@ from sensorlake.sources.tables import (
     load_overwrite,
     partitioned_create,
     partitioned_replace,
+    written_once,
 )
 
 SILVER_KEY = ("sensor_id", "timestamp")
@@ -94,6 +96,15 @@ def dimension_refresh(spark: SparkSession, lake: Lakehouse, files: DataFrame) ->
     return load_overwrite(refreshed_dimension(spark.table(lake.sensor_config), files), lake.sensor_config)
 
 
+def dimension_history(spark: SparkSession, lake: Lakehouse, files: DataFrame) -> DataFrame:
+    """Write every sensor's labels with the period they were valid in, from all registration files.
+
+    Files that do not parse are recorded in the registration-rejects table.
+    """
+    load_overwrite(landing_rejects(files), lake.registration_rejects)
+    return load_overwrite(registration_history(files), lake.sensor_history)
+
+
 def _append(df: DataFrame, table: str) -> None:
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
@@ -218,6 +229,19 @@ def silver_rebuild_from_bronze(
     return partitioned_replace(silver_source(bronze, dimension, _utc(run_time)), lake.silver, "sensor_id")
 
 
+def silver_as_of_registration(
+    spark: SparkSession, lake: Lakehouse, bronze: DataFrame, files: DataFrame, run_time: dt.datetime
+) -> DataFrame:
+    """Build silver with every reading labelled by the registration that was valid when it was taken.
+
+    A later registration relabels no earlier reading. The history behind the
+    labels is stored as well.
+    """
+    latest = latest_per_key(valid_timed_readings(bronze)).select("sensor_id", "timestamp", "value")
+    labelled = stamp_ingestion_time(enrich_as_of(latest, dimension_history(spark, lake, files)), _utc(run_time))
+    return partitioned_replace(labelled.select(*SILVER_COLUMNS), lake.silver, "sensor_id")
+
+
 def silver_relabel(spark: SparkSession, lake: Lakehouse, files: DataFrame, run_time: dt.datetime) -> DataFrame:
     """Bring the names, types and units in silver up to date with registration files.
 
@@ -273,9 +297,12 @@ def gold_refresh(spark: SparkSession, lake: Lakehouse, silver: DataFrame) -> Dat
     """Recompute the summary of all silver and merge it into gold by (sensor_id, date).
 
     Every date the summary touches is rewritten compacted and clustered by
-    sensor in the same write; other dates keep their files.
+    sensor in the same write. Of the other dates only those that lie in more
+    files than they need are compacted.
     """
-    return _merge_gold_days(spark, lake, gold_source(silver))
+    _merge_gold_days(spark, lake, gold_source(silver))
+    scattered = scattered_partitions(spark, lake.gold, "date")
+    return compact_and_cluster(spark, lake.gold, partitions=scattered).select(*GOLD_COLUMNS)
 
 
 def gold_incremental_days(spark: SparkSession, lake: Lakehouse, silver: DataFrame, since: dt.datetime) -> DataFrame:
@@ -300,6 +327,72 @@ def _recompute_days(spark: SparkSession, lake: Lakehouse, timed: DataFrame, touc
     return _merge_gold_days(spark, lake, gold_source(rows))
 
 
+def _merge_and_log_changes(spark: SparkSession, lake: Lakehouse, source: DataFrame) -> None:
+    """Upsert readings into silver and append what that inserts or changes to the log of reading changes.
+
+    The log is written first and names the change of silver it belongs to, so
+    entries of a merge that never took place can be told from the others.
+    """
+    if not spark.catalog.tableExists(lake.silver):
+        partitioned_create(source.where("false"), lake.silver, "sensor_id")
+    silver = spark.table(lake.silver)
+    with written_once(align_to(source, silver)) as src:
+        merged = merge_rows(touched_partitions(silver, "sensor_id", src), src, SILVER_KEY, with_origin=True)
+        with written_once(merged) as rows:
+            change = next_change(spark, lake.silver)
+            other_value = (F.col("_origin") == "matched") & ~F.col("value").eqNullSafe(F.col("_old_value"))
+            changed = rows.where((F.col("_origin") == "source") | other_value).select(
+                *SILVER_KEY,
+                (F.col("_origin") == "source").alias("inserted"),
+                F.col("_old_value").alias("old_value"),
+                F.col("value").alias("new_value"),
+                F.lit(change).alias("change"),
+            )
+            _append(changed, lake.reading_changes)
+            replace_partitions(rows.select(*silver.columns), lake.silver, "sensor_id", folder=change)
+
+
+def gold_from_changes(
+    spark: SparkSession, lake: Lakehouse, bronze: DataFrame, dimension: DataFrame, run_time: dt.datetime
+) -> DataFrame:
+    """Refresh silver, and bring gold up to date for the sensor-days on which that changed a reading.
+
+    Every inserted reading and every other value is logged. The sensor-days in
+    the log are summarised anew, from the partitions and times they lie in;
+    recomputing them keeps extremes and non-finite values right, and makes the
+    step repeatable. Changes of a run that stopped after silver are carried by
+    the next one. Returns one row per such sensor-day: how many readings were
+    inserted and replaced, the mean before, and the figures now.
+    """
+    _merge_and_log_changes(spark, lake, silver_source(bronze, dimension, _utc(run_time)))
+    log = spark.table(lake.reading_changes)
+    if not spark.catalog.tableExists(lake.carried_changes):
+        load_overwrite(spark.createDataFrame([], "change string"), lake.carried_changes)
+    logged = log.select("change").distinct().join(spark.table(lake.carried_changes), "change", "left_anti")
+    pending = [r.change for r in logged.collect() if is_committed(spark, r.change)]  # one for each run not carried yet
+    days = log.where(F.col("change").isin(pending)).groupBy("sensor_id", utc_day(F.col("timestamp")).alias("date")).agg(
+        F.count_if("inserted").alias("inserted"), F.count_if(~F.col("inserted")).alias("replaced")
+    )
+    if not spark.catalog.tableExists(lake.gold):
+        gold_initial_build(spark, lake, spark.table(lake.silver).where("false"))
+    figures = [c for c in GOLD_COLUMNS if c not in GOLD_KEY]
+    before = spark.table(lake.gold).groupBy(*GOLD_KEY).agg(F.max("average_temperature").alias("old_average"))
+    with written_once(days.join(before, list(GOLD_KEY), "left")) as changed:
+        span = changed.agg(F.unix_micros(F.min("date")).alias("first"), F.unix_micros(F.max("date")).alias("last")).first()
+        if span.first is not None:
+            timed = touched_partitions(spark.table(lake.silver), "sensor_id", changed).where(
+                F.col("timestamp").between(F.timestamp_micros(F.lit(span.first)), F.timestamp_micros(F.lit(span.last + MICROS_PER_DAY - 1)))
+            )
+            touched = changed.select("sensor_id", F.col("date").alias("_day"))
+            _recompute_days(spark, lake, timed.withColumn("_day", utc_day(F.col("timestamp"))), touched)
+        now = spark.table(lake.gold).select(*GOLD_COLUMNS)
+        report = changed.join(now, list(GOLD_KEY)).select(*GOLD_KEY, "inserted", "replaced", "old_average", *figures)
+        load_overwrite(report, lake.changed_days)
+    if pending:
+        _append(spark.createDataFrame([(c,) for c in pending], "change string"), lake.carried_changes)
+    return spark.table(lake.changed_days)
+
+
 def gold_backfill_range(
     spark: SparkSession, lake: Lakehouse, silver: DataFrame, first_day: dt.datetime, last_day: dt.datetime
 ) -> DataFrame:

@@ -281,6 +281,17 @@ def silver_rebuild_from_bronze_query(spark: SparkSession, data_dir: str, run_tim
     return layers.silver_rebuild_from_bronze(spark, lake, _raw(spark, data_dir), _dim(spark, data_dir), run_time)
 
 
+def silver_as_of_registration_query(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
+    """Silver built so that renamed and re-configured sensors keep their history."""
+    lake = _lake(spark, "asof")
+    return layers.silver_as_of_registration(spark, lake, _raw(spark, data_dir), _registrations(spark, data_dir), run_time)
+
+
+def dimension_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which a sensor kept its name, type and unit."""
+    return layers.dimension_history(spark, _lake(spark, "history"), _registrations(spark, data_dir))
+
+
 def silver_relabel_query(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
     """Silver with the names, types and units of the current registrations."""
     lake = _lake(spark, "relabel")
@@ -327,6 +338,14 @@ def gold_incremental_days_query(spark: SparkSession, data_dir: str) -> DataFrame
     return out.select(*summary.GOLD_COLUMNS)
 
 
+def gold_from_changes_query(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
+    """The sensor-days that a refresh of silver changes, with their gold figures before and after."""
+    lake = _lake(spark, "changes")
+    _stage(_silver(spark, data_dir), lake.silver, "sensor_id")
+    layers.gold_initial_build(spark, lake, spark.table(lake.silver))
+    return layers.gold_from_changes(spark, lake, _raw(spark, data_dir), _dim(spark, data_dir), run_time)
+
+
 def gold_backfill_range_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after recomputing a range of days from silver."""
     lake = _staged_gold(spark, data_dir, "gold")

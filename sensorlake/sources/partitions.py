@@ -13,6 +13,8 @@ lists what no longer serves the table, for a storage policy of yours to remove.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 CHANGES, TOUCHED, COMMITTED = "_changes", "_touched", "_SUCCESS"
 AT_ONCE = 500  # partitions added by one statement
+MOVES_AT_ONCE = 8  # statements that each point one partition at its new folder
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -64,10 +67,12 @@ def _change(spark: SparkSession, folder: str) -> tuple[list[str], list[str]]:
 def next_change(spark: SparkSession, table: str) -> str:
     """The folder for the next change of a table. One writer at a time is assumed."""
     changes = f"{table_folder(spark, table)}/{CHANGES}"
-    return f"{changes}/{max(map(int, children(spark, changes)), default=0) + 1:08d}"
+    last = max((int(name.split("-")[0]) for name in children(spark, changes)), default=0)
+    return f"{changes}/{last + 1:08d}-{uuid.uuid4().hex[:8]}"
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether the write of a change has finished."""
     return COMMITTED in children(spark, folder)
 
 
@@ -91,9 +96,9 @@ def replace_partitions(
     rows.write.mode("append").partitionBy(partition_by).parquet(folder)
     written, emptied = _change(spark, folder)
     known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    for name in written:
-        if name in known:
-            spark.sql(f"ALTER TABLE {table} {_spec(name)} SET LOCATION {quoted(f'{folder}/{name}')}")
+    moves = [f"ALTER TABLE {table} {_spec(name)} SET LOCATION {quoted(f'{folder}/{name}')}" for name in written if name in known]
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        list(pool.map(spark.sql, moves))
     add_partitions(spark, table, {name: f"{folder}/{name}" for name in written if name not in known})
     for name in emptied:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {_spec(name)}")

@@ -43,6 +43,10 @@ class Lakehouse:
     def registration_rejects(self) -> str:
         return self.table("dimensions", "registration_rejects")
 
+    @property
+    def sensor_history(self) -> str:
+        return self.table("dimensions", "sensor_history")
+
     @property
     def bronze(self) -> str:
         return self.table("bronze", "sensor_data")
@@ -67,6 +71,18 @@ class Lakehouse:
     def silver(self) -> str:
         return self.table("silver", "sensor_data")
 
+    @property
+    def reading_changes(self) -> str:
+        return self.table("silver", "reading_changes")
+
+    @property
+    def carried_changes(self) -> str:
+        return self.table("gold", "carried_changes")
+
+    @property
+    def changed_days(self) -> str:
+        return self.table("gold", "changed_days")
+
     @property
     def gold(self) -> str:
         return self.table("gold", "daily_sensor_summary")
@@ -76,6 +92,7 @@ class Lakehouse:
         return [
             self.sensor_config,
             self.registration_rejects,
+            self.sensor_history,
             self.bronze,
             self.landing_rejects,
             self.file_log,
@@ -84,6 +101,9 @@ class Lakehouse:
             self.silver,
             self.table("silver", "high_water"),
             self.table("silver", "latest_readings"),
+            self.reading_changes,
+            self.carried_changes,
+            self.changed_days,
             self.gold,
             self.table("gold", "streamed_daily_summary"),
         ]
@@ -270,7 +290,7 @@ def partitioned_create(df: DataFrame, name: str, partition_by: str, cluster_by:
     else:
         from sensorlake.operators.layout import cluster_plan
 
-        arranged = cluster_plan(df, partition_by, cluster_by, cap_by_existing_files=False)
+        arranged = cluster_plan(df, partition_by, cluster_by)
     return create_table(arranged, name, partition_by).select(*df.columns)
 
 
