@@ -31,8 +31,9 @@ from sensorlake.operators.registrations import REGISTRATION, enrich_as_of, refre
 from sensorlake.operators.robust import ensure_checkpoint_dir
 from sensorlake.operators.summary import GOLD_COLUMNS, daily_summary
 from sensorlake.operators.validate import quarantine, valid_timed_readings
+from sensorlake.sources.bulk_json import array_objects, array_records
 from sensorlake.sources.json_scan import json_array_scan
-from sensorlake.sources.landing import landing_rejects, parse_landing
+from sensorlake.sources.landing import BRONZE_COLUMNS, document_rejects, document_rows, landing_documents, landing_rejects, parse_documents
 from sensorlake.sources.partitions import is_committed, next_change, replace_partitions
 from sensorlake.sources.tables import (
     Lakehouse,
@@ -140,9 +141,12 @@ def bronze_append_new_files(spark: SparkSession, lake: Lakehouse, landing: DataF
     A log names every file twice: when its load begins and when its rows and
     rejects are stored. Files that an earlier run began but did not finish are
     looked up in both tables, whose appends are all or nothing, and only the
-    part still missing is added; otherwise bronze itself is not read. Files
-    without a name are skipped.
+    part still missing is added; otherwise bronze itself is not read. Each
+    file is parsed once. A file without a name is loaded under one made from
+    its arrival time and content.
     """
+    made_name = F.concat(F.lit("unnamed-"), F.sha2(F.concat_ws(" ", F.unix_micros("arrived_at"), "content"), 256))
+    landing = landing.withColumn("file_name", F.coalesce("file_name", made_name))
     if not (spark.catalog.tableExists(lake.bronze) and spark.catalog.tableExists(lake.file_log)):
         _start_file_log(spark, lake)
     log = spark.table(lake.file_log)
@@ -150,7 +154,6 @@ def bronze_append_new_files(spark: SparkSession, lake: Lakehouse, landing: DataF
     ensure_checkpoint_dir(spark)
     names = (
         landing.select("file_name")
-        .where("file_name is not null")
         .distinct()
         .join(begun, "file_name", "left")
         .where("loaded is null or not loaded")
@@ -159,16 +162,32 @@ def bronze_append_new_files(spark: SparkSession, lake: Lakehouse, landing: DataF
     unfinished = names.where("loaded is not null").select("file_name")
     resumed = not unfinished.isEmpty()
     _append(names.select("file_name", F.lit(False).alias("loaded")), lake.file_log)
-    for table, read in ((lake.bronze, parse_landing), (lake.landing_rejects, landing_rejects)):
-        missing = names.select("file_name")
-        if resumed and spark.catalog.tableExists(table):
-            stored = spark.table(table).select("file_name").join(unfinished, "file_name", "left_semi")
-            missing = missing.join(stored, "file_name", "left_anti").checkpoint()
-        _append(read(landing.join(missing, "file_name", "left_semi")), table)
+    new = landing.join(names.select("file_name"), "file_name", "left_semi")
+    with written_once(parse_documents(landing_documents(new)).drop("doc")) as parsed:
+        for table, taken in ((lake.bronze, document_rows), (lake.landing_rejects, document_rejects)):
+            missing = parsed
+            if resumed and spark.catalog.tableExists(table):
+                stored = spark.table(table).select("file_name").join(unfinished, "file_name", "left_semi").checkpoint()
+                missing = parsed.join(stored, "file_name", "left_anti")
+            _append(taken(missing), table)
     _append(names.select("file_name", F.lit(True).alias("loaded")), lake.file_log)
     return spark.table(lake.bronze)
 
 
+def bulk_export_load(spark: SparkSession, lake: Lakehouse, path: str) -> DataFrame:
+    """Create bronze from one JSON file that holds all rows in one array, however large.
+
+    The objects have the columns of bronze as texts, ``arrived_at`` in UTC. An
+    invalid file raises and leaves no table; so does an existing bronze table.
+    """
+    if spark.catalog.tableExists(lake.bronze):
+        raise ValueError(f"table {lake.bronze} already exists")
+    with written_once(array_records(spark, path)) as records:
+        rows = array_objects(records, BRONZE_COLUMNS)
+        arrived = F.concat("arrived_at", F.lit("Z")).cast("timestamp")
+        return create_table(rows.withColumn("arrived_at", arrived), lake.bronze)
+
+
 def silver_source(bronze: DataFrame, dimension: DataFrame, run_time: dt.datetime | None) -> DataFrame:
     """Validated, deduplicated, enriched and stamped readings, one per (sensor_id, timestamp).
 

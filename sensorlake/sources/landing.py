@@ -72,7 +72,7 @@ def landing_documents(files: DataFrame) -> DataFrame:
 # What stands before a JSON number since the last one (whole strings are skipped), and the number.
 NUMBER = (
     r'''\G([^"0-9-]*+(?:"(?:[^"\\]++|\\.)*+"[^"0-9-]*+)*+)'''
-    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[\s,\]}])"
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*(?:[,\]}]|$))"
 )
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -106,18 +106,16 @@ def parse_documents(docs: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> Data
     return docs.withColumn("objects", objects).withColumn("ok", F.col("objects").isNotNull())
 
 
-def parse_landing(files: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
-    """Raw text rows, one per JSON object: file_name, arrived_at and the field texts."""
-    parsed = parse_documents(landing_documents(files), fields)
+def document_rows(parsed: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
+    """Raw text rows of parsed documents, one per JSON object: file_name, arrived_at and the field texts."""
     exploded = parsed.where("ok").select("file_name", "arrived_at", F.explode("objects").alias("o"))
     return exploded.where(F.col("o").isNotNull()).select(
         "file_name", "arrived_at", *[F.col(f"o.`{f}`").alias(f) for f in fields]
     )
 
 
-def landing_rejects(files: DataFrame) -> DataFrame:
-    """Files and lines that could not be parsed, for inspection and replay."""
-    parsed = parse_documents(landing_documents(files))
+def document_rejects(parsed: DataFrame) -> DataFrame:
+    """Files and lines among parsed documents that are not valid."""
     return parsed.where(~F.col("ok")).select(
         "file_name",
         "arrived_at",
@@ -128,6 +126,16 @@ def landing_rejects(files: DataFrame) -> DataFrame:
     )
 
 
+def parse_landing(files: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
+    """Raw text rows, one per JSON object: file_name, arrived_at and the field texts."""
+    return document_rows(parse_documents(landing_documents(files), fields), fields)
+
+
+def landing_rejects(files: DataFrame) -> DataFrame:
+    """Files and lines that could not be parsed, for inspection and replay."""
+    return document_rejects(parse_documents(landing_documents(files)))
+
+
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """Landing files in a folder as rows of (file_name, arrived_at, content).
 

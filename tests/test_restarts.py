@@ -98,7 +98,7 @@ def test_loading_new_files_does_not_read_bronze(spark, lake, monkeypatch):
 
     monkeypatch.setattr(layers, "_append", seen)
     layers.bronze_append_new_files(spark, lake, files)
-    assert len(plans) == 4 and not any("Relation" in p for p in plans)
+    assert len(plans) == 4 and not any(lake.bronze in p for p in plans)
 
 
 def test_quarantine_can_run_again(spark, lake):
