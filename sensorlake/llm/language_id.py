@@ -27,7 +27,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sensorlake.llm.scratch import stage
 from sensorlake.llm.text_arrays import LOWER, text_blocks
@@ -149,7 +148,7 @@ def _compared(shared):
 
 def train(labelled: DataFrame, train_texts: int = TRAIN_TEXTS) -> LanguageModel | None:
     """Fit on a sample of ``labelled`` (id, lang, text) of about ``train_texts`` rows, as many from each language."""
-    rows = labelled.where("lang is not null and text is not null")
+    rows = labelled.where("lang is not null and text is not null").withColumn("text", F.lower("text"))
     counts = rows.groupBy("lang").count()
     n_languages = counts.count()
     if not n_languages:
@@ -181,33 +180,22 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: st
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = [f"c{i}" for i in range(len(docs.columns))]
-    text = F.col(names[docs.columns.index(text_col)]).cast("string")
-    folded = F.when(has_letter(text), F.lower(text))
-    schema = T.StructType(
-        [T.StructField(n, f.dataType) for n, f in zip(names, docs.schema.fields, strict=True)]
-        + [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
-    )
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = np.array(shared.value.languages, object)
-        for batch in batches:
-            texts = batch.column(len(names))
-            languages, scores = [], []
+        for texts in columns:
+            languages, scores = [np.zeros(0, object)], [np.zeros(0)]
             for _, raw, offsets in text_blocks(texts):
                 found = shared.value.scores(raw, offsets)
                 languages.append(known[found.argmax(axis=1)])
                 scores.append(np.clip(found.max(axis=1), 0, 1).astype(np.float64))
-            if not languages:
-                continue
             valid = texts.is_valid().to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *batch.columns[: len(names)],
-                    pa.array(np.where(valid, np.concatenate(languages), UNKNOWN), pa.string()),
-                    pa.array(np.where(valid, np.concatenate(scores), 0.0)),
-                ],
-                [*names, "lang_pred", "score"],
-            )
-
-    return docs.toDF(*names).withColumn("folded", folded).mapInArrow(score, schema).toDF(*docs.columns, "lang_pred", "score")
+            answers = np.where(valid, np.concatenate(languages), UNKNOWN), np.where(valid, np.concatenate(scores), 0.0)
+            yield pa.StructArray.from_arrays([pa.array(answers[0], pa.string()), pa.array(answers[1])], ["lang_pred", "score"])
+
+    text = docs[text_col].cast("string")  # only this column goes to Python
+    found = predict(F.when(has_letter(text), F.lower(text)))
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    rows = docs.select("*", found.alias("found")).toDF(*names, "found")
+    return rows.select(*names, "found.lang_pred", "found.score").toDF(*docs.columns, "lang_pred", "score")

@@ -6,7 +6,8 @@ signature, so all coordinates of a shingle are one contiguous slice of a table
 that is built once. Bands of coordinates bring similar documents together.
 
 Documents with equal shingle sets are one class, and only one of each class
-goes on. Buckets with the same members are compared once. Within a bucket the
+goes on. Buckets with the same members are compared once, and a bucket whose
+members all share a larger one not at all, so a set travels little more than once. Within a bucket the
 exact Jaccard similarity of all members comes from products of their incidence
 matrices, in blocks of bounded size; a block returns the links that hold its
 connected members together, never all pairs. The probability that a pair at
@@ -162,6 +163,14 @@ def _compare(share: tuple[int, int]):
     return compare
 
 
+def _without_covered_buckets(members: DataFrame) -> DataFrame:
+    """``members`` (id, bucket, n, blocks) without the buckets whose members all have the same other bucket as their largest."""
+    largest = members.groupBy("id").agg(F.max(F.struct("n", "bucket"))["bucket"].alias("largest"))
+    meeting = members.join(largest, "id").groupBy("bucket").agg(F.min("largest").alias("low"), F.max("largest").alias("high"))
+    covered = (F.col("low") == F.col("high")) & (F.col("low") != F.col("bucket"))
+    return members.join(meeting.where(~covered).select("bucket"), "bucket", "left_semi")
+
+
 def similar_links(sketches: DataFrame, texts: DataFrame, share: tuple[int, int] = THRESHOLD) -> DataFrame:
     """Links (a, b) that connect all rows of ``sketches`` (id, n_shingles, bands) with a chain of similar ones.
 
@@ -183,13 +192,14 @@ def similar_links(sketches: DataFrame, texts: DataFrame, share: tuple[int, int]
         .agg(F.min("bucket").alias("bucket"), F.first("total").alias("total"))
     )
     blocks = F.ceil(F.greatest(F.col("n") / BLOCK_DOCS, F.col("total") / BLOCK_SHINGLES)).cast("int")
-    buckets = stage(buckets.select("bucket", blocks.alias("blocks")), "shared-buckets")
+    buckets = stage(buckets.select("bucket", "n", blocks.alias("blocks")), "shared-buckets")
     own = F.pmod(F.xxhash64("id", F.lit(3)), F.col("blocks")).cast("int")
     low, high = F.least("own", "other"), F.greatest("own", "other")
     slots = filter_size(buckets.count())
     sharing = probe(members, "bucket", slot_filter(buckets.select("bucket"), slots), slots, "shared").where("shared")
+    shared = stage(sharing.join(buckets, "bucket").select("id", "bucket", "n", "blocks"), "shared-members")
     dealt = stage(
-        sharing.join(buckets, "bucket")
+        _without_covered_buckets(shared)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("id", F.xxhash64("bucket", low, high).alias("block"), (F.col("own") > F.col("other")).cast("int").alias("side")),
