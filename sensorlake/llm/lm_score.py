@@ -14,9 +14,10 @@ broadcast.
 
 Longer contexts grow with the training texts and stay distributed. Texts are
 dealt to blocks of about ``BLOCK_BYTES``. Each block lists its different
-(context, symbol) leaves, with their counts in training texts. Leaves whose
-contexts end alike meet in one task, which has all it needs to compute their
-probabilities; these are joined to the lists and return to the texts.
+(context, symbol) leaves, with their counts in training texts, dealt to parts
+by how the contexts end. A part has all it needs to compute the probabilities
+of its leaves, and sends each list back to its block with them. Lists travel
+sorted and compressed, at a few bytes for each leaf.
 
 A text is coded as its words, A-Z in lower case, with one space between and a
 line feed at the end. Beside the score stands a word-unigram baseline. Words
@@ -29,6 +30,7 @@ all bytes are equally likely; repeated rows are scored each on its own.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -40,11 +42,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.llm.scratch import stage
-from sensorlake.llm.text_arrays import LOWER, text_blocks, words
+from sensorlake.llm.text_arrays import LOWER, mix, text_blocks, words
 
 ORDER, SHORT, DENSE, SYMBOLS = 5, 2, 1, 256
 BLOCK_BYTES = 8 << 20
 FLUSH_ROWS = 1 << 21
+PART_BYTES = 32 << 20  # of text for each part of the leaves
 FREQUENT = 200_000
 END = 0x0A
 WORD, TEXT = 0, 1
@@ -115,13 +118,54 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from emit(total)
 
 
-def _list_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(block, learned, text) to (block, key, n), the leaves of each block and their counts in training texts."""
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all first bytes before all second ones."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    """The ``size`` numbers in :func:`packed` bytes."""
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, "zstd", asbytes=True), np.uint8).reshape(width, size)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+LISTS = "block long, part int, size long, keys binary, n binary"
+
+
+def _lists(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(block, part, sorted keys, counts) of each row of LISTS."""
+    for block, part, size, keys, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        yield block, part, np.cumsum(unpacked(keys, size, np.int64)), unpacked(n, size, np.int64)
+
+
+def _list_leaves(parts: int):
+    """Arrow function: (block, learned, text) to LISTS, the leaves of each block and their counts in training texts."""
 
     def emit(total: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for block, (keys, counts) in total.items():
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys), pa.array(counts)], ["block", "key", "n"])
+            end = (keys // SYMBOLS % SYMBOLS ** (SHORT + 1)).astype(np.uint64)
+            part = (mix(end) % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            found, first = np.unique(part[order], return_index=True)
+            rows = [(keys[own], counts[own]) for own in np.split(order, first[1:])] if len(found) else []
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.full(len(found), block)),
+                    pa.array(found),
+                    pa.array([len(k) for k, _ in rows], pa.int64()),
+                    pa.array([packed(np.diff(k, prepend=0)) for k, _ in rows], pa.binary()),
+                    pa.array([packed(n.astype(np.int64)) for _, n in rows], pa.binary()),
+                ],
+                ["block", "part", "size", "keys", "n"],
+            )
+
+    return functools.partial(_leaves_of_blocks, emit)
 
+
+def _leaves_of_blocks(emit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Collects the counted leaves of each block and hands them to ``emit``."""
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         blocks = batch.column(0).to_numpy()
@@ -142,6 +186,13 @@ def _list_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from emit(total)
 
 
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """LISTS to the different endings, with the symbol, of contexts in training texts."""
+    for batch in batches:
+        for _, _, keys, n in _lists(batch):
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(keys[n > 0] % SYMBOLS ** (SHORT + 2)))], ["key"])
+
+
 def log_table(leaves: np.ndarray) -> np.ndarray:
     """log10 probability of each symbol after each context of ``DENSE`` symbols, from the counts of those leaves."""
     counts = leaves.reshape([SYMBOLS] * (DENSE + 1))
@@ -233,28 +284,32 @@ class ByteTrie:
 
 
 def _leaf_logs(short):
-    """Arrow function: (end, key, n) sorted by the end of the context to (key, log), the log10 probability of each leaf."""
+    """Arrow function: LISTS sorted by part to (block, size, keys, logs), with the log10 probability of each leaf."""
 
-    def logs(ends: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
+    def logs(held: list[tuple[int, int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        keys, which = np.unique(np.concatenate([k for _, _, k, _ in held]), return_inverse=True)
+        counts = np.bincount(which, np.concatenate([n for *_, n in held]), len(keys)).astype(np.int64)
         trie = ByteTrie(keys[counts > 0], counts[counts > 0], ORDER, short.value)
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(trie.log_chance(keys))], ["key", "log"])
-
-    def whole_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
+        chance = trie.log_chance(keys).astype(np.float32)
+        first = 0
+        for block, _, own, _ in held:
+            found = chance[which[first : first + len(own)]]
+            first += len(own)
+            row = [block], [len(own)], [packed(np.diff(own, prepend=0))], [packed(found)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in row], ["block", "size", "keys", "logs"])
+
+    def whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[int, int, np.ndarray, np.ndarray]] = []
         for batch in batches:
-            held.append([c.to_numpy() for c in batch.columns])
-            rows += len(batch)
-            if rows > FLUSH_ROWS and held[-1][0][-1] != held[0][0][0]:
-                columns = [np.concatenate(c) for c in zip(*held, strict=True)]
-                last = np.searchsorted(columns[0], columns[0][-1])
-                yield logs(*(c[:last] for c in columns))
-                held, rows = [[c[last:] for c in columns]], len(columns[0]) - last
-        if rows:
-            yield logs(*(np.concatenate(c) for c in zip(*held, strict=True)))
+            for row in _lists(batch):
+                if held and held[0][1] != row[1]:
+                    yield from logs(held)
+                    held = []
+                held.append(row)
+        if held:
+            yield from logs(held)
 
-    return whole_ends
+    return whole_parts
 
 
 def _score(model):
@@ -262,9 +317,11 @@ def _score(model):
 
     def score(texts: pa.Table, leaves: pa.Table) -> pa.Table:
         keys, logs = model.value
-        listed = leaves["key"].to_numpy()
+        lists = [leaves[c].to_pylist() for c in ("size", "keys", "logs")]
+        listed = np.concatenate([np.cumsum(unpacked(k, size, np.int64)) for size, k, _ in zip(*lists, strict=True)])
+        leaf_logs = np.concatenate([unpacked(found, size, np.float32) for size, _, found in zip(*lists, strict=True)])
         order = np.argsort(listed)
-        listed, leaf_logs = listed[order], leaves["log"].to_numpy()[order]
+        listed, leaf_logs = listed[order], leaf_logs[order].astype(np.float64)
         rows, out = texts["row"].combine_chunks(), []
         for row, raw, offsets in text_blocks(texts["text"]):
             chance = leaf_logs[np.searchsorted(listed, _contexts(raw, offsets))]
@@ -312,20 +369,15 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     whole = tokens + 0.5 * (vocabulary + 1)
 
     listed = texts.select("block", F.coalesce("row.learned", F.lit(False)).alias("learned"), "text")
-    leaves = stage(listed.mapInArrow(_list_leaves, "block long, key long, n long"), "lm-leaves")
+    parts = -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // PART_BYTES)
+    leaves = stage(listed.mapInArrow(_list_leaves(parts), LISTS), "lm-leaves")
     nearest = SYMBOLS ** (SHORT + 1)
-    met = leaves.where("n > 0").select((F.col("key") % (nearest * SYMBOLS)).alias("key")).distinct()
+    met = leaves.mapInArrow(_met, "key long").distinct()
     met = met.groupBy((F.col("key") % nearest).alias("key")).count().orderBy("key").toArrow()
     met = met["key"].to_numpy(), met["count"].to_numpy()
     short = spark.sparkContext.broadcast(ByteTrie(*met, SHORT, ByteTable(*_shorter(met[0], SHORT))))
-    leaf_logs = (
-        leaves.groupBy("key")
-        .agg(F.sum("n").alias("n"))
-        .select(F.expr(f"key div {SYMBOLS} % {nearest}").alias("end"), "key", "n")
-        .repartition("end")
-        .sortWithinPartitions("end")
-        .mapInArrow(_leaf_logs(short), "key long, log double")
-    )
+    dealt_leaves = leaves.repartition(parts, "part").sortWithinPartitions("part")
+    leaf_logs = dealt_leaves.mapInArrow(_leaf_logs(short), "block long, size long, keys binary, logs binary")
     frequent = counts.where((F.col("kind") == WORD) & (F.col("n") * FREQUENT >= tokens)).select("key", "n").orderBy("key").toArrow()
     keys, n = (np.append(frequent[c].to_numpy(), last) for c, last in (("key", np.iinfo(np.int64).max), ("n", 0)))
     model = spark.sparkContext.broadcast((keys, np.log10((n + 0.5) / whole)))
@@ -337,7 +389,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     schema["row"].dataType = row
     scored = stage(
         texts.groupBy("block")
-        .cogroup(leaves.select("block", "key").join(leaf_logs, "key").groupBy("block"))
+        .cogroup(leaf_logs.groupBy("block"))
         .applyInArrow(_score(model), schema)
         .withColumn("place", F.monotonically_increasing_id()),
         "scored",
