@@ -32,7 +32,6 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -89,19 +88,34 @@ def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, text) to (row, text, block)."""
+    """(row, text) to (block, rows, ends, text): chunks of texts, one after another and compressed, with the end of each."""
     block, filled = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
         for row, raw, offsets in text_blocks(batch.column(1)):
             if filled and filled + len(raw) > BLOCK_BYTES:
                 block, filled = block + 1, 0
             filled += len(raw)
-            part = batch.slice(row, len(offsets) - 1)
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(len(part), block))], ["row", "text", "block"])
+            whole = pa.array([0, len(offsets) - 1], pa.int32())
+            columns = [
+                pa.array([block]),
+                pa.ListArray.from_arrays(whole, batch.column(0).slice(row, len(offsets) - 1)),
+                pa.ListArray.from_arrays(whole, pa.array(offsets[1:])),
+                pa.array([pa.compress(raw.tobytes(), "zstd", asbytes=True)]),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "rows", "ends", "text"])
+
+
+def _chunks(table: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """(block, rows, which of them are learned from, bytes, offsets) of each chunk from :func:`_dealt`."""
+    for block, rows, ends, text in zip(*(table[c] for c in ("block", "rows", "ends", "text")), strict=True):
+        offsets = np.concatenate([[0], ends.values.to_numpy()])
+        raw = np.frombuffer(pa.decompress(text.as_py(), int(offsets[-1]), "zstd", asbytes=True), np.uint8)
+        learned = rows.values.field("learned").fill_null(False).to_numpy(zero_copy_only=False)
+        yield block.as_py(), rows.values, learned, raw, offsets
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts to (kind, key, n) with the counts of words and texts of a task."""
+    """Chunks to (kind, key, n) with the counts of words and texts of a task, from the texts to learn from."""
 
     def emit(total: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for kind, (keys, counts) in total.items():
@@ -109,9 +123,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     total: dict[int, np.ndarray] = {}
     for batch in batches:
-        for _, raw, offsets in text_blocks(batch.column(0), 1 << 21):
-            _add(total, WORD, *_counted(words(raw, offsets)[0]))
-            _add(total, TEXT, np.zeros(1, np.int64), np.array([len(offsets) - 1]))
+        for _, _, learned, raw, offsets in _chunks(batch):
+            found, counts = words(raw, offsets)
+            _add(total, WORD, *_counted(found[np.repeat(learned, counts)]))
+            if learned.any():
+                _add(total, TEXT, np.zeros(1, np.int64), np.array([learned.sum()]))
             if len(total[WORD][0]) > FLUSH_ROWS:
                 yield from emit(total)
                 total = {}
@@ -141,7 +157,7 @@ def _lists(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.nda
 
 
 def _list_leaves(parts: int):
-    """Arrow function: (block, learned, text) to LISTS, the leaves of each block and their counts in training texts."""
+    """Arrow function: chunks to LISTS, the leaves of each block and their counts in training texts."""
 
     def emit(total: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for block, (keys, counts) in total.items():
@@ -168,21 +184,15 @@ def _leaves_of_blocks(emit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     """Collects the counted leaves of each block and hands them to ``emit``."""
     total: dict[int, np.ndarray] = {}
     for batch in batches:
-        blocks = batch.column(0).to_numpy()
-        for first, last in pairwise([0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]):
-            if first == last:
-                continue
-            block, part = int(blocks[first]), batch.slice(first, last - first)
-            learned = part.column(1).to_numpy(zero_copy_only=False)
-            for row, raw, offsets in text_blocks(part.column(2), 1 << 21):
-                if total and (block not in total or len(total[block][0]) > FLUSH_ROWS):
-                    yield from emit(total)
-                    total = {}
-                keys = _contexts(raw, offsets)
-                taught = np.repeat(learned[row : row + len(offsets) - 1], np.diff(offsets))
-                for some, weight in ((keys[taught], 1), (keys[~taught], 0)):
-                    found, n = _counted(some)
-                    _add(total, block, found, n * weight)
+        for block, _, learned, raw, offsets in _chunks(batch):
+            if total and (block not in total or len(total[block][0]) > FLUSH_ROWS):
+                yield from emit(total)
+                total = {}
+            keys = _contexts(raw, offsets)
+            taught = np.repeat(learned, np.diff(offsets))
+            for some, weight in ((keys[taught], 1), (keys[~taught], 0)):
+                found, n = _counted(some)
+                _add(total, block, found, n * weight)
     yield from emit(total)
 
 
@@ -322,8 +332,8 @@ def _score(model):
         leaf_logs = np.concatenate([unpacked(found, size, np.float32) for size, _, found in zip(*lists, strict=True)])
         order = np.argsort(listed)
         listed, leaf_logs = listed[order], leaf_logs[order].astype(np.float64)
-        rows, out = texts["row"].combine_chunks(), []
-        for row, raw, offsets in text_blocks(texts["text"]):
+        out = []
+        for _, rows, _, raw, offsets in _chunks(texts):
             chance = leaf_logs[np.searchsorted(listed, _contexts(raw, offsets))]
             found, counts = words(raw, offsets)
             found = found.view(np.int64)
@@ -335,7 +345,7 @@ def _score(model):
             out.append(
                 pa.RecordBatch.from_arrays(
                     [
-                        rows.slice(row, len(counts)),
+                        rows,
                         pa.array(counts),
                         pa.array(np.diff(before(frequent))),
                         pa.array(np.diff(before(np.where(frequent, logs[at], 0.0)))),
@@ -358,19 +368,21 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     """
     spark = docs.sparkSession
     row = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("learned", T.BooleanType())])
-    dealt = T.StructType([T.StructField("row", row), T.StructField("text", T.StringType()), T.StructField("block", T.LongType())])
+    dealt = T.StructType(
+        [T.StructField("block", T.LongType()), T.StructField("rows", T.ArrayType(row))]
+        + [T.StructField("ends", T.ArrayType(T.LongType())), T.StructField("text", T.BinaryType())]
+    )
     texts = docs.select(F.struct(docs[id_col].alias("id"), learn.alias("learned")).alias("row"), coded_text(docs[text_col]).alias("text"))
     texts = stage(texts.mapInArrow(_dealt, dealt), "lm-texts")
-    counted = texts.where("row.learned").select("text").mapInArrow(_count_words, "kind int, key long, n long")
+    counted = texts.mapInArrow(_count_words, "kind int, key long, n long")
     counts = stage(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")), "lm-counts")
     size = counts.where(F.col("kind") == WORD).agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     n_texts = (counts.where(F.col("kind") == TEXT).agg(F.sum("n")).first()[0]) or 0
     tokens, vocabulary = (size.n or 0) + n_texts, size.v + (n_texts > 0)
     whole = tokens + 0.5 * (vocabulary + 1)
 
-    listed = texts.select("block", F.coalesce("row.learned", F.lit(False)).alias("learned"), "text")
-    parts = -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // PART_BYTES)
-    leaves = stage(listed.mapInArrow(_list_leaves(parts), LISTS), "lm-leaves")
+    parts = -(-(texts.agg(F.sum(F.array_max("ends"))).first()[0] or 1) // PART_BYTES)
+    leaves = stage(texts.mapInArrow(_list_leaves(parts), LISTS), "lm-leaves")
     nearest = SYMBOLS ** (SHORT + 1)
     met = leaves.mapInArrow(_met, "key long").distinct()
     met = met.groupBy((F.col("key") % nearest).alias("key")).count().orderBy("key").toArrow()

@@ -24,7 +24,8 @@ class WordTokenizer:
     order.
     """
 
-    SLOTS, MOST_KEPT = 1 << 21, 1 << 20  # words known for good: the first met, which common ones are
+    SLOTS, MOST_KEPT = 1 << 20, 1 << 19  # words known for good: the first met, which common ones are
+    TOGETHER = 8192  # words encoded at a time, which bounds the tokenizer's memory
     BETWEEN = "\x01"  # stands between words that are encoded together
 
     def __init__(self, tokenizer_json: str):
@@ -85,7 +86,9 @@ class WordTokenizer:
             new, first, inverse = np.unique(hashes[missing], return_index=True, return_inverse=True)
             which[missing] = known + inverse
             at = missing[first]
-            more, sizes = self._encode_words([raw[a:b].tobytes() for a, b in zip(starts[at], ends[at], strict=True)])
+            words = [raw[a:b].tobytes() for a, b in zip(starts[at], ends[at], strict=True)]
+            encoded = [self._encode_words(words[k : k + self.TOGETHER]) for k in range(0, len(words), self.TOGETHER)]
+            more, sizes = (np.concatenate(x) for x in zip(*encoded, strict=True))
             ids, begin = np.concatenate([ids, more]), np.concatenate([begin, begin[-1] + np.cumsum(sizes)])
             kept = min(known + len(new), self.MOST_KEPT)
             self._keep(new[: kept - known], known)
