@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.scratch import stage
+from sensorlake.llm.scratch import small_batches, stage
 from sensorlake.llm.text_arrays import LOWER, text_blocks
 
 UNKNOWN = "und"
@@ -179,6 +179,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: st
     docs = docs.drop("lang_pred", "score")
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

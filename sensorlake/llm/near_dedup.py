@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from sensorlake.llm.components import connected_components
 from sensorlake.llm.exact_dedup import filter_size, probe, slot_filter
-from sensorlake.llm.scratch import stage
+from sensorlake.llm.scratch import small_batches, stage
 from sensorlake.llm.text_arrays import mix, shingles, text_blocks
 
 WIDTH = 5
@@ -228,6 +228,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             T.StructField("bands", T.ArrayType(T.LongType())),
         ]
     )
+    small_batches(docs.sparkSession)
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
     sketches = stage(rows.mapInArrow(_sketch, schema), "sketches")
     classes = stage(

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.llm.scratch import stage
+from sensorlake.llm.scratch import small_batches, stage
 from sensorlake.llm.text_arrays import text_blocks
 from sensorlake.llm.tokens import document_ids, worker_tokenizer
 
@@ -147,6 +147,7 @@ def pack_documents(
     never span white space. Sequences are filled without gaps from offset 0.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     fields = [
         T.StructField("id", docs.schema[id_col].dataType),
         *(T.StructField(c, T.IntegerType() if c in ("piece", "part") else T.LongType()) for c in ("piece", "start", "length", "ids_crc32", "part", "rank")),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.sources.tables import shared_scratch_root
 
@@ -19,3 +19,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_scratch_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+BATCH_ROWS = "1000"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Set the session to hand rows to Python a thousand at a time.
+
+    Documents are long: ten thousand of them, Spark's default, take tens of
+    megabytes in every buffer between the executor and its Python workers.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
