@@ -26,7 +26,7 @@ from sensorlake.functions import MICROS_PER_DAY, utc_day
 from sensorlake.operators.dedup import latest_per_key
 from sensorlake.operators.enrich import enrich_join, one_registration_per_sensor, stamp_ingestion_time
 from sensorlake.operators.layout import compact_and_cluster, scattered_partitions
-from sensorlake.operators.merge import align_to, instant, merge_rows, touched_partitions, upsert
+from sensorlake.operators.merge import align_to, instant, merge_rows, touched_partitions, upsert, write_merged
 from sensorlake.operators.registrations import REGISTRATION, enrich_as_of, refreshed_dimension, registration_history, relabelled
 from sensorlake.operators.robust import ensure_checkpoint_dir
 from sensorlake.operators.summary import GOLD_COLUMNS, daily_summary
@@ -412,6 +412,55 @@ def gold_from_changes(
     return spark.table(lake.changed_days)
 
 
+def withdraw_files(
+    spark: SparkSession, lake: Lakehouse, arrived_from: dt.datetime, arrived_before: dt.datetime, run_time: dt.datetime
+) -> DataFrame:
+    """Undo the landing files that arrived from ``arrived_from`` to before ``arrived_before``.
+
+    Readings in silver that a withdrawn row may have written give way to what
+    the rest of bronze says of them, or go. Their sensor-days are summarised
+    anew in gold, and gold rows left without readings go. The file log keeps
+    the names, so later loads skip the files.
+
+    What has to be mended is stored first and cleared last, and bronze loses
+    its rows only after gold is right, so a stopped run is completed by the
+    next one. Without anything to withdraw no table changes.
+    """
+    if not spark.catalog.tableExists(lake.file_log):
+        _start_file_log(spark, lake)
+    bronze, silver = spark.table(lake.bronze), spark.table(lake.silver)
+    start, end = (F.lit(_utc(t)).cast("timestamp") for t in (arrived_from, arrived_before))
+    faulty = F.coalesce((F.col("arrived_at") >= start) & (F.col("arrived_at") < end), F.lit(False))
+    keys = valid_timed_readings(bronze.where(faulty)).select(*SILVER_KEY).distinct().join(silver, list(SILVER_KEY), "left_semi")
+    if spark.catalog.tableExists(lake.withdrawn_readings):
+        keys = keys.union(spark.table(lake.withdrawn_readings)).distinct()
+    touched = load_overwrite(keys, lake.withdrawn_readings)
+    remaining = bronze.where(~faulty)
+    if not touched.isEmpty():
+        readings = valid_timed_readings(remaining).join(touched, list(SILVER_KEY), "left_semi")
+        restored = _silver_rows(readings, spark.table(lake.sensor_config), _utc(run_time))
+        kept = touched_partitions(silver, "sensor_id", touched).join(touched, list(SILVER_KEY), "left_anti")
+        replace_partitions(kept.unionByName(align_to(restored, silver)), lake.silver, "sensor_id", touched)
+        _resummarise_days(spark, lake, touched.select("sensor_id", utc_day(F.col("timestamp")).alias("date")).distinct())
+    if not bronze.where(faulty).isEmpty():
+        load_overwrite(remaining, lake.bronze)
+    load_overwrite(touched.where("false"), lake.withdrawn_readings)
+    return spark.table(lake.gold).select(*GOLD_COLUMNS)
+
+
+def _resummarise_days(spark: SparkSession, lake: Lakehouse, days: DataFrame) -> None:
+    """Make gold agree with silver on ``days`` (sensor_id, date), also where silver has no reading left."""
+    key = list(GOLD_KEY)
+    with written_once(days) as touched:
+        timed = touched_partitions(spark.table(lake.silver), "sensor_id", touched).withColumn("date", utc_day(F.col("timestamp")))
+        with written_once(gold_source(timed.join(touched, key, "left_semi").drop("date"))) as figures:
+            gold = touched_partitions(spark.table(lake.gold), "date", touched)
+            updated = gold.join(touched, key, "left_semi").select(*key).join(figures, key)
+            rows = gold.join(touched, key, "left_anti").unionByName(align_to(updated, gold))
+            rows = rows.unionByName(align_to(figures.join(gold, key, "left_anti"), gold))
+            write_merged(rows, lake.gold, "date", "sensor_id", touched)
+
+
 def gold_backfill_range(
     spark: SparkSession, lake: Lakehouse, silver: DataFrame, first_day: dt.datetime, last_day: dt.datetime
 ) -> DataFrame:

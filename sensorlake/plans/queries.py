@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions import local_day, parse_sensor_id
-from sensorlake.operators import approx, dedup, models, quality, robust, series, summary
+from sensorlake.operators import approx, dedup, models, peers, quality, robust, series, summary
 from sensorlake.operators.enrich import enrich_join, stamp_ingestion_time
 from sensorlake.operators.layout import compact_and_cluster
 from sensorlake.operators.registrations import LABELS
@@ -47,6 +47,7 @@ SILVER_SINCE = dt.datetime(2024, 4, 1, tzinfo=UTC)
 GOLD_SINCE = dt.datetime(2024, 3, 10, tzinfo=UTC)
 BACKFILL_FIRST_DAY = dt.datetime(2024, 3, 1, tzinfo=UTC)
 BACKFILL_LAST_DAY = dt.datetime(2024, 3, 7, tzinfo=UTC)
+FAULTY_DAY = dt.datetime(2024, 3, 12, tzinfo=UTC)
 SUMMARY_ZONE = "Europe/Berlin"
 RUN_TIME = dt.datetime(2024, 4, 11, tzinfo=UTC)
 
@@ -381,6 +382,15 @@ def incremental_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.incremental_refresh(spark, lake, _landing(spark, data_dir), _now()).select(*summary.GOLD_COLUMNS)
 
 
+def withdraw_files_query(spark: SparkSession, data_dir: str, day: dt.datetime = FAULTY_DAY) -> DataFrame:
+    """Gold after undoing all files that arrived on a faulty day."""
+    lake = _staged_gold(spark, data_dir, "withdraw")
+    _stage(_dim(spark, data_dir), lake.sensor_config)
+    _stage(_raw(spark, data_dir), lake.bronze)
+    _stage(_silver(spark, data_dir), lake.silver, "sensor_id")
+    return layers.withdraw_files(spark, lake, day, day + dt.timedelta(days=1), _now())
+
+
 # Reports over bronze ----------------------------------------------------------
 
 
@@ -560,3 +570,8 @@ def sensor_linear_trend_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_forecast_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly forecasts for each sensor's next day from a trend plus daily cycle model."""
     return models.value_forecast(_silver(spark, data_dir))
+
+
+def closest_peer_sensor_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each sensor the one whose hourly values follow it most closely."""
+    return peers.closest_peer_sensor(_silver(spark, data_dir))

@@ -67,6 +67,10 @@ class Lakehouse:
     def quarantine(self) -> str:
         return self.table("bronze", "quarantine")
 
+    @property
+    def withdrawn_readings(self) -> str:
+        return self.table("bronze", "withdrawn_readings")
+
     @property
     def silver(self) -> str:
         return self.table("silver", "sensor_data")
@@ -98,6 +102,7 @@ class Lakehouse:
             self.file_log,
             self.carried_log,
             self.quarantine,
+            self.withdrawn_readings,
             self.silver,
             self.table("silver", "high_water"),
             self.table("silver", "latest_readings"),
