@@ -190,3 +190,11 @@ def test_streaming_bronze_ingest_equals_append(spark, d):
     streamed = sq.streaming_bronze_ingest_query(spark, d)
     appended = q.bronze_append_new_files_query(spark, d)
     assert _rows(streamed, streamed.columns) == _rows(appended, streamed.columns)
+
+
+def test_files_that_wait_share_a_micro_batch(spark, tmp_path):
+    spark.range(40).repartition(4).write.parquet(f"{tmp_path}/ids.parquet")
+    batches = []
+    stream = sq.read_input_stream(spark, str(tmp_path), "ids").writeStream.trigger(availableNow=True)
+    stream.foreachBatch(lambda batch, _: batches.append(batch.count())).option("checkpointLocation", f"{tmp_path}/log").start().awaitTermination()
+    assert batches == [40]
