@@ -1,13 +1,14 @@
 """Near-duplicate embeddings by spherical k-means cells and blocked cosine products.
 
-Directions are dealt to the cells of a spherical k-means model. Two vectors of
-different cells can still be similar, so a vector also visits every other cell
-whose border it is close enough to: if y belongs to cell c, and x to cell b,
-then the plane between the two centres separates them, and a pair at the
-threshold cannot be further apart than its angle. This test is exact, so the
-cells lose no link. Within a cell, blocks of bounded size are compared by
-matrix products in double precision. A block returns the number of links of
-each vector and links that hold its connected vectors together, never all pairs.
+Directions are dealt to the cells of a spherical k-means model, and every cell
+to blocks of bounded size. Two vectors of different cells can still be similar,
+so all pairs of blocks are met, but of two cells only the vectors close enough
+to their common border are compared: the plane between the two centres separates
+the cells, and a pair at the threshold cannot be further apart than its angle.
+This test is exact, so the cells lose no link. No vector is copied for it: a
+task reads the blocks that it compares, by matrix products in double precision.
+A pair of blocks returns the number of links of each vector and links that hold
+its connected vectors together, never all pairs.
 
 Equal vectors are one class with a count. The centres are fitted on a sample
 of about ``SAMPLE`` vectors.
@@ -28,10 +29,11 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.components import connected_components
 from sensorlake.llm.scratch import stage
+from sensorlake.operators.pairs import block_pairs
 
 THRESHOLD = 0.95
 SAMPLE, CELL_SIZE, MOST_CELLS, ROUNDS = 20_000, 4000, 1024, 12
-BLOCK = 2048
+BLOCK = 4096
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -53,24 +55,16 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = ROUNDS, seed
     return np.unique(centres, axis=0)
 
 
-def _visits(model, reach: float):
-    """Arrow function: (id, copies, vector) to a row for each cell that the vector lives in or visits."""
+def _homes(model):
+    """Arrow function: (id, copies, vector) to the same rows with the cell that each vector lives in."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres = model.value
-        apart = np.linalg.norm(centres[:, None] - centres[None, :], axis=2)
-        np.fill_diagonal(apart, 1)
         for batch in batches:
             for a in range(0, len(batch), 4096):
                 part = batch.slice(a, 4096)
-                near = _matrix(part.column(2)) @ centres.T
-                home = near.argmax(axis=1)
-                beyond = (near[np.arange(len(near)), home][:, None] - near) / apart[home]
-                row, cell = np.nonzero(beyond <= reach + 1e-9)
-                yield pa.RecordBatch.from_arrays(
-                    [*(c.take(pa.array(row)) for c in part.columns), pa.array(cell.astype(np.int32)), pa.array(home[row] == cell)],
-                    ["id", "copies", "vector", "cell", "home"],
-                )
+                home = (_matrix(part.column(2)) @ centres.T).argmax(axis=1)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(home.astype(np.int32))], ["id", "copies", "vector", "cell"])
 
     return deal
 
@@ -90,34 +84,56 @@ def _spanning(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray
     return ids[moved], ids[label[moved]]
 
 
-def _compare(threshold: float):
-    """Grouped Arrow function: the rows of a block to (a, b, n): n links found for a, or a link a-b with n null."""
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        ids = table["id"].to_numpy()
-        copies, side = table["copies"].to_numpy(), table["side"].to_numpy()
-        vectors = _matrix(table["vector"].chunk(0))
-        members, all_rows = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
-        counts, left, right = np.zeros(len(ids), np.int64), [], []
-        for k in range(0, len(all_rows), 512):
-            rows = all_rows[k : k + 512]
-            similar = vectors[rows] @ vectors[members].T >= threshold
-            similar &= ids[rows][:, None] != ids[members][None, :]
-            counts[rows] += similar @ copies[members]
-            r, m = np.nonzero(similar)
-            a, b = _spanning(np.arange(len(ids)), rows[r], members[m])
-            left.append(a)
-            right.append(b)
-        a, b = _spanning(ids, np.concatenate(left), np.concatenate(right)) if left else (ids[:0], ids[:0])
-        linked = np.flatnonzero(counts)
-        return pa.table(
-            {
-                "a": np.concatenate([ids[linked], a]),
-                "b": pa.array(np.concatenate([ids[linked], b])),
-                "n": pa.array(np.concatenate([counts[linked], np.zeros(len(a), np.int64)])),
-            }
-        )
+def _near_border(vectors: np.ndarray, own: np.ndarray, other: np.ndarray, reach: float) -> np.ndarray:
+    """Positions of the vectors of cell ``own`` that can have a similar one in cell ``other``."""
+    beyond = vectors @ (own - other) / max(float(np.linalg.norm(own - other)), 1e-12)
+    return np.flatnonzero(beyond <= reach + 1e-9)
+
+
+def _links_between(a: tuple, b: tuple, threshold: float) -> pa.RecordBatch:
+    """(a, b, n) for two blocks of (ids, copies, vectors), or for one given twice: n links found for a, or a link a-b with n 0."""
+    ids, split = np.concatenate([a[0], b[0]]), 0 if a is b else len(a[0])
+    counts, left, right = np.zeros(len(ids), np.int64), [], []
+    for k in range(0, len(a[0]), 512):
+        similar = a[2][k : k + 512] @ b[2].T >= threshold
+        r, m = np.nonzero(similar)
+        other = a[0][k + r] != b[0][m]
+        r, m = k + r[other], m[other]
+        np.add.at(counts, r, b[1][m])
+        if split:
+            np.add.at(counts, split + m, a[1][r])
+        x, y = _spanning(np.arange(len(ids)), r, split + m)
+        left.append(x)
+        right.append(y)
+    x, y = _spanning(ids, np.concatenate(left), np.concatenate(right)) if left else (ids[:0], ids[:0])
+    linked = np.flatnonzero(counts)
+    columns = np.concatenate([ids[linked], x]), np.concatenate([ids[linked], y]), np.concatenate([counts[linked], np.zeros(len(x), np.int64)])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "n"])
+
+
+def _compare(model, reach: float, threshold: float):
+    """Arrow function: pairs of blocks to the links between their vectors."""
+
+    def block(records: pa.Array) -> tuple:
+        records = records.flatten()
+        ids, copies, vectors, cell = records.flatten()
+        return ids.to_numpy(), copies.to_numpy(), _matrix(vectors), cell[0].as_py()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres = model.value
+        for batch in batches:
+            for k in range(len(batch)):
+                low, left, high, right = (c.slice(k, 1) for c in batch.columns)
+                a = block(left)
+                if low[0] == high[0]:
+                    yield _links_between(a, a, threshold)
+                    continue
+                b = block(right)
+                if a[3] != b[3]:
+                    own, other = centres[a[3]], centres[b[3]]
+                    near = _near_border(a[2], own, other, reach), _near_border(b[2], other, own, reach)
+                    a, b = (tuple(c[at] for c in side[:3]) for side, at in zip((a, b), near, strict=True))
+                yield _links_between(a, b, threshold)
 
     return compare
 
@@ -127,12 +143,17 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """One row per row of ``rows``: ``<id_col>, n_links, component_id, kept``; the smallest id of a component is kept."""
     spark = rows.sparkSession
-    vectors = rows.select(rows[id_col].alias("id"), rows[vector_col].cast("array<double>").alias("vector"))
+    vector = rows[vector_col]
+    if rows.schema[vector_col].dataType.simpleString() != "array<float>":
+        vector = vector.cast("array<double>")
+    vectors = rows.select(rows[id_col].alias("id"), vector.alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
-    keyed = stage(vectors.select("id", F.when(usable, F.col("vector")).alias("vector")), "vectors")
+    # rows find their class by 128 bits that stand for the vector, which is much longer
+    keys = F.xxhash64("vector").alias("key"), F.xxhash64(F.lit(1), "vector").alias("key2")
+    keyed = stage(vectors.select("id", F.when(usable, F.col("vector")).alias("vector")).select("*", *keys), "vectors")
     classes = stage(
-        keyed.where("vector is not null").groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "vector-classes"
+        keyed.where("vector is not null").groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")).select("*", *keys), "vector-classes"
     )
     found = []
     for width in [r[0] for r in classes.select(F.size("vector")).distinct().collect()]:
@@ -146,12 +167,12 @@ def near_duplicate_vectors(
     counts = links.where("n > 0").groupBy("a").agg(F.sum("n").alias("others"))
     class_of = stage(
         classes.join(counts, F.col("first") == F.col("a"), "left").select(
-            F.col("vector").alias("of_vector"), "first", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")
+            "key", "key2", "first", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")
         ),
         "class-links",
     )
     placed = stage(
-        keyed.where("vector is not null").join(class_of, F.col("vector") == F.col("of_vector")).select("id", "first", "n_links"), "placed"
+        keyed.where("vector is not null").select("id", "key", "key2").join(class_of, ["key", "key2"]).select("id", "first", "n_links"), "placed"
     )
     copies = placed.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     components = connected_components(links.where("n = 0").select("a", "b").union(copies))
@@ -176,21 +197,14 @@ def _links(classes: DataFrame, threshold: float) -> DataFrame:
     sample = sample.chunk(0) if isinstance(sample, pa.ChunkedArray) else sample
     centres = spherical_kmeans(_matrix(sample), int(min(MOST_CELLS, max(1, n // CELL_SIZE))))
     reach = float(np.sqrt(1 - threshold**2))
-    dealt = stage(
-        classes.mapInArrow(_visits(spark.sparkContext.broadcast(centres), reach), "id long, copies long, vector array<double>, cell int, home boolean"),
-        "cell-members",
-    )
-    # members of a cell are compared with all that live in it or visit it, in blocks of members by blocks of visitors
-    sizes = dealt.groupBy("cell").agg(
-        F.ceil(F.count_if("home") / BLOCK).cast("int").alias("homes"), F.ceil(F.count("*") / BLOCK).cast("int").alias("all")
-    ).where("homes > 0")
-    spread = dealt.join(F.broadcast(sizes), "cell").withColumns(
-        {"h": F.pmod(F.xxhash64("id"), F.col("homes")).cast("int"), "v": F.pmod(F.xxhash64("id", F.lit(1)), F.col("all")).cast("int")}
-    )
-    as_member = spread.where("home").select("*", F.explode(F.sequence(F.lit(0), F.col("all") - 1)).alias("other")).select(
-        "cell", "h", F.col("other").alias("v"), "id", "copies", "vector", (F.when(F.col("v") == F.col("other"), 2).otherwise(0)).alias("side")
+    model = spark.sparkContext.broadcast(centres)
+    row = "id long, copies long, vector " + classes.schema["vector"].dataType.simpleString()
+    homes = classes.mapInArrow(_homes(model), f"{row}, cell int")
+    homes = stage(homes, "cell-members")
+    parts = homes.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    grouped = homes.join(F.broadcast(parts), "cell").groupBy("cell", part.alias("part")).agg(
+        F.collect_list(F.struct("id", "copies", "vector", "cell")).alias("records")
     )
-    as_visitor = spread.select("*", F.explode(F.sequence(F.lit(0), F.col("homes") - 1)).alias("other")).where(
-        "not (home and h = other)"
-    ).select("cell", F.col("other").alias("h"), "v", "id", "copies", "vector", F.lit(1).alias("side"))
-    return as_member.union(as_visitor).groupBy("cell", "h", "v").applyInArrow(_compare(threshold), "a long, b long, n long")
+    blocks = stage(grouped.select((F.col("cell") * F.lit(1 << 32) + F.col("part")).alias("block"), "records"), "cell-blocks")
+    return block_pairs(blocks, blocks.count()).mapInArrow(_compare(model, reach, threshold), "a long, b long, n long")

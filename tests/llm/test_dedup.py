@@ -152,3 +152,15 @@ def test_near_duplicate_vectors_against_all_pairs(spark):
     expected = smallest_reachable(range(len(vectors)), list(zip(*np.nonzero(similar), strict=True)))
     found = {r.vec_id: (r.n_links, r.component_id) for r in rows}
     assert found == {**{k: (int(similar[k].sum()), expected[k]) for k in range(len(vectors))}, **{len(vectors) + k: (0, len(vectors) + k) for k in range(len(odd))}}
+
+
+def test_small_blocks_and_cells_lose_no_link(spark, monkeypatch):
+    for name, size in (("BLOCK", 8), ("CELL_SIZE", 20)):
+        monkeypatch.setattr(f"sensorlake.llm.embedding_dedup.{name}", size)
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(rng.normal(size=(12, 6)), 10, axis=0) + rng.normal(size=(120, 6)) * 0.3
+    vectors[:2] = [[0.0, 1, 0, 0, 0, 0], [-0.0, 1, 0, 0, 0, 0]]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    similar = (unit @ unit.T >= 0.95) & ~np.eye(len(unit), dtype=bool)
+    rows = near_duplicate_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: r.n_links for r in rows} == dict(enumerate(similar.sum(axis=1).tolist()))
