@@ -2,20 +2,24 @@
 
 Readings are first averaged per sensor and hour, so a busy sensor weighs no
 more than others, and each sensor becomes one row with its series. Sensors are
-dealt into blocks of about ``BLOCK_SENSORS``; a task compares two blocks by
-matrix products and returns only the best peers of each sensor. The work grows
-with the square of the number of sensors, what is returned only with its
-number of blocks.
+dealt into blocks of about ``BLOCK_SENSORS``; a task reads the blocks that it
+compares by matrix products and returns only the best peers of each sensor. The
+work grows with the square of the number of sensors, what is stored and shuffled
+of the series only with their number.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions import MICROS_PER_HOUR, is_finite
+from sensorlake.operators.pairs import block_pairs
+from sensorlake.operators.robust import ensure_checkpoint_dir
 
 BLOCK_SENSORS = 256
 HOURS_AT_ONCE = 4096
@@ -47,7 +51,7 @@ def correlations(left: list, right: list, min_hours: int) -> tuple[np.ndarray, n
     for start in range(0, len(hours), HOURS_AT_ONCE):
         dense = []
         for where, values in zip(places, centred):
-            held, value = np.zeros((2, len(where), HOURS_AT_ONCE))
+            held, value = np.zeros((2, len(where), min(HOURS_AT_ONCE, len(hours) - start)))
             for k, (at, v) in enumerate(zip(where, values)):
                 lo, hi = np.searchsorted(at, [start, start + HOURS_AT_ONCE])
                 held[k, at[lo:hi] - start], value[k, at[lo:hi] - start] = 1, v[lo:hi]
@@ -73,29 +77,29 @@ def correlations(left: list, right: list, min_hours: int) -> tuple[np.ndarray, n
 
 
 def _best_peers(min_hours: int):
-    """Function over the series of two blocks: rows that may hold the closest peer of a sensor."""
-
-    def compare(series: pd.DataFrame) -> pd.DataFrame:
-        sides = [series[series["side"] == k] for k in (0, 1)]
-        alone = sides[1].empty
-        if alone:
-            sides[1] = sides[0]
-        found = []
-        if len(sides[0]):
-            ids = [side["sensor_id"].to_numpy() for side in sides]
-            r, n = correlations(*([*zip(side["hours"], side["means"])] for side in sides), min_hours)
-            if alone:  # the same figure in both directions, to the last digit
-                r = np.triu(r, 1) + np.triu(r, 1).T
-            r[ids[0][:, None] == ids[1][None, :]] = np.nan
-            ways = [(ids[0], ids[1], r, n)] if alone else [(ids[0], ids[1], r, n), (ids[1], ids[0], r.T, n.T)]
-            for own, other, rs, ns in ways:
-                for k in np.flatnonzero(~np.isnan(rs).all(axis=1)):
-                    near = np.flatnonzero(rs[k] >= np.nanmax(rs[k]) - SAME)
-                    near = near[np.lexsort((other[near], -rs[k][near]))]
-                    least = np.minimum.accumulate(other[near])
-                    near = near[other[near] == least]  # a peer with a larger id and a smaller correlation never wins
-                    found += [(own[k], other[m], ns[k, m], rs[k, m]) for m in near]
-        return pd.DataFrame(found, columns=["sensor_id", "peer_id", "hours", "correlation"])
+    """Function over pairs of blocks of series: rows that may hold the closest peer of a sensor."""
+
+    def best(left: np.ndarray, right: np.ndarray, alone: bool) -> list[tuple]:
+        sides = (left, left) if alone else (left, right)
+        ids = [np.array([s["sensor_id"] for s in side]) for side in sides]
+        r, n = correlations(*([(s["hours"], s["means"]) for s in side] for side in sides), min_hours)
+        if alone:  # the same figure in both directions, to the last digit
+            r = np.triu(r, 1) + np.triu(r, 1).T
+        r[ids[0][:, None] == ids[1][None, :]] = np.nan
+        found, ways = [], [(ids[0], ids[1], r, n)] if alone else [(ids[0], ids[1], r, n), (ids[1], ids[0], r.T, n.T)]
+        for own, other, rs, ns in ways:
+            for k in np.flatnonzero(~np.isnan(rs).all(axis=1)):
+                near = np.flatnonzero(rs[k] >= np.nanmax(rs[k]) - SAME)
+                near = near[np.lexsort((other[near], -rs[k][near]))]
+                least = np.minimum.accumulate(other[near])
+                near = near[other[near] == least]  # a peer with a larger id and a smaller correlation never wins
+                found += [(own[k], other[m], ns[k, m], rs[k, m]) for m in near]
+        return found
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pairs in batches:
+            for p in pairs.itertuples():
+                yield pd.DataFrame(best(p.left, p.right, p.low == p.high), columns=["sensor_id", "peer_id", "hours", "correlation"])
 
     return compare
 
@@ -117,13 +121,12 @@ def closest_peer_sensor(silver: DataFrame, min_hours: int = 24) -> DataFrame:
         .select("sensor_id", F.col("s.hour").alias("hours"), F.col("s.mean").alias("means"))
         .where((F.size("hours") >= min_hours) & (F.array_max("means") - F.array_min("means") > LEAST_SPAN))
     )
-    blocks = max(1, -(-silver.agg(F.count_distinct("sensor_id")).first()[0] // BLOCK_SENSORS))
-    own, other = F.pmod(F.xxhash64("sensor_id"), F.lit(blocks)), F.col("other")
-    dealt = series.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    paired = dealt.select(
-        F.least("own", other).alias("low"), F.greatest("own", other).alias("high"), (F.col("own") > other).cast("int").alias("side"), "sensor_id", "hours", "means"
-    )
-    found = paired.groupBy("low", "high").applyInPandas(_best_peers(min_hours), "sensor_id int, peer_id int, hours long, correlation double")
+    number = max(1, -(-silver.agg(F.count_distinct("sensor_id")).first()[0] // BLOCK_SENSORS))
+    block = F.pmod(F.xxhash64("sensor_id"), F.lit(number)).alias("block")
+    grouped = series.groupBy(block).agg(F.collect_list(F.struct("sensor_id", "hours", "means")).alias("records"))
+    ensure_checkpoint_dir(silver.sparkSession)
+    pairs = block_pairs(grouped.checkpoint(), number)
+    found = pairs.mapInPandas(_best_peers(min_hours), "sensor_id int, peer_id int, hours long, correlation double")
     best = F.max("correlation").over(Window.partitionBy("sensor_id"))
     near = found.withColumn("best", best).where(F.col("correlation") >= F.col("best") - F.lit(SAME))
     return near.groupBy("sensor_id").agg(F.min(F.struct("peer_id", "hours")).alias("p"), F.max("best").alias("correlation")).select(

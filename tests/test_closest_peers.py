@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 
 from sensorlake.operators import peers
+from sensorlake.operators.pairs import block_pairs
 
 START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 READINGS = "sensor_id int, timestamp timestamp, value float"
@@ -64,3 +65,11 @@ def test_closest_peers_equal_all_pairs(spark, monkeypatch):
 
 def test_no_readings_have_no_peers(spark):
     assert peers.closest_peer_sensor(spark.createDataFrame([], READINGS)).count() == 0
+
+
+def test_pairs_of_blocks_copy_no_block(spark):
+    blocks = spark.range(9).selectExpr("id as block", "array(id) as records")
+    pairs = block_pairs(blocks, 9)
+    assert sorted((r.low, r.high, *r.left, *r.right) for r in pairs.collect()) == [(a, b, a, b) for a in range(9) for b in range(a, 9)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Generate" not in plan
