@@ -48,6 +48,7 @@ from sensorlake.sources.tables import (
 SILVER_KEY = ("sensor_id", "timestamp")
 SILVER_COLUMNS = ("sensor_id", "timestamp", "value", "sensor_name", "sensor_type", "unit", "ingestion_time")
 GOLD_KEY = ("sensor_id", "date")
+READINGS_AT_ONCE = 1_000_000  # sorted by one task while the latest are looked for
 
 
 def _utc(t: dt.datetime) -> dt.datetime:
@@ -194,7 +195,14 @@ def silver_source(bronze: DataFrame, dimension: DataFrame, run_time: dt.datetime
     The latest arrival wins, ties to the larger value (NaN largest). A sensor
     registered more than once contributes one registration.
     """
-    return _silver_rows(valid_timed_readings(bronze), dimension, run_time)
+    return _silver_rows(_dealt_readings(bronze), dimension, run_time)
+
+
+def _dealt_readings(bronze: DataFrame) -> DataFrame:
+    """Valid readings dealt by their key over as many tasks as they need, before anything sorts them."""
+    tasks = -(-bronze.count() // READINGS_AT_ONCE)
+    enough = tasks <= int(bronze.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return valid_timed_readings(bronze).repartition(*([] if enough else [tasks]), *SILVER_KEY)
 
 
 def _silver_rows(valid_timed: DataFrame, dimension: DataFrame, run_time: dt.datetime | None) -> DataFrame:
@@ -256,7 +264,7 @@ def silver_as_of_registration(
     A later registration relabels no earlier reading. The history behind the
     labels is stored as well.
     """
-    latest = latest_per_key(valid_timed_readings(bronze)).select("sensor_id", "timestamp", "value")
+    latest = latest_per_key(_dealt_readings(bronze)).select("sensor_id", "timestamp", "value")
     labelled = stamp_ingestion_time(enrich_as_of(latest, dimension_history(spark, lake, files)), _utc(run_time))
     return partitioned_replace(labelled.select(*SILVER_COLUMNS), lake.silver, "sensor_id")
 

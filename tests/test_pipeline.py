@@ -198,3 +198,14 @@ def test_files_that_wait_share_a_micro_batch(spark, tmp_path):
     stream = sq.read_input_stream(spark, str(tmp_path), "ids").writeStream.trigger(availableNow=True)
     stream.foreachBatch(lambda batch, _: batches.append(batch.count())).option("checkpointLocation", f"{tmp_path}/log").start().awaitTermination()
     assert batches == [40]
+
+
+def test_many_readings_are_sorted_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(layers, "READINGS_AT_ONCE", 5)
+    rows = [("a.json", RUN, f"2024-03-01 00:00:{k % 50:02d}", "7", str(k)) for k in range(100)]
+    bronze = spark.createDataFrame(rows, "file_name string, arrived_at timestamp, timestamp string, sensor_id string, value string")
+    dimension = spark.createDataFrame([(7, "roof", "temperature", "C")], "sensor_id int, sensor_name string, sensor_type string, unit string")
+    silver = layers.silver_source(bronze, dimension, RUN)
+    assert {r.value for r in silver.collect()} == set(range(50, 100))
+    plan = silver._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(sensor_id" in plan and ", 20), REPARTITION_BY_NUM" in plan
