@@ -1,9 +1,10 @@
-"""Work for tables of many partitions: what is read and listed only as often as needed."""
+"""Work for tables of many partitions: what is read, listed and marked only as often as needed."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.sources.tables import fresh_lakehouse, partitioned_create
+from sensorlake.sources.partitions import CHANGES, TOUCHED, children, table_folder
+from sensorlake.sources.tables import fresh_lakehouse, partitioned_create, partitioned_replace
 
 
 @pytest.fixture
@@ -39,3 +40,13 @@ def test_creating_a_clustered_table_computes_its_rows_once(spark, lake):
     rows = _rows(spark, 12).mapInArrow(seen, "id long, sensor_id int")
     assert partitioned_create(rows, lake.gold, "sensor_id", cluster_by="id").count() == 12
     assert computed.value == 12
+
+
+def test_replacing_a_table_marks_only_emptied_partitions(spark, lake):
+    partitioned_create(_rows(spark, 4).unionByName(_rows(spark, 1).withColumn("sensor_id", F.lit(None).cast("int"))), lake.silver, "sensor_id")
+    out = partitioned_replace(_rows(spark, 3), lake.silver, "sensor_id")
+    assert sorted(r.sensor_id for r in out.collect()) == [0, 3, 6]
+    changes = f"{table_folder(spark, lake.silver)}/{CHANGES}"
+    (change,) = children(spark, changes)
+    marks = [name for name in children(spark, f"{changes}/{change}/{TOUCHED}") if "=" in name]
+    assert marks == ["sensor_id=9", "sensor_id=__HIVE_DEFAULT_PARTITION__"]
