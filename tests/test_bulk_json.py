@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import random
+from collections import Counter
 
 import pytest
 
@@ -40,6 +41,17 @@ def test_large_array_equals_a_plain_parse(spark, tmp_path, small_splits):
         assert sorted(read(spark, tmp_path, json.dumps(rows, **layout)), key=repr) == expected
 
 
+def test_blocks_of_the_file_are_dealt_out_in_short_stretches(spark, tmp_path, monkeypatch, small_splits):
+    monkeypatch.setattr("sensorlake.sources.bulk_json.STRETCH_RECORDS", 8)
+    rows = [{"a": '}{"' * (k % 3), "b": str(k)} for k in range(100)]
+    path = tmp_path / "export.json"
+    path.write_text(json.dumps(rows))
+    records = array_records(spark, str(path)).collect()
+    assert max(Counter(r.stretch for r in records).values()) <= 8
+    assert "}".join(r.text for r in sorted(records)) == path.read_text()
+    assert sorted(read(spark, tmp_path, path.read_text())) == sorted((r["a"], r["b"]) for r in rows)
+
+
 def test_only_whole_arrays_are_read(spark, tmp_path):
     assert read(spark, tmp_path, " [\n] \n") == []
     assert read(spark, tmp_path, '[{"a": 1.50}, {}]') == [("1.50", None), (None, None)]
