@@ -90,9 +90,11 @@ def compact_and_cluster(
     return spark.table(table)
 
 
-def scattered_partitions(spark: SparkSession, table: str, partition_by: str, max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> DataFrame:
-    """Partition values of ``table`` that lie in more files than their rows need."""
+def scattered_partitions(
+    spark: SparkSession, table: str, partition_by: str, max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE, most_files: int = 1
+) -> DataFrame:
+    """Partition values of ``table`` that lie in more than ``most_files`` files for each one that their rows need."""
     files = spark.table(table).groupBy(partition_by).agg(
         F.count(F.lit(1)).alias("_rows"), F.countDistinct("_metadata.file_path").alias("_files")
     )
-    return files.where(F.col("_files") > F.ceil(F.col("_rows") / max_rows_per_file)).select(partition_by)
+    return files.where(F.col("_files") > most_files * F.ceil(F.col("_rows") / max_rows_per_file)).select(partition_by)
