@@ -449,7 +449,8 @@ def withdraw_files(
         readings = valid_timed_readings(remaining).join(touched, list(SILVER_KEY), "left_semi")
         restored = _silver_rows(readings, spark.table(lake.sensor_config), _utc(run_time))
         kept = touched_partitions(silver, "sensor_id", touched).join(touched, list(SILVER_KEY), "left_anti")
-        write_merged(kept.unionByName(align_to(restored, silver)), lake.silver, "sensor_id", touched=touched)
+        with written_once(kept.unionByName(align_to(restored, silver))) as rows:
+            replace_partitions(rows, lake.silver, "sensor_id", touched)
         _resummarise_days(spark, lake, touched.select("sensor_id", utc_day(F.col("timestamp")).alias("date")).distinct())
     if not bronze.where(faulty).isEmpty():
         load_overwrite(remaining, lake.bronze)
