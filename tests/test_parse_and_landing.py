@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from sensorlake.operators.validate import conform_types, validate_readings
+from sensorlake.operators.validate import conform_types, valid_timed_readings, validate_readings
 from sensorlake.plans import queries as q
 from sensorlake.sources.json_scan import json_array_scan, json_schema_inference
 from sensorlake.sources.landing import landing_rejects, parse_landing
@@ -131,3 +131,17 @@ def test_landing_round_trip_matches_bronze(spark, data_root):
     )
     assert parsed.exceptAll(stored).count() == 0
     assert stored.exceptAll(parsed).count() == 0
+
+
+def test_filters_read_parsed_values_instead_of_parsing_again(spark):
+    raw = spark.range(3).selectExpr("'2024-05-01 10:00:00' timestamp", "cast(id as string) sensor_id", "cast(id as string) value")
+    plan = valid_timed_readings(raw)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("RLIKE" in line for line in filters)
+    assert valid_timed_readings(raw).count() == 3
+
+
+def test_plain_texts_and_others_mean_the_same(spark):
+    rows = [("2024-05-01 10:00:00", "12", "-1.5"), (" 2024-05-01 10:00:00\n", "+012\n", "-1.50e0 "), ("2024-05-01 10:00:00\n", "12\n", "-1.5\n")]
+    parsed = conform_types(spark.createDataFrame(rows, "timestamp string, sensor_id string, value string"))
+    assert parsed.distinct().count() == 1 and parsed.where("timestamp is null or sensor_id is null or value is null").isEmpty()
