@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.plans import layers
 from sensorlake.sources.partitions import CHANGES, TOUCHED, children, table_folder
 from sensorlake.sources.tables import fresh_lakehouse, partitioned_create, partitioned_replace
 
@@ -50,3 +51,10 @@ def test_replacing_a_table_marks_only_emptied_partitions(spark, lake):
     (change,) = children(spark, changes)
     marks = [name for name in children(spark, f"{changes}/{change}/{TOUCHED}") if "=" in name]
     assert marks == ["sensor_id=9", "sensor_id=__HIVE_DEFAULT_PARTITION__"]
+
+
+def test_file_names_are_not_shuffled_with_the_readings(spark):
+    text = "f string, t string, s string, v string"
+    raw = spark.createDataFrame([("a", "2024-05-01 10:00:00", "1", "2")], text).toDF("file_name", "timestamp", "sensor_id", "value")
+    dealt = layers._dealt_readings(raw.withColumn("arrived_at", F.timestamp_seconds(F.lit(0))))
+    assert sorted(dealt.columns) == ["arrived_at", "sensor_id", "timestamp", "value"]
