@@ -53,6 +53,16 @@ def test_replacing_a_table_marks_only_emptied_partitions(spark, lake):
     assert marks == ["sensor_id=9", "sensor_id=__HIVE_DEFAULT_PARTITION__"]
 
 
+def test_partitions_are_listed_by_few_tasks(spark, lake):
+    out = partitioned_create(_rows(spark, 100), lake.silver, "sensor_id")
+    spark.sparkContext.setJobGroup(lake.env, "read")
+    assert out.count() == 100
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(lake.env) for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < max(info.numTasks for s in stages if (info := tracker.getStageInfo(s))) < 100
+
+
 def test_file_names_are_not_shuffled_with_the_readings(spark):
     text = "f string, t string, s string, v string"
     raw = spark.createDataFrame([("a", "2024-05-01 10:00:00", "1", "2")], text).toDF("file_name", "timestamp", "sensor_id", "value")
